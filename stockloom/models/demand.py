@@ -6,11 +6,10 @@ before any feature is made, so no prediction can depend on them.
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.functions.periods import latest_day
 from stockloom.operators.keyed import join_with_nulls
 from stockloom.schema import OBSERVATION_KEY, PAIR
 from stockloom.sources.scratch import materialize
@@ -30,7 +29,8 @@ _RIDGE_PENALTY = 1e-4
 def _observations(silver: DataFrame, held_out_days: int) -> DataFrame:
     """Silver with the log ``plan`` and, in training rows only, log ``sales`` and their ``miss``."""
     units, forecast = F.col("units_sold"), F.col("demand_forecast").cast("double")
-    held_out = F.col("sale_date") > F.date_sub(latest_day(silver, "sale_date"), held_out_days)
+    last_day = F.lit(silver.agg(F.max("sale_date")).first()[0])
+    held_out = F.col("sale_date") > F.date_sub(last_day, held_out_days)
     sales = F.when(~held_out & (units >= 0), F.log1p(units))
     plan = F.when(forecast >= _LEAST_PLAN, F.log1p(forecast))
     return silver.withColumns(
@@ -111,7 +111,8 @@ def predict_demand(silver: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> Dat
         stages = [
             FeatureHasher(inputCols=list(labels), outputCol="labels", numFeatures=_LABEL_SLOTS),
             VectorAssembler(inputCols=[*numbers, "labels"], outputCol="features"),
-            LinearRegression(labelCol="sales", solver="normal", regParam=_RIDGE_PENALTY),
+            # Gaussian by default, this fits in one pass where LinearRegression would take two.
+            GeneralizedLinearRegression(labelCol="sales", regParam=_RIDGE_PENALTY),
         ]
         predicted = Pipeline(stages=stages).fit(rows.where("sales IS NOT NULL")).transform(held_out)
     # The upper limit is the logarithm of a little more than any count.

@@ -19,7 +19,8 @@ from stockloom.sources.scratch import materialize
 SCORED_WEEKS = 9
 
 _RIDGE_PENALTY = 1e-4
-_FIT_TOLERANCE = 1e-4
+# Each iteration is a pass over all cases, and later ones no longer improve the ranking.
+_MAX_ITERATIONS = 15
 # Sums of doubles vary in their last digits from run to run; rounded coefficients do not.
 _COEFFICIENT_PLACES = 5
 
@@ -92,7 +93,7 @@ def _learn_risk(training: DataFrame) -> Column:
         F.col("out_next_week").cast("double").alias("label"),
         array_to_vector(F.array(*features)).alias("features"),
     )
-    model = LogisticRegression(regParam=_RIDGE_PENALTY, tol=_FIT_TOLERANCE).fit(examples)
+    model = LogisticRegression(regParam=_RIDGE_PENALTY, maxIter=_MAX_ITERATIONS).fit(examples)
     weights = model.coefficients.toArray().round(_COEFFICIENT_PLACES).tolist()
     terms = (feature * weight for feature, weight in zip(features, weights))
     return 1 / (1 + F.exp(-sum(terms, round(model.intercept, _COEFFICIENT_PLACES))))
@@ -104,7 +105,8 @@ def predict_stockouts(silver: DataFrame, scored_weeks: int = SCORED_WEEKS) -> Da
     ``out_next_week`` is what then happened, or null if that week has no report.
     """
     first_scored = F.date_sub(week_of(latest_day(silver, "sale_date")), 7 * (scored_weeks - 1))
-    cases = materialize(_cases(silver).withColumn("days_early", F.datediff(first_scored, "sales_week")))
+    days_early = F.datediff(first_scored, "sales_week")
+    cases = materialize(_cases(silver).withColumn("days_early", days_early))
     risk = _learn_risk(cases.where("days_early > 7 AND out_next_week IS NOT NULL"))
     return cases.where("days_early <= 0").select(
         *PAIR, "sales_week", "out_now", "out_next_week", risk.alias("risk")

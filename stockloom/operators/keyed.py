@@ -21,7 +21,8 @@ def newer_than_stored(
 ) -> DataFrame:
     """The candidates that come after every stored row of their key, by the ``order`` columns."""
     rivals = stored.select(
-        *(F.col(name).alias(f"stored_{name}") for name in key), F.struct(*order).alias("stored_order")
+        *(F.col(name).alias(f"stored_{name}") for name in key),
+        F.struct(*order).alias("stored_order"),
     )
     same_key = [F.col(name) == F.col(f"stored_{name}") for name in key]
     outranked = F.struct(*order) <= F.col("stored_order")
@@ -40,7 +41,7 @@ def in_periods_of(stored: DataFrame, rows: DataFrame, period: str) -> DataFrame:
 def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``changes`` in place of all stored rows that share a key with them. Null matches nothing."""
     untouched = stored.join(changes, list(key), "left_anti")
-    return changes.unionByName(untouched, allowMissingColumns=True)
+    return untouched.select(*stored.columns).unionByName(changes)
 
 
 def join_with_nulls(

@@ -11,6 +11,7 @@ from stockloom.functions.periods import week_of
 from stockloom.operators.silver import identified
 from stockloom.rules import CENT_RULES, DEFAULT_RULES, Rules
 from stockloom.schema import OBSERVATION_KEY, PAIR, SILVER_COLUMNS
+from stockloom.sources.scratch import materialize
 
 _STORED_METRICS = ("revenue", "sell_through_rate", "days_of_supply", "actual_vs_forecast_pct")
 
@@ -71,17 +72,21 @@ def revenue_reconciliation(
 def duplicate_observations(silver: DataFrame) -> DataFrame:
     """Days on which a store reported a product more than once; gold counts every such report.
 
-    A ``version_count`` of 1 means plain copies, and more means that the reports conflict.
+    A ``version_count`` of 1 means plain copies, and more means that the reports conflict. Whole
+    rows are compared only for the few keys that a narrow count finds to be repeated.
     """
-    versions = identified(silver).groupBy(*SILVER_COLUMNS).agg(F.count("*").alias("copies"))
-    days = versions.groupBy(*OBSERVATION_KEY).agg(
+    key = list(OBSERVATION_KEY)
+    repeated = materialize(identified(silver).groupBy(*key).count().where("count > 1").select(*key))
+    # The hint keeps a hot key's rows from staying together in one task after the join.
+    reports = silver.join(repeated, key, "left_semi").hint("rebalance")
+    versions = reports.groupBy(*SILVER_COLUMNS).agg(F.count("*").alias("copies"))
+    return versions.groupBy(*key).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("version_count"),
         F.min("inventory_level").alias("min_inventory"),
         F.max("inventory_level").alias("max_inventory"),
         F.sum(F.col("revenue") * F.col("copies")).alias("total_revenue"),
     )
-    return days.where("row_count > 1")
 
 
 def attribute_conflicts(silver: DataFrame) -> DataFrame:

@@ -75,6 +75,7 @@ class Warehouse:
         self.prefix = prefix
         self.file_format = file_format
         self._versions: dict[Table, Version | None] = {}
+        self._views: dict[str, str] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -146,9 +147,12 @@ class Warehouse:
         rows.select(*self.spark.table(name).columns).write.insertInto(name)
         self.spark.catalog.refreshTable(name)
 
-    def publish_view(self, layer: str, name: str, query: str) -> None:
-        """Create or replace a permanent view in a layer's schema."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.prefix}{layer}.{name} AS {query}")
+    def publish_view(self, view: Table, query: str) -> None:
+        """Make the name a permanent view of the query, in place of any view that it was before."""
+        name = self.name(view)
+        if self._views.get(name) != query:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+            self._views[name] = query
 
     def sink_folder(self, table: Table, schema: StructType) -> str:
         """The folder of a table that a stream's file sink fills, creating the table if needed."""
@@ -227,7 +231,8 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(name)
             self._register_partitions(table, version.moved)
         if table.view:
-            self.publish_view(table.layer, table.view, f"SELECT * FROM {name}")
+            columns = ", ".join(self.spark.table(name).columns)
+            self.publish_view(table, f"SELECT {columns} FROM {name}")
 
     def _registered_layout(self, name: str) -> str | None:
         if not self.spark.catalog.tableExists(name):

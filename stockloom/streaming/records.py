@@ -18,14 +18,23 @@ from stockloom.sources.warehouse import Table, Warehouse
 from stockloom.streaming.runner import run_streams
 
 
-def unseen_records(warehouse: Warehouse, table: Table, records: DataFrame) -> DataFrame:
-    """One row for each ``record_id`` that the table lacks, ready to be appended to it."""
-    dated = records.withColumn("received_week", week_of(F.to_date("received_at")))
-    unseen = dated.dropDuplicates(["record_id"])
+def _with_received_week(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("received_week", week_of(F.to_date("received_at")))
+
+
+def not_yet_stored(
+    warehouse: Warehouse, table: Table, rows: DataFrame, batch: DataFrame
+) -> DataFrame:
+    """Of the rows made from a batch, those whose ``record_id`` the table lacks, ready to append."""
     if warehouse.has(table):
-        stored = in_periods_of(warehouse.read(table), dated, "received_week")
-        unseen = unseen.join(stored, "record_id", "left_anti")
-    return unseen.hint("rebalance", "received_week")
+        stored = in_periods_of(warehouse.read(table), _with_received_week(batch), "received_week")
+        rows = rows.join(stored, "record_id", "left_anti")
+    return _with_received_week(rows).hint("rebalance", "received_week")
+
+
+def unseen_records(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
+    """Each record of a batch that the table lacks, once."""
+    return not_yet_stored(warehouse, table, batch.dropDuplicates(["record_id"]), batch)
 
 
 def append_silver(

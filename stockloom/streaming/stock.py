@@ -16,7 +16,7 @@ from stockloom.rules import DEFAULT_RULES, Rules, Status
 from stockloom.schema import PAIR, RECEIPT_ORDER
 from stockloom.sources.keyed_table import KeyedTable
 from stockloom.sources.warehouse import Warehouse
-from stockloom.streaming.records import unseen_records
+from stockloom.streaming.records import not_yet_stored
 from stockloom.streaming.runner import run_streams
 
 # The record about the latest day counts; of several about that day, the last one received.
@@ -58,21 +58,19 @@ def track_positions(
 def stockout_changes(records: DataFrame, known: DataFrame) -> DataFrame:
     """The records that, taken in order of receipt, put a pair out of stock or back in stock.
 
-    ``known`` holds each pair's position before these records. A record about an earlier day than
-    the position is ignored, so the position that a record meets is the most recent record
-    received before it. A record received no later than the known position was handled before.
+    ``known`` holds each pair's position before these records. The position that a record meets is
+    the most recent of all that came before it, and the record counts only if it is more recent
+    still. That passes over both copies and late records about earlier days.
     """
-    position = F.struct(*_RECENCY, "inventory_status")
-    known_receipt = F.struct(*(f"known.{name}" for name in RECEIPT_ORDER))
-    new = records.join(known.select(*PAIR, position.alias("known")), list(PAIR), "left").where(
-        F.isnull("known") | (F.struct(*RECEIPT_ORDER) > known_receipt)
+    position, previous = F.struct(*_RECENCY, "inventory_status"), F.col("previous")
+    queue = known.withColumn("is_new", F.lit(False)).unionByName(
+        records.withColumn("is_new", F.lit(True))
     )
-    met = with_maxima_before(new, PAIR, RECEIPT_ORDER, in_batch=position)
+    met = with_maxima_before(queue, PAIR, ["is_new", *RECEIPT_ORDER], previous=position)
 
-    previous = F.greatest("known", "in_batch")
+    accepted = F.col("is_new") & (previous.isNull() | (position > previous))
     is_out = F.col("inventory_status") == Status.STOCKOUT
     was_out = previous["inventory_status"].eqNullSafe(Status.STOCKOUT)
-    accepted = previous.isNull() | (F.col("sale_date") >= previous["sale_date"])
     return met.where(accepted & (is_out != was_out)).select(
         "record_id",
         *PAIR,
@@ -97,7 +95,8 @@ def raise_stockout_alerts(
     def alert(records: DataFrame, _batch_id: int) -> None:
         # Alerts go first: until the positions advance, a repeated batch finds the same ones.
         known = _known_positions(positions, records)
-        warehouse.append(table, unseen_records(warehouse, table, stockout_changes(records, known)))
+        alerts = stockout_changes(records, known)
+        warehouse.append(table, not_yet_stored(warehouse, table, alerts, batch=records))
         _advance(positions, records, known)
 
     stream = identified(clean_feed(feed, rules)).select(*PAIR, *_RECENCY, "inventory_status")
