@@ -24,9 +24,14 @@ _MAX_ITERATIONS = 300
 _STABLE_PLACES = 11
 
 
+def _compressed(size: str) -> Column:
+    """The inverse hyperbolic sine, taken by symmetry: Spark's loses all precision far below zero."""
+    return F.signum(size) * F.asinh(F.abs(size))
+
+
 def _standardised(stores: DataFrame) -> DataFrame:
     """Add the features with mean 0 and variance 1. Sizes are compressed: a few stores are huge."""
-    raw = (F.asinh("total_revenue"), F.asinh("avg_inventory"), F.col("avg_sell_through"))
+    raw = (_compressed("total_revenue"), _compressed("avg_inventory"), F.col("avg_sell_through"))
     statistics = stores.agg(
         *(F.array(*(F.round(of(x), _STABLE_PLACES) for of in (F.avg, F.stddev_pop))) for x in raw)
     ).first()

@@ -212,8 +212,9 @@ class Warehouse:
         """Make the catalog show the version, whatever it showed before."""
         sql, name = self.spark.sql, self._table_name(table)
         location = _literal(self._path(table, version.folder))
-        layer_folder = _literal(f"{self.root}/{table.layer}")
-        sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{table.layer} LOCATION {layer_folder}")
+        # Dropping a schema deletes its folder, so that folder must not be where the tables are.
+        schema_folder = _literal(f"{self.root}/_schemas/{table.layer}")
+        sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{table.layer} LOCATION {schema_folder}")
 
         # A catalog entry can be pointed elsewhere as long as its columns and partitions still fit.
         layout = f"{self.file_format} {version.columns} {table.partition_by and version.folder}"
