@@ -1 +1 @@
-"""Retail inventory analytics on Apache Spark: from landed CSV exports to KPIs, reports and plans."""
+"""Retail inventory analytics on Apache Spark: from CSV exports to KPIs, reports and plans."""

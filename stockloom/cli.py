@@ -73,6 +73,8 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
         incremental.start_merged_store_kpi(warehouse, args.rules)
     feed = spark.read.schema(FEED_SCHEMA).parquet(args.feed)
     incremental.catch_up(warehouse, feed, args.batches, args.rules)
+    if args.compact:
+        incremental.merged_silver(warehouse).compact()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -92,6 +94,12 @@ def _learn(spark: SparkSession, args: Namespace) -> None:
     _LEARNING_JOBS[args.job](warehouse, warehouse.read(tables.SILVER)).show(truncate=False)
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no table uses any more."""
+    for folder in _warehouse(spark, args).superseded_folders():
+        print(folder)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder, and show its first rows or save all of them."""
     result = all_queries()[args.name](spark, args.data)
@@ -102,7 +110,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    """The parser of all commands. Each sets ``run``, a function of the session and the arguments."""
+    """The parser of all commands. Each sets ``run``, a function of session and arguments."""
     stored = ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="root folder of the tables")
     stored.add_argument("--prefix", default="", help="put before each schema's name")
@@ -149,6 +157,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--feed", required=True, help="Parquet feed records")
     sub.add_argument("--batches", type=int, default=1, help="spans of receipt time to work in")
     sub.add_argument("--start-over", action="store_true", help="copy silver anew, after a refresh")
+    sub.add_argument("--compact", action="store_true", help="then rewrite every changed month")
 
     sub = command("stream", _stream, stored, priced)
     sub.add_argument("job", choices=["bronze", *_FEED_JOBS])
@@ -159,6 +168,8 @@ def build_parser() -> ArgumentParser:
     sub = command("learn", _learn, stored)
     sub.add_argument("job", choices=list(_LEARNING_JOBS))
 
+    command("superseded", _superseded, stored)
+
     sub = command("query", _query)
     sub.add_argument("name", choices=list(all_queries()), metavar="name", help="one of those below")
     sub.add_argument("--data", required=True, help="folder of the input tables")

@@ -54,7 +54,7 @@ def _histories(observations: DataFrame) -> DataFrame:
 
 
 def _usual(name: str, fallback: Column) -> Column:
-    """The pair's blended mean without the row's own value, which a new row would not have either."""
+    """The pair's blended mean without the row's own value, which a new row lacks as well."""
     prior = F.coalesce(f"{name}_prior", fallback)
     total = F.col(f"{name}_sum") - F.zeroifnull(name)
     count = F.col(f"{name}_count") - F.isnotnull(name).cast("int")

@@ -23,12 +23,14 @@ def _shrunken_mean(value: Column, penalty: float) -> Column:
 
 
 def _left_by_products(pairs: DataFrame, value: Column, penalty: float) -> DataFrame:
-    """``pairs`` with ``left``: what remains of a value once its product's effect has been fitted."""
+    """``pairs`` with ``left``: what remains of a value once its product's effect is fitted."""
     products = pairs.groupBy("product_id").agg(_shrunken_mean(value, penalty).alias("fitted"))
     return pairs.join(products, "product_id").withColumn("left", value - F.col("fitted"))
 
 
-def _store_effects(pairs: DataFrame, deviation: Column, penalty: float, tolerance: float) -> DataFrame:
+def _store_effects(
+    pairs: DataFrame, deviation: Column, penalty: float, tolerance: float
+) -> DataFrame:
     """The ``effect`` of each ``store_id``, by conjugate gradients scaled by the stores' sizes."""
     effect, residual = F.col("effect"), F.col("residual")
     direction, image = F.col("direction"), F.col("image")

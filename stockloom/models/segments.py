@@ -25,7 +25,7 @@ _STABLE_PLACES = 11
 
 
 def _compressed(size: str) -> Column:
-    """The inverse hyperbolic sine, taken by symmetry: Spark's loses all precision far below zero."""
+    """The inverse hyperbolic sine, by symmetry: Spark's loses all precision far below zero."""
     return F.signum(size) * F.asinh(F.abs(size))
 
 

@@ -1,14 +1,15 @@
-"""Why stock does not move: is it in the wrong place, at the wrong price, or badly planned?"""
+"""What sells and why: allocation, price against the competitor, planning and assortment."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.functions.arithmetic import exact_mean, percentage, unrounded_mean
+from stockloom.functions.arithmetic import exact_mean, percentage, sum_if, unrounded_mean
 from stockloom.functions.classify import first_match
 from stockloom.functions.metrics import pooled_variance_pct
-from stockloom.functions.periods import month_of
+from stockloom.functions.periods import latest_day, month_of
+from stockloom.operators.ordered import with_sums_before
 from stockloom.rules import DEFAULT_RULES, Rules
 
 
@@ -30,7 +31,7 @@ def allocation_diagnosis(
 
 
 def competitor_price_position(silver: DataFrame) -> DataFrame:
-    """How often a category is dearer or cheaper than the competitor in a region, and how it sells."""
+    """Per category and region: how often prices beat the competitor's, and how sales go then."""
     gap = F.col("price_vs_competitor")
     position = first_match({"above": gap > 0, "level": gap == 0, "below": gap < 0}, "unknown")
     records = F.count("*")
@@ -63,3 +64,65 @@ def forecast_accuracy(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
             F.count_if(variance > rules.forecast_tolerance).alias("over_forecast_rows"),
         )
     )
+
+
+def product_abc_classes(exceptions: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
+    """Class A for the best sellers that bring ``a_pct`` of revenue, B up to ``b_pct``, else C.
+
+    The class tells whose exceptions to work on first. A product without positive revenue adds
+    nothing to the shares.
+    """
+    products = (
+        exceptions.where("product_id IS NOT NULL")
+        .groupBy("product_id")
+        .agg(F.sum("total_revenue").alias("total_revenue"))
+    )
+    earned = F.greatest("total_revenue", F.lit(0))
+    ranked = with_sums_before(
+        products.withColumn("negated", -earned), [], ["negated", "product_id"], ahead=earned
+    )
+    ahead, total = F.col("ahead"), ranked.agg(F.sum(earned)).scalar()
+    classes = {"A": ahead * 100 < total * a_pct, "B": ahead * 100 < total * b_pct}
+    return ranked.select(
+        *products.columns,
+        percentage(ahead + earned, total).alias("cumulative_pct"),
+        first_match(classes, "C").alias("abc_class"),
+    )
+
+
+def revenue_bridge(silver: DataFrame) -> DataFrame:
+    """Why each category's revenue changed on the month before: volume, price or assortment.
+
+    For a product that sold in both months, the change in units at the old average price is volume
+    and the rest, discounts included, is price. Any other product's change is assortment. The three
+    effects add up to the change. Rows without revenue are left out.
+    """
+    products = (
+        silver.where("revenue IS NOT NULL")
+        .groupBy("category", "product_id", month_of("sale_date").alias("month"))
+        .agg(F.sum("units_sold").alias("units"), F.sum("revenue").alias("revenue"))
+    )
+    # A month is entered once as itself and once as the next one's past, which needs no join.
+    entries = products.select("*", F.explode(F.lit([0, 1])).alias("age"))
+    now, sales_month = F.col("age") == 0, F.add_months("month", "age").alias("sales_month")
+    compared = entries.groupBy("category", "product_id", sales_month).agg(
+        *(sum_if(now, F.col(name)).alias(name) for name in ("units", "revenue")),
+        *(sum_if(~now, F.col(name)).alias(f"previous_{name}") for name in ("units", "revenue")),
+    )
+
+    units, previous_units = F.col("units"), F.col("previous_units")
+    previous_revenue = F.col("previous_revenue")
+    change = F.col("revenue") - previous_revenue
+    continued = (units > 0) & (previous_units > 0)
+    volume = F.round(F.try_divide((units - previous_units) * previous_revenue, previous_units), 2)
+    return (
+        compared.where(F.col("sales_month") <= latest_day(silver, "sale_date"))
+        .groupBy("category", "sales_month")
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            F.sum("previous_revenue").alias("previous_revenue"),
+            sum_if(continued, volume).alias("volume_effect"),
+            sum_if(continued, change - volume).alias("price_effect"),
+            sum_if(~continued, change).alias("assortment_effect"),
+        )
+    )

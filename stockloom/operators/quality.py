@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.functions import metrics
+from stockloom.functions.arithmetic import percentage
 from stockloom.functions.periods import week_of
+from stockloom.operators.shapes import stacked
 from stockloom.operators.silver import identified
 from stockloom.rules import CENT_RULES, DEFAULT_RULES, Rules
 from stockloom.schema import OBSERVATION_KEY, PAIR, SILVER_COLUMNS
@@ -48,6 +50,18 @@ def metric_audit(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def price_rounding_impact(silver: DataFrame) -> DataFrame:
+    """Per category: by how much rounding prices to whole units overstates the published revenue."""
+    with_cents = metrics.revenue(F.col("units_sold"), F.col("price"), F.col("discount"), CENT_RULES)
+    published, exact = F.sum("revenue"), F.sum(with_cents)
+    return silver.groupBy("category").agg(
+        published.alias("published_revenue"),
+        exact.alias("cent_revenue"),
+        (published - exact).alias("overstatement"),
+        percentage(published - exact, exact).alias("overstatement_pct"),
+    )
+
+
 def revenue_reconciliation(
     silver: DataFrame, kpi: DataFrame, exceptions: DataFrame, trends: DataFrame
 ) -> DataFrame:
@@ -59,11 +73,10 @@ def revenue_reconciliation(
         "trends_revenue": (trends, "weekly_revenue"),
     }
     # Stacked with one column each, the four sources need no join and null is a region like any.
-    stacked = reduce(
-        lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),
-        (rows.select("region", F.col(own).alias(name)) for name, (rows, own) in sources.items()),
+    amounts = stacked(
+        rows.select("region", F.col(own).alias(name)) for name, (rows, own) in sources.items()
     )
-    totals = stacked.groupBy("region").agg(*(F.sum(name).alias(name) for name in sources))
+    totals = amounts.groupBy("region").agg(*(F.sum(name).alias(name) for name in sources))
     expected, *others = sources
     agreements = (F.col(name).eqNullSafe(F.col(expected)) for name in others)
     return totals.withColumn("balanced", reduce(and_, agreements))
@@ -128,3 +141,21 @@ def reporting_gaps(silver: DataFrame) -> DataFrame:
         F.date_sub("week", 7).alias("last_missing_week"),
         (F.datediff("week", "previous_week") / 7 - 1).cast("int").alias("missing_weeks"),
     ).where("missing_weeks > 0")
+
+
+def feed_timeliness(feed: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per store: how many records it sent, how many it sent again, and how late they came.
+
+    A record's delay runs from the day it is about to the day it was first received. Invalid
+    records count too. The longest delays tell how long a period's figures may still change.
+    """
+    store = F.trim("store_id").alias("store_id")
+    delay = F.datediff(F.to_date("received_at"), "obs_date").alias("delay")
+    records = feed.groupBy("record_id", store, delay).agg(F.count("*").alias("deliveries"))
+    return records.groupBy("store_id").agg(
+        F.count("*").alias("records"),
+        F.sum(F.col("deliveries") - 1).alias("redeliveries"),
+        F.count_if(F.col("delay") > late_after_days).alias("late_records"),
+        F.avg("delay").alias("avg_delay_days"),
+        F.max("delay").alias("max_delay_days"),
+    )

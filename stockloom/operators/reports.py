@@ -146,9 +146,9 @@ def declining_stores(kpi: DataFrame, as_of: date | None = None) -> DataFrame:
     """Stores that earned less in the month of ``as_of`` than in the calendar month before it."""
     month = F.col("sales_month")
     target = month_of(latest_day(kpi, "sales_month", as_of))
-    two_months = kpi.where(F.isnotnull("store_id") & month.between(F.add_months(target, -1), target))
     stores = (
-        two_months.withColumn("is_target", month == target)
+        kpi.where(F.isnotnull("store_id") & month.between(F.add_months(target, -1), target))
+        .withColumn("is_target", month == target)
         .groupBy("store_id")
         .agg(
             F.max(month).alias("sales_month"),
@@ -157,3 +157,24 @@ def declining_stores(kpi: DataFrame, as_of: date | None = None) -> DataFrame:
         )
     )
     return stores.where("revenue < previous_revenue").withColumn("growth_pct", _revenue_growth())
+
+
+def like_for_like_growth(kpi: DataFrame) -> DataFrame:
+    """Per region and month: growth on a year before, in the stores that earned in both months.
+
+    Unlike monthly growth, it is not moved by the season or by stores opening and closing.
+    """
+    same_month = Window.partitionBy("store_id", "region", F.month("sales_month"))
+    by_year = same_month.orderBy("sales_month")
+    adjacent = F.lag("sales_month").over(by_year) == F.add_months("sales_month", -12)
+    return (
+        kpi.withColumn("year_ago", F.when(adjacent, F.lag("total_revenue").over(by_year)))
+        .where("total_revenue > 0 AND year_ago > 0 AND store_id IS NOT NULL")
+        .groupBy("region", "sales_month")
+        .agg(
+            F.count("*").alias("comparable_stores"),
+            F.sum("total_revenue").alias("revenue"),
+            F.sum("year_ago").alias("previous_revenue"),
+        )
+        .withColumn("growth_pct", _revenue_growth())
+    )

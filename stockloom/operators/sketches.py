@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.periods import month_of
+from stockloom.operators.shapes import stacked
 from stockloom.schema import BRONZE_COLUMNS, PAIR
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six of those away.
@@ -64,12 +65,9 @@ def assortment_rollup(sketches: DataFrame) -> DataFrame:
         "region_quarter": united("quarter", "region"),
         "chain_year": united("year"),
     }
-    stacked = reduce(
-        lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),
-        (rows.withColumn("level", F.lit(level)) for level, rows in levels.items()),
-    )
+    groups = stacked(rows.withColumn("level", F.lit(level)) for level, rows in levels.items())
     estimate = F.hll_sketch_estimate("products").alias("approx_products")
-    return stacked.select("level", "store_id", "region", "period_start", "record_count", estimate)
+    return groups.select("level", "store_id", "region", "period_start", "record_count", estimate)
 
 
 def approx_metric_percentiles(silver: DataFrame) -> DataFrame:

@@ -66,8 +66,9 @@ def slicer_measures(silver: DataFrame, selections: DataFrame) -> DataFrame:
     """
     bounds = _bounds(selections)
     asked_days = bounds.select(*_SETTING, "day", F.lit(True).alias("asked"))
+    asked_settings = selections.select(*_SETTING).distinct()
     days = (
-        join_with_nulls(_daily_totals(silver), selections, _SETTING, "left_semi")
+        join_with_nulls(_daily_totals(silver), asked_settings, _SETTING, "left_semi")
         .unionByName(asked_days, allowMissingColumns=True)
         .groupBy(*_SETTING, "day")
         .agg(F.bool_or("asked").alias("asked"), *_sums())

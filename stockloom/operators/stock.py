@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockloom.functions.periods import latest_day, month_of, season_end
+from stockloom.functions.arithmetic import percentage
+from stockloom.functions.periods import latest_day, month_of, season_end, week_of
 from stockloom.operators.keyed import last_per_key
 from stockloom.operators.silver import identified
 from stockloom.rules import DEFAULT_RULES, Rules, Status
@@ -100,3 +101,48 @@ def stockout_episodes(silver: DataFrame) -> DataFrame:
     return spells.select(
         *PAIR, "start_date", "end_date", "observed_dates", "recovered_date", "missed_units"
     )
+
+
+def dead_stock_aging(silver: DataFrame) -> DataFrame:
+    """Each current position that is dead stock, with its value and how long it has not sold.
+
+    The days count from the pair's last report with sales or, if it never sold, from its first.
+    """
+    dead = current_positions(silver).where(F.col("inventory_status") == Status.DEAD_STOCK)
+    histories = silver.groupBy(*PAIR).agg(
+        F.min("sale_date").alias("first_date"),
+        F.max(F.when(F.col("units_sold") > 0, F.col("sale_date"))).alias("last_sold_date"),
+    )
+    return dead.join(histories, list(PAIR)).select(
+        *PAIR,
+        "sale_date",
+        "inventory_level",
+        (F.col("inventory_level") * F.col("price")).alias("stock_value"),
+        "last_sold_date",
+        F.datediff("sale_date", F.coalesce("last_sold_date", "first_date")).alias("idle_days"),
+    )
+
+
+def status_transitions(silver: DataFrame) -> DataFrame:
+    """How often a product's status at the end of one week turns into each status the next week.
+
+    This shows which statuses are early warnings, such as how often low stock ends in a stockout.
+    Reports are reduced to weeks first, so the window over a pair is bounded by the calendar.
+    """
+    order = ("sale_date", "inventory_level", "units_sold")
+    reports = identified(silver).select(
+        *PAIR, week_of("sale_date").alias("week"), *order, "inventory_status"
+    )
+    series = Window.partitionBy(*PAIR).orderBy("week")
+    followed = F.lead("week").over(series) == F.date_add("week", 7)
+    steps = last_per_key(reports, [*PAIR, "week"], order).select(
+        F.col("inventory_status").alias("from_status"),
+        F.when(followed, F.lead("inventory_status").over(series)).alias("to_status"),
+    )
+    count = F.count("*")
+    share = percentage(count, F.sum(count).over(Window.partitionBy("from_status")))
+    return (
+        steps.where("to_status IS NOT NULL")
+        .groupBy("from_status", "to_status")
+        .agg(count.alias("transitions"), share.alias("pct_of_from_status"))
+    )

@@ -1,4 +1,4 @@
-"""Jobs that store what they learn from silver: assortment sketches, and model output with scores."""
+"""Jobs that store what they learn from silver: assortment sketches, predictions and scores."""
 
 import logging
 

@@ -1,6 +1,6 @@
 """The refresh of the datasets behind the dashboard's five pages."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockloom import tables
 from stockloom.operators import reports
 from stockloom.operators.profiling import row_count
+from stockloom.operators.shapes import stacked, with_doubles
 from stockloom.plans.parallel import run_together
 from stockloom.sources.warehouse import Table, Warehouse, WarehouseError
 
@@ -45,11 +46,11 @@ def refresh_dashboard(source: Warehouse, target: Warehouse) -> DataFrame:
 
     def write(name: str) -> None:
         report, table = DATASETS[name]
-        target.replace(dataset_table(name), report(inputs[table]), state)
+        target.replace(dataset_table(name), with_doubles(report(inputs[table])), state)
 
     def read_back(name: str) -> DataFrame:
         written = target.read(dataset_table(name))
         return row_count(written).select(F.lit(name).alias("dataset"), "row_count")
 
     run_together(target.spark, *(partial(write, name) for name in DATASETS))
-    return reduce(DataFrame.unionByName, map(read_back, DATASETS))
+    return stacked(map(read_back, DATASETS))

@@ -5,7 +5,7 @@ Every step replaces a table whole, so a run may be stopped anywhere and run agai
 """
 
 import logging
-from functools import partial, reduce
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from stockloom import tables
 from stockloom.operators import gold
 from stockloom.operators.exports import check_lines, malformed_lines, well_formed_rows
 from stockloom.operators.layout import clustered, confirm_rewrite
+from stockloom.operators.shapes import stacked
 from stockloom.operators.silver import rejected_rows, to_silver
 from stockloom.plans.parallel import run_together
 from stockloom.rules import DEFAULT_RULES, Rules
@@ -73,8 +74,8 @@ def build_silver(
 ) -> None:
     """Replace the silver table. Clustering costs a shuffle and pays off in filtered reads."""
     if not _is_done(warehouse, tables.SILVER, run_id):
-        rows = to_silver(bronze, rules)
-        warehouse.replace(tables.SILVER, clustered(rows) if cluster else rows, run_id or uuid4().hex)
+        rows, tag = to_silver(bronze, rules), run_id or uuid4().hex
+        warehouse.replace(tables.SILVER, clustered(rows) if cluster else rows, tag)
 
 
 def quarantine_rows(
@@ -148,7 +149,7 @@ def layer_report(warehouse: Warehouse) -> DataFrame:
             (F.sum(revenue) if revenue else F.lit(None)).alias("total_revenue"),
         )
 
-    return reduce(DataFrame.unionByName, (summary(*entry) for entry in _REVENUE_COLUMNS.items()))
+    return stacked(summary(table, revenue) for table, revenue in _REVENUE_COLUMNS.items())
 
 
 def full_refresh(

@@ -15,7 +15,7 @@ from stockloom.queries.common import (
     trends_of,
     warehouse_with_silver,
 )
-from stockloom.sources.dataset import read_bronze, read_landing_lines
+from stockloom.sources.dataset import read_bronze, read_feed, read_landing_lines
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +108,14 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with_silver(spark, data_dir)
     publish_gold(warehouse)
     return quality.revenue_reconciliation(*map(warehouse.read, (tables.SILVER, *tables.GOLD)))
+
+
+@returns_doubles
+def price_rounding_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rounding prices to whole units does to each category's revenue."""
+    return quality.price_rounding_impact(silver_of(spark, data_dir))
+
+
+def feed_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and how often again each store's feed records arrive."""
+    return quality.feed_timeliness(read_feed(spark, data_dir))

@@ -4,9 +4,9 @@ from collections.abc import Callable
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DecimalType
 
 from stockloom.operators import gold
+from stockloom.operators.shapes import with_doubles
 from stockloom.operators.silver import to_silver
 from stockloom.plans.refresh import build_silver
 from stockloom.sources.dataset import read_bronze
@@ -15,18 +15,6 @@ from stockloom.sources.warehouse import Warehouse
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def with_doubles(rows: DataFrame) -> DataFrame:
-    """The same rows with every exact decimal as a double, which is what charts and pandas want."""
-    return rows.selectExpr(
-        *(
-            f"double(`{field.name}`) AS `{field.name}`"
-            if isinstance(field.dataType, DecimalType)
-            else f"`{field.name}`"
-            for field in rows.schema
-        )
-    )
-
-
 def returns_doubles(query: Query) -> Query:
     """Apply ``with_doubles`` to a query's result."""
 

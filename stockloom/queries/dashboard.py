@@ -100,3 +100,9 @@ def category_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 def declining_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores whose revenue fell in the latest month."""
     return reports.declining_stores(kpi_of(spark, data_dir))
+
+
+@returns_doubles
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's monthly growth on a year before, in the stores that traded in both."""
+    return reports.like_for_like_growth(kpi_of(spark, data_dir))

@@ -12,12 +12,6 @@ from stockloom.sources.dataset import read_bronze, read_landing_lines
 from stockloom.sources.warehouse import Table, Warehouse
 
 
-def _clustered_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    warehouse = warehouse_with_silver(spark, data_dir)
-    refresh.cluster_silver(warehouse)
-    return warehouse.read(tables.SILVER)
-
-
 def _published_view(spark: SparkSession, data_dir: str, view: Table) -> DataFrame:
     warehouse = warehouse_with_silver(spark, data_dir)
     refresh.publish_gold(warehouse, views=(view,))
@@ -55,12 +49,16 @@ def silver_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 @returns_doubles
 def silver_clustered_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals per store and category, read from silver after it was rewritten clustered."""
-    return profiling.control_totals(_clustered_silver(spark, data_dir))
+    warehouse = warehouse_with_silver(spark, data_dir)
+    refresh.cluster_silver(warehouse)
+    return profiling.control_totals(warehouse.read(tables.SILVER))
 
 
 def silver_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and key ranges of each file of the clustered silver table."""
-    return layout_report(_clustered_silver(spark, data_dir))
+    warehouse = Warehouse.temporary(spark)
+    refresh.build_silver(warehouse, read_bronze(spark, data_dir), cluster=True)
+    return layout_report(warehouse.read(tables.SILVER))
 
 
 @returns_doubles

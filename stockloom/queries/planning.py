@@ -51,3 +51,26 @@ def priority_capped_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's open orders shared among its stores by priority, overstocking none."""
     positions = stock.current_positions(silver_of(spark, data_dir))
     return allocation.priority_capped_allocation(positions, exceptions_of(spark, data_dir))
+
+
+@returns_doubles
+def dead_stock_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dead stock that stores hold now, with its value and how long it has not sold."""
+    return stock.dead_stock_aging(silver_of(spark, data_dir))
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each inventory status turns into each other from one week to the next."""
+    return stock.status_transitions(silver_of(spark, data_dir))
+
+
+@returns_doubles
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products classed A, B or C by their share of revenue."""
+    return merchandising.product_abc_classes(exceptions_of(spark, data_dir))
+
+
+@returns_doubles
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly change in revenue, split into volume, price and assortment."""
+    return merchandising.revenue_bridge(silver_of(spark, data_dir))

@@ -9,8 +9,9 @@ catalog does not outlive the session. Nothing is ever deleted; see ``superseded_
 import dataclasses
 import json
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,11 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring each partition's rows together; Spark splits those that are too many for one task."""
+    return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
+
+
 class Warehouse:
     """A job's handle on the tables under ``root``. One job at a time may write a given table.
 
@@ -144,7 +150,7 @@ class Warehouse:
             self.replace(table, rows)
             return
         name = self._table_name(table)
-        rows.select(*self.spark.table(name).columns).write.insertInto(name)
+        _arranged(table, rows).select(*self.spark.table(name).columns).write.insertInto(name)
         self.spark.catalog.refreshTable(name)
 
     def publish_view(self, view: Table, query: str) -> None:
@@ -160,19 +166,25 @@ class Warehouse:
             self._switch(table, Version(1, uuid4().hex, schema.toNullable().toDDL()))
         return self._path(table, self.version(table).folder)
 
-    def superseded_folders(self, table: Table) -> list[str]:
-        """Folders of earlier versions and of failed writes, for a retention job to clear.
+    def superseded_folders(self) -> Iterator[str]:
+        """The folders of earlier versions and of failed writes, for a retention job to clear.
 
-        They are safe to remove while no job writes the table and once running readers are done.
+        They are safe to remove if no job was writing meanwhile, once running readers are done.
         """
-        version = self.version(table)
-        in_use = {_RECORDS, version.folder, *version.moved.values()}
-        folders = files.list_names(self.spark, self._path(table))
-        return [self._path(table, name) for name in folders if name not in in_use]
+        for layer in self._subfolders(self.root):
+            for table_folder in self._subfolders(layer):
+                version = self._last_record(table_folder)
+                if version is not None:
+                    in_use = (version.folder, *version.moved.values())
+                    yield from (f for f in self._subfolders(table_folder) if not f.endswith(in_use))
+
+    def _subfolders(self, folder: str) -> list[str]:
+        names = files.list_names(self.spark, folder)
+        return [f"{folder}/{name}" for name in names if not name.startswith("_")]
 
     def _find(self, table: Table) -> Version | None:
         if table not in self._versions:
-            version = self._last_record(table)
+            version = self._last_record(self._path(table))
             if version is not None:
                 self._register(table, version)
             self._versions[table] = version
@@ -186,15 +198,16 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = uuid4().hex
-        rows.write.save(self._path(table, folder), self.file_format, partitionBy=table.partition_by)
+        writer = _arranged(table, rows).write.format(self.file_format)
+        writer.save(self._path(table, folder), partitionBy=table.partition_by)
         return folder
 
-    def _last_record(self, table: Table) -> Version | None:
-        names = files.list_names(self.spark, self._path(table, _RECORDS))
+    def _last_record(self, table_folder: str) -> Version | None:
+        names = files.list_names(self.spark, f"{table_folder}/{_RECORDS}")
         records = [name for name in names if name.endswith(".json")]
         if not records:
             return None
-        text = files.read_text(self.spark, self._path(table, _RECORDS, records[-1]))
+        text = files.read_text(self.spark, f"{table_folder}/{_RECORDS}/{records[-1]}")
         return Version(**json.loads(text))
 
     def _record(self, table: Table, version: Version) -> None:
@@ -244,15 +257,10 @@ class Warehouse:
         return properties["stockloom.layout"]
 
     def _register_partitions(self, table: Table, moved: Mapping[str, str]) -> None:
-        name = self._table_name(table)
-        places = {
-            f"PARTITION ({table.partition_by} = {_literal(partition.partition('=')[2])})": (
-                f"LOCATION {_literal(self._path(table, folder, partition))}"
-            )
-            for partition, folder in moved.items()
-        }
-        if places:
-            listing = " ".join(f"{partition} {place}" for partition, place in places.items())
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {listing}")
-        for partition, place in places.items():
-            self.spark.sql(f"ALTER TABLE {name} {partition} SET {place}")
+        alter = f"ALTER TABLE {self._table_name(table)}"
+        for subfolder, folder in moved.items():
+            column, _, value = subfolder.partition("=")
+            partition = f"PARTITION ({column} = {_literal(unquote(value))})"
+            location = f"LOCATION {_literal(self._path(table, folder, subfolder))}"
+            self.spark.sql(f"{alter} ADD IF NOT EXISTS {partition} {location}")
+            self.spark.sql(f"{alter} {partition} SET {location}")

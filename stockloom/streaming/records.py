@@ -29,7 +29,7 @@ def not_yet_stored(
     if warehouse.has(table):
         stored = in_periods_of(warehouse.read(table), _with_received_week(batch), "received_week")
         rows = rows.join(stored, "record_id", "left_anti")
-    return _with_received_week(rows).hint("rebalance", "received_week")
+    return _with_received_week(rows)
 
 
 def unseen_records(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def _known_positions(positions: KeyedTable, records: DataFrame) -> DataFrame:
     """The stored positions of just the pairs that the records are about."""
     if not positions.exists():
         return records.limit(0)
-    return positions.read().join(records, list(PAIR), "left_semi")
+    return positions.read().join(records.select(*PAIR).distinct(), list(PAIR), "left_semi")
 
 
 def _advance(positions: KeyedTable, records: DataFrame, known: DataFrame) -> None:
@@ -44,7 +44,7 @@ def _advance(positions: KeyedTable, records: DataFrame, known: DataFrame) -> Non
 def track_positions(
     warehouse: Warehouse, feed: DataFrame, rules: Rules = DEFAULT_RULES, every: str | None = None
 ) -> None:
-    """Keep the most recent valid record of every pair from a feed stream, in any order of arrival."""
+    """Keep the most recent valid record of every pair from a feed stream in any order."""
     positions = live_positions(warehouse)
 
     def track(records: DataFrame, _batch_id: int) -> None:

@@ -41,7 +41,7 @@ def _add_to_totals(warehouse: Warehouse, records: DataFrame, tag: str) -> None:
 def _count_batch(warehouse: Warehouse, records: DataFrame, batch_id: int) -> None:
     """Add the batch's new records to the totals, and then note them as counted.
 
-    If a stop falls between the two, the totals' tag keeps the repeated batch from being added twice.
+    After a stop between the two, the totals' tag keeps the repeated batch from being added twice.
     """
     tag = f"batch {batch_id}"
     unseen = unseen_records(warehouse, tables.COUNTED_RECORDS, records)
@@ -53,7 +53,7 @@ def _count_batch(warehouse: Warehouse, records: DataFrame, batch_id: int) -> Non
 def track_category_weeks(
     warehouse: Warehouse, feed: DataFrame, rules: Rules = DEFAULT_RULES, every: str | None = None
 ) -> None:
-    """Add each valid record of a feed stream to its week once. Corrections count as further rows."""
+    """Add each valid record of a feed stream to its week once. Corrections are further rows."""
     writer = clean_feed(feed, rules).writeStream.foreachBatch(partial(_count_batch, warehouse))
     run_streams(warehouse, {tables.CATEGORY_WEEKS.name: writer}, every)
 

@@ -20,9 +20,15 @@ _ODD_AMOUNTS = [None, NAN, INF, -INF, 0.0, 0.004, 0.005, 0.49, 0.5, -2.5, 1e8, 9
 
 # For each column: its usual values, and its odd ones.
 _VALUES = {
-    "store_id": (["S1", "S1", "S2", "S3", "S4", "S5", "S6"], [None, " ", " S1 ", "s1", "Š7", "S2\t"]),
+    "store_id": (
+        ["S1", "S1", "S2", "S3", "S4", "S5", "S6"],
+        [None, " ", " S1 ", "s1", "Š7", "S2\t"],
+    ),
     "product_id": (["P1", "P1", "P2", "P3", "P4"], [None, "", "P1  ", "p1", "🧸", "￥"]),
-    "category": (["Toys", "toys", "CAFÉ & TEA"], [None, " ", "do-it  YOURSELF", 'a, 12" b', "é\xa0"]),
+    "category": (
+        ["Toys", "toys", "CAFÉ & TEA"],
+        [None, " ", "do-it  YOURSELF", 'a, 12" b', "é\xa0"],
+    ),
     "region": (["East", "east ", "East", "mid-WEST"], [None, "", "HÖHE", "east\t"]),
     "inventory_level": ([0, 0, 1, 9, 10, 30, 50, 51, 400], [None, -1, -28, INT_MAX, INT_MIN]),
     "units_sold": ([0, 1, 3, 10, 13, 28, 28, 70], [None, -1, -10, INT_MAX, INT_MIN]),
@@ -43,7 +49,7 @@ ODD_FIELDS = (
     *("2147483647", "2147483648", "-2147483648", "9223372036854775807", "9223372036854775808"),
     *("2024-02-29", "2023-02-29", "2024-1-5", "31.01.2024", "0000-01-01", "2024-01-05T00"),
     *('"open', 'in"side', '"a"b', '"a""b"', '""""', '"""', ' "a,b"', '"a" ', "a,b", "#", "\\"),
-    *('"\\"', '\\"', "null", "\t", "\xa0", "é", "\x00", '"a"",""b"', 'a""', " ", "﻿"),
+    *('"\\"', '\\"', "null", "\t", "\xa0", "é", "\x00", '"a"",""b"', 'a""', "\u2028", "\ufeff"),
 )
 
 
@@ -86,18 +92,15 @@ def odd_lines(count, seed=2):
 
 def _selections(count, seed=3):
     rng = random.Random(seed)
-
-    def day():
-        return rng.choice([None, *(_FIRST_DAY + timedelta(days=d) for d in (-9, 0, 30, 31, 80, 159))])
-
+    days = [None, *(_FIRST_DAY + timedelta(days=day) for day in (-9, 0, 30, 31, 80, 159))]
     return [
         {
             "selection_id": number,
             "store_id": rng.choice([None, None, "S1", "S2", "", "S99"]),
             "region": rng.choice([None, None, "East", "east", "Mid-west"]),
             "category": rng.choice([None, None, "Toys", "Café & Tea", ""]),
-            "date_from": day(),
-            "date_to": day(),
+            "date_from": rng.choice(days),
+            "date_to": rng.choice(days),
         }
         for number in range(count)
     ]

@@ -48,8 +48,10 @@ def test_a_day_of_batch_jobs(run, stored, exports, feed, capsys):
     assert stored(dataset_table("executive_summary"), "total_revenue") == [(195,)]
     run("learn", "assortment")
     assert stored(tables.ASSORTMENT_SKETCHES, "record_count") == [(1,)]
-    run("merge", "--feed", feed)
+    run("merge", "--feed", feed, "--compact")
     assert stored(tables.MERGED_STORE_KPI, "total_revenue") == [(7,)]
+    run("superseded")
+    assert capsys.readouterr().out.count("/silver/inventory_cleaned/") == 1
 
 
 def test_reload_with_the_feed(run, stored, feed, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockloom.operators.sampling import stratified_sample
+from stockloom.operators.shapes import with_doubles
 from stockloom.queries import audits, common, estimates
 from stockloom.schema import BRONZE_COLUMNS
 from stockloom.sources.dataset import read_bronze
@@ -38,7 +39,8 @@ def test_cardinalities_are_close(spark, data_dir):
 
 def test_assortments_are_close_at_every_level(spark, data_dir):
     products = defaultdict(list)
-    rows = values(common.silver_of(spark, data_dir), "sale_date", "store_id", "region", "product_id")
+    silver = common.silver_of(spark, data_dir)
+    rows = values(silver, "sale_date", "store_id", "region", "product_id")
     for day, store, region, product in rows:
         month = day.replace(day=1)
         quarter = month.replace(month=(day.month - 1) // 3 * 3 + 1)
@@ -53,7 +55,7 @@ def test_assortments_are_close_at_every_level(spark, data_dir):
 
 def test_percentiles_are_values_of_about_the_right_rank(spark, data_dir):
     observed = defaultdict(list)
-    for row in common.with_doubles(common.silver_of(spark, data_dir)).toArrow().to_pylist():
+    for row in with_doubles(common.silver_of(spark, data_dir)).toArrow().to_pylist():
         for metric in ("sell_through_rate", "days_of_supply", "actual_vs_forecast_pct"):
             observed[row["category"], metric] += [] if row[metric] is None else [row[metric]]
     result = values(estimates.approx_metric_percentiles(spark, data_dir))
@@ -70,7 +72,7 @@ def test_percentiles_are_values_of_about_the_right_rank(spark, data_dir):
 def test_sample_takes_five_real_rows_of_every_stratum(spark, data_dir):
     sample = audits.stratified_audit_sample(spark, data_dir)
     shown = sample.drop("stratum_rows").columns
-    population = values(common.with_doubles(common.silver_of(spark, data_dir)), *shown)
+    population = values(with_doubles(common.silver_of(spark, data_dir)), *shown)
     sizes = Counter(row[:2] for row in population)
     drawn = Counter(values(sample, "category", "inventory_status", "stratum_rows"))
     assert drawn == {(*stratum, size): min(size, 5) for stratum, size in sizes.items()}
@@ -94,7 +96,8 @@ def test_sample_gives_every_copy_the_same_chance(spark):
         for number in range(1000)
         for product, units in stratum
     ]
-    drawn = values(stratified_sample(silver_of(spark, rows)), "product_id", "units_sold", "category")
+    sample = stratified_sample(silver_of(spark, rows))
+    drawn = values(sample, "product_id", "units_sold", "category")
     counts = Counter(row[:2] for row in drawn)
     # The margins are about four standard deviations of a fair draw.
     assert counts.pop(("P0", 50)) == pytest.approx(2500, abs=125)

@@ -1,6 +1,5 @@
 """The models against dense solutions, their own laws, and data that they have not seen."""
 
-import random
 from collections import defaultdict
 from datetime import timedelta
 
@@ -14,6 +13,7 @@ from stockloom.models.effects import store_product_effects
 from stockloom.models.price_response import promo_price_response
 from stockloom.models.segments import store_segments
 from stockloom.models.stockout_risk import predict_stockouts
+from stockloom.operators.shapes import with_doubles
 from stockloom.operators.silver import identified, to_silver
 from stockloom.plans import analytics
 from stockloom.queries import common, estimates
@@ -65,7 +65,7 @@ class TestEffects:
 
 class TestPriceResponse:
     def test_equals_least_squares_with_an_indicator_per_pair(self, spark, data_dir):
-        silver = common.with_doubles(common.silver_of(spark, data_dir))
+        silver = with_doubles(common.silver_of(spark, data_dir))
         categories = defaultdict(list)
         for row in identified(silver).dropna(subset=["discount", "competitor_price"]).collect():
             positive = min(row.units_sold, row.inventory_level, row.competitor_price) > 0
@@ -73,9 +73,11 @@ class TestPriceResponse:
                 categories[row.category].append(row)
         expected = {}
         for category, rows in categories.items():
-            _, pair = np.unique([f"{r.store_id}|{r.product_id}|" for r in rows], return_inverse=True)
+            names = [f"{r.store_id}|{r.product_id}|" for r in rows]
+            _, pair = np.unique(names, return_inverse=True)
             terms = [
-                (r.is_promotion, r.discount / 100, np.log(r.price / r.competitor_price)) for r in rows
+                (r.is_promotion, r.discount / 100, np.log(r.price / r.competitor_price))
+                for r in rows
             ]
             design = np.hstack([terms, np.eye(pair.max() + 1)[pair]])
             fit, _, rank, _ = np.linalg.lstsq(design, np.log([r.units_sold for r in rows]))
@@ -151,7 +153,7 @@ class TestSegments:
 class TestDemand:
     def test_beats_the_planners_and_reports_both_scores(self, spark, warehouse, sample_dir):
         silver = common.silver_of(spark, sample_dir)
-        predictions = common.with_doubles(analytics.refresh_demand_forecast(warehouse, silver))
+        predictions = with_doubles(analytics.refresh_demand_forecast(warehouse, silver))
         scored = predictions.where("units_sold >= 0 AND demand_forecast >= 0")
         sold, *estimated = np.log1p(
             values(scored, "units_sold", "predicted_units", "demand_forecast")
@@ -167,13 +169,14 @@ class TestDemand:
         first_day = last_day(silver) - timedelta(days=55)
         predictions = predict_demand(silver)
         shown = predictions.drop("predicted_units")
-        assert_same_rows(shown, silver.where(F.col("sale_date") >= first_day).select(*shown.columns))
+        expected = silver.where(F.col("sale_date") >= first_day)
+        assert_same_rows(shown, expected.select(*shown.columns))
         assert all(0 <= units < np.inf for (units,) in values(predictions, "predicted_units"))
 
         outcomes = ("units_sold", "inventory_level", "units_ordered")
         held_out = F.col("obs_date") >= first_day
         altered = bronze.withColumns(
-            {name: F.when(held_out, F.col(name) % 5 - 1).otherwise(F.col(name)) for name in outcomes}
+            {c: F.when(held_out, F.col(c) % 5 - 1).otherwise(F.col(c)) for c in outcomes}
         )
         again = predict_demand(to_silver(altered))
         assert_same_rows(again.drop("units_sold"), predictions.drop("units_sold"))
@@ -222,7 +225,8 @@ class TestStockoutRisk:
         bronze = read_bronze(spark, odd_dir)
         risks = predict_stockouts(to_silver(bronze))
         first_week = risks.agg(F.min("sales_week")).first()[0]
-        stock, later = F.col("inventory_level"), F.col("obs_date") >= first_week + timedelta(weeks=1)
+        stock = F.col("inventory_level")
+        later = F.col("obs_date") >= first_week + timedelta(weeks=1)
         altered = bronze.withColumn("inventory_level", F.when(later, stock % 2).otherwise(stock))
         again = predict_stockouts(to_silver(altered.unionAll(altered.where("units_sold > 5"))))
         is_first = F.col("sales_week") == first_week

@@ -15,7 +15,7 @@ from stockloom.operators.corrections import with_feed_rows
 from stockloom.operators.layout import CLUSTER_KEYS, LayoutError, layout_report
 from stockloom.plans import refresh
 from stockloom.plans.dashboard import DATASETS, dataset_table, refresh_dashboard
-from stockloom.queries.common import warehouse_with_silver, with_doubles
+from stockloom.queries.common import warehouse_with_silver
 from stockloom.queries.cross_check import cross_check_sql
 from stockloom.schema import EXPORT_HEADER
 from stockloom.sources.warehouse import WarehouseError
@@ -133,7 +133,7 @@ def test_dashboard_datasets_hold_their_reports_after_any_refresh(spark, odd_dir,
     for name, count in counts.items():
         written = warehouse.read(dataset_table(name))
         assert written.count() == count
-        assert_matches_sql(with_doubles(written), odd_dir, cross_check_sql(name))
+        assert_matches_sql(written, odd_dir, cross_check_sql(name))
 
 
 def test_dashboard_is_not_refreshed_from_gold_that_lags_silver(spark, warehouse):

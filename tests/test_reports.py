@@ -50,8 +50,8 @@ def test_momentum_compares_calendar_weeks(spark):
         (None, None),
     ]
     assert values(questions.declining_categories(trends)) == []
-    thursday = date(2024, 1, 18)
-    assert values(questions.declining_categories(trends, thursday)) == [("Toys", week(2), 5, 10, -50)]
+    on_a_thursday = questions.declining_categories(trends, date(2024, 1, 18))
+    assert values(on_a_thursday) == [("Toys", week(2), 5, 10, -50)]
 
 
 def test_measures_without_a_slice_cover_the_chain(silver):
@@ -80,7 +80,8 @@ def test_selling_to_plan_from_too_much_stock_is_an_allocation_problem(spark):
 def test_tied_stores_share_a_rank_across_slices(spark, as_if_large):
     rows = [observation(store_id=f"S{n:02d}", inventory_level=10 + n // 3 * 10) for n in range(30)]
     ranking = reports.store_allocation_ranking(gold.inventory_exceptions(silver_of(spark, rows)))
-    assert values(ranking.sort("store_id"), "priority_rank") == [(n // 3 * 3 + 1,) for n in range(30)]
+    ranks = values(ranking.sort("store_id"), "priority_rank")
+    assert ranks == [(n // 3 * 3 + 1,) for n in range(30)]
 
 
 def test_metric_sample_takes_rows_as_they_are(silver):

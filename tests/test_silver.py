@@ -95,7 +95,9 @@ def test_integer_arithmetic_equals_decimal_arithmetic(spark, configure, rules, a
     def amount(low):
         return rng.choice([rng.randint(low, 4000) / 200, rng.uniform(1, 99_999_999), 99_999_999.99])
 
-    cases = [(count(), count(), amount(100), count(), amount(-900), amount(-900)) for _ in range(5000)]
+    cases = [
+        (count(), count(), amount(100), count(), amount(-900), amount(-900)) for _ in range(5000)
+    ]
     silver = to_silver(bronze_of(spark, map(with_inputs, cases)), rules)
     with localcontext() as context:
         context.prec = 60

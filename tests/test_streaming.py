@@ -74,7 +74,9 @@ def test_each_export_is_loaded_once_across_starts(spark, warehouse, tmp_path):
     first = ("a.csv", 2, 1, MONDAY, week(1), 100)
     assert_same_rows(load(), [first])
 
+    # A file that is moved in may carry a time from long ago.
     (tmp_path / "a_resent.csv").write_text(text)
+    os.utime(tmp_path / "a_resent.csv", (1, 1))
     (tmp_path / "bad.csv").write_text("cut,short")
     (tmp_path / "header_only.csv").write_text(EXPORT_HEADER)
     expected = [first, ("a_resent.csv", *first[1:]), ("bad.csv", 0, 1, None, None, None)]

@@ -74,7 +74,7 @@ def test_a_reader_keeps_its_version_and_old_folders_are_only_listed(spark, wareh
     earlier = warehouse.read(PLAIN)
     warehouse.replace(PLAIN, frame(spark, (2, "new", 1)))
     assert values(earlier) == [(1, "old", 1)]
-    (folder,) = warehouse.superseded_folders(PLAIN)
+    (folder,) = warehouse.superseded_folders()
     assert all(urlparse(folder).path in path for path in earlier.inputFiles())
 
 
@@ -144,6 +144,9 @@ class TestKeyedTable:
         assert_same_rows(by_name(warehouse, PARTED), self.MERGED)
         assert set(warehouse.version(keyed.base).moved) == {"part=1", "part=5"}
         assert values(warehouse.read(keyed.waiting)) == [(0, "rare", 0)]
+        keyed.compact()
+        assert_same_rows(warehouse.read(keyed.base), self.MERGED)
+        assert_same_rows(by_name(warehouse, PARTED), self.MERGED)
 
     @pytest.mark.parametrize("table", [PLAIN, PARTED], ids=lambda table: table.name)
     def test_a_waiting_change_yields_to_a_later_one_and_to_a_load(self, spark, warehouse, table):
