@@ -1,7 +1,6 @@
 """Labels and scores. A test on a null value fails, so nulls fall through to the last label."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,8 +11,11 @@ from stockloom.rules import DEFAULT_RULES, Flag, Rules, Status, Tier
 
 def first_match(tests: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The first label whose test holds."""
-    chain = reduce(lambda cases, label: cases.when(tests[label], label), tests, F)
-    return chain.otherwise(otherwise)
+    first, *others = tests
+    cases = F.when(tests[first], first)
+    for label in others:
+        cases = cases.when(tests[label], label)
+    return cases.otherwise(otherwise)
 
 
 def inventory_status(

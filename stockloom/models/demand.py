@@ -10,7 +10,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.operators.keyed import join_with_nulls
+from stockloom.operators.keyed import join_with_nulls, with_group_figures
 from stockloom.schema import OBSERVATION_KEY, PAIR
 from stockloom.sources.scratch import materialize
 
@@ -44,13 +44,11 @@ def _histories(observations: DataFrame) -> DataFrame:
         *(F.zeroifnull(F.sum(name)).alias(f"{name}_sum") for name in _PRIOR_ROWS),
         *(F.count(name).alias(f"{name}_count") for name in _PRIOR_ROWS),
     )
-    products = pairs.groupBy("product_id").agg(
-        *(
-            F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"{name}_prior")
-            for name in _PRIOR_ROWS
-        )
-    )
-    return join_with_nulls(pairs, products, ["product_id"])
+    priors = {
+        f"{name}_prior": F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
+        for name in _PRIOR_ROWS
+    }
+    return with_group_figures(pairs, ["product_id"], **priors)
 
 
 def _usual(name: str, fallback: Column) -> Column:

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.arithmetic import unrounded_mean
+from stockloom.operators.keyed import with_group_figures
+from stockloom.operators.shapes import stacked
 from stockloom.operators.silver import identified
 from stockloom.schema import PAIR
 from stockloom.sources.scratch import materialize
@@ -24,8 +26,8 @@ def _shrunken_mean(value: Column, penalty: float) -> Column:
 
 def _left_by_products(pairs: DataFrame, value: Column, penalty: float) -> DataFrame:
     """``pairs`` with ``left``: what remains of a value once its product's effect is fitted."""
-    products = pairs.groupBy("product_id").agg(_shrunken_mean(value, penalty).alias("fitted"))
-    return pairs.join(products, "product_id").withColumn("left", value - F.col("fitted"))
+    fitted = with_group_figures(pairs, ["product_id"], fit=_shrunken_mean(value, penalty))
+    return fitted.withColumn("left", value - F.col("fit"))
 
 
 def _store_effects(
@@ -76,15 +78,22 @@ def store_product_effects(
     )
     overall = F.lit(pairs.agg(F.avg("rate")).first()[0]).cast("double")
     deviation = F.col("rate") - overall
-    fitted = pairs.join(_store_effects(pairs, deviation, penalty, tolerance), "store_id")
+    effects = _store_effects(pairs, deviation, penalty, tolerance)
 
-    def summary(entity: str, effect: Column) -> DataFrame:
-        keys = F.lit(entity).alias("entity"), F.col(f"{entity}_id").alias("entity_id")
-        return fitted.groupBy(*keys).agg(
-            F.count("*").alias("pair_count"),
-            F.avg("rate").alias("raw_sell_through"),
-            (overall + effect).alias("adjusted_sell_through"),
+    observed = F.count("*").alias("pair_count"), F.avg("rate").alias("raw_sell_through")
+    product_effect = _shrunken_mean(deviation - F.col("effect"), penalty).alias("effect")
+    by_product = pairs.join(effects, "store_id").groupBy("product_id")
+    entities = {
+        "store": pairs.groupBy("store_id").agg(*observed).join(effects, "store_id"),
+        "product": by_product.agg(*observed, product_effect),
+    }
+    return stacked(
+        rows.select(
+            F.lit(entity).alias("entity"),
+            F.col(f"{entity}_id").alias("entity_id"),
+            "pair_count",
+            "raw_sell_through",
+            (overall + F.col("effect")).alias("adjusted_sell_through"),
         )
-
-    product_effect = _shrunken_mean(deviation - F.col("effect"), penalty)
-    return summary("store", F.max("effect")).unionByName(summary("product", product_effect))
+        for entity, rows in entities.items()
+    )

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.functions.arithmetic import unrounded_mean
+from stockloom.operators.keyed import with_group_figures
 from stockloom.operators.ordered import with_maxima_before, with_sums_before
 from stockloom.rules import DEFAULT_RULES, Rules
 from stockloom.schema import PAIR
+from stockloom.sources.scratch import materialize
 
 
 def _offers_and_wants(positions: DataFrame, rules: Rules) -> DataFrame:
@@ -86,27 +88,23 @@ def priority_capped_allocation(
         F.greatest("units_ordered", F.lit(0)).alias("on_order"),
     )
 
-    takes_part = weight > 0
+    takes_part, product = weight > 0, ["product_id"]
+    pooled = with_group_figures(
+        materialize(claims),
+        product,
+        pool=F.sum("on_order"),
+        total_weight=F.sum(F.when(takes_part, weight)),
+    )
     queue = with_sums_before(
-        claims.withColumn("full_at", F.when(takes_part, cap / weight)),
-        ["product_id"],
+        pooled.withColumn("full_at", F.when(takes_part, cap / weight)),
+        product,
         ["full_at", "store_id"],
         caps_before=F.when(takes_part, cap),
         weight_before=F.when(takes_part, weight),
     )
-    products = queue.groupBy("product_id").agg(
-        F.sum("on_order").alias("pool"), F.sum(F.when(takes_part, weight)).alias("total_weight")
-    )
     supposed = F.try_divide(
         F.col("pool") - F.col("caps_before"), F.col("total_weight") - F.col("weight_before")
     )
-    factors = (
-        queue.where(takes_part)
-        .join(products, "product_id")
-        .groupBy("product_id")
-        .agg(F.max(supposed).alias("factor"))
-    )
+    solved = with_group_figures(queue, product, factor=F.max(F.when(takes_part, supposed)))
     allocated = F.when(takes_part, F.least(cap, weight * F.col("factor"))).otherwise(0.0)
-    return queue.join(factors, "product_id", "left").select(
-        "product_id", "store_id", weight, cap, allocated.alias("allocated_units")
-    )
+    return solved.select("product_id", "store_id", weight, cap, allocated.alias("allocated_units"))

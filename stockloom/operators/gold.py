@@ -5,6 +5,8 @@ category costs no more than any other. Windows only ever see the aggregated rows
 or a category has a few for each period.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -31,12 +33,12 @@ def _running_total_over(series: WindowSpec, total: str) -> Column:
     return F.sum(total).over(series.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def store_months(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The store KPIs that depend on their own month only: all of them but growth."""
+@cache
+def _store_month_figures(rules: Rules) -> tuple[Column, ...]:
     revenue, promotion = F.col("revenue"), F.col("is_promotion")
     status = F.col("inventory_status")
     sell_through = exact_mean("sell_through_rate")
-    return silver.groupBy("store_id", "region", month_of("sale_date").alias("sales_month")).agg(
+    return (
         F.count_distinct("product_id").alias("products_carried"),
         F.sum(revenue).alias("total_revenue"),
         F.sum("units_sold").alias("total_units_sold"),
@@ -54,6 +56,12 @@ def store_months(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def store_months(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The store KPIs that depend on their own month only: all of them but growth."""
+    sales_month = month_of("sale_date").alias("sales_month")
+    return silver.groupBy("store_id", "region", sales_month).agg(*_store_month_figures(rules))
+
+
 def with_monthly_growth(months: DataFrame) -> DataFrame:
     """Complete ``store_months`` rows with growth on the store's preceding row.
 
@@ -96,13 +104,10 @@ def flag_and_score(
     return flag, score
 
 
-def inventory_exceptions(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Means, exception flag and allocation priority per store, product and season, over all dates.
-
-    Healthy groups are kept, because the priority score also ranks them.
-    """
+@cache
+def _exception_figures(rules: Rules) -> tuple[Column, ...]:
     flag, score = flag_and_score(rules)
-    return silver.groupBy(*EXCEPTION_GRAIN).agg(
+    return (
         F.round(F.avg("inventory_level")).alias("avg_inventory"),
         F.round(F.avg("units_sold"), 1).alias("avg_units_sold"),
         F.round(F.avg("units_ordered"), 1).alias("avg_units_ordered"),
@@ -118,6 +123,14 @@ def inventory_exceptions(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     )
 
 
+def inventory_exceptions(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Means, exception flag and allocation priority per store, product and season, over all dates.
+
+    Healthy groups are kept, because the priority score also ranks them.
+    """
+    return silver.groupBy(*EXCEPTION_GRAIN).agg(*_exception_figures(rules))
+
+
 def weekly_sums() -> dict[str, Column]:
     """Aggregates: the figures of a category's week that can be added up across batches."""
     units, promotion = F.col("units_sold"), F.col("is_promotion")

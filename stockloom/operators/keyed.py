@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -51,3 +51,13 @@ def join_with_nulls(
     aliases = {name: f"right_{name}" for name in key}
     matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def with_group_figures(rows: DataFrame, key: Sequence[str], **figures: Column) -> DataFrame:
+    """Add aggregates over each row's whole group, without gathering the group in one task.
+
+    A window would gather it. So would a plain join to the aggregates: Spark reuses their
+    partitioning and can then not split a hot key. For a null-safe join it shuffles both sides anew.
+    """
+    groups = rows.groupBy(*key).agg(*(figure.alias(name) for name, figure in figures.items()))
+    return join_with_nulls(rows, groups, key)

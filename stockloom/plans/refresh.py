@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockloom import tables
 from stockloom.operators import gold
-from stockloom.operators.exports import check_lines, malformed_lines, well_formed_rows
+from stockloom.operators.exports import malformed_lines, well_formed_rows
 from stockloom.operators.layout import clustered, confirm_rewrite
 from stockloom.operators.shapes import stacked
 from stockloom.operators.silver import rejected_rows, to_silver
@@ -46,7 +46,7 @@ def load_bronze(warehouse: Warehouse, rows: DataFrame, run_id: str | None = None
 def quarantine_lines(warehouse: Warehouse, lines: DataFrame, run_id: str | None = None) -> None:
     """Replace the table of malformed lines with those among ``lines``."""
     if not _is_done(warehouse, tables.MALFORMED_LINES, run_id):
-        warehouse.replace(tables.MALFORMED_LINES, malformed_lines(check_lines(lines)), run_id)
+        warehouse.replace(tables.MALFORMED_LINES, malformed_lines(lines), run_id)
 
 
 def ingest_exports(warehouse: Warehouse, landing_folder: str, run_id: str | None = None) -> int:
@@ -57,7 +57,7 @@ def ingest_exports(warehouse: Warehouse, landing_folder: str, run_id: str | None
     lines = read_export_lines(warehouse.spark, landing_folder)
     run_together(
         warehouse.spark,
-        partial(load_bronze, warehouse, well_formed_rows(check_lines(lines)), run_id),
+        partial(load_bronze, warehouse, well_formed_rows(lines), run_id),
         partial(quarantine_lines, warehouse, lines, run_id),
     )
     loaded = warehouse.read(tables.BRONZE).count()

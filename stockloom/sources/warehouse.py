@@ -7,6 +7,7 @@ catalog does not outlive the session. Nothing is ever deleted; see ``superseded_
 """
 
 import dataclasses
+import hashlib
 import json
 import re
 from collections.abc import Callable, Iterator, Mapping
@@ -59,6 +60,11 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _digest(text: str) -> str:
+    """A stand-in for a table property. Spark would mask one that contains a word such as url."""
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def _arranged(table: Table, rows: DataFrame) -> DataFrame:
     """Bring each partition's rows together; Spark splits those that are too many for one task."""
     return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
@@ -230,7 +236,8 @@ class Warehouse:
         sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{table.layer} LOCATION {schema_folder}")
 
         # A catalog entry can be pointed elsewhere as long as its columns and partitions still fit.
-        layout = f"{self.file_format} {version.columns} {table.partition_by and version.folder}"
+        partitions_in = version.folder if table.partition_by else None
+        layout = _digest(f"{self.file_format} {version.columns} {partitions_in}")
         if self._registered_layout(name) == layout:
             sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
@@ -239,7 +246,7 @@ class Warehouse:
             sql(
                 f"CREATE TABLE {name} ({version.columns}) USING {self.file_format} {partitioning} "
                 f"LOCATION {location} TBLPROPERTIES "
-                f"(stockloom.root = {_literal(self.root)}, stockloom.layout = {_literal(layout)})"
+                f"(stockloom.root = '{_digest(self.root)}', stockloom.layout = '{layout}')"
             )
         if table.partition_by:
             self.spark.catalog.recoverPartitions(name)
@@ -252,7 +259,7 @@ class Warehouse:
         if not self.spark.catalog.tableExists(name):
             return None
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        if properties.get("stockloom.root") != self.root:
+        if properties.get("stockloom.root") != _digest(self.root):
             raise WarehouseError(f"{name} belongs to another warehouse; choose another prefix")
         return properties["stockloom.layout"]
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom import tables
-from stockloom.operators.exports import check_lines, malformed_lines, well_formed_rows
+from stockloom.operators.exports import malformed_lines, well_formed_rows
 from stockloom.sources.warehouse import Warehouse
 from stockloom.streaming.runner import run_streams
 
@@ -14,10 +14,9 @@ def load_exports(warehouse: Warehouse, lines: DataFrame, every: str | None = Non
 
     Spark's file source and file sink both log their files, so each export is loaded exactly once.
     """
-    checked = check_lines(lines)
     outputs = {
-        tables.STREAMED_BRONZE: well_formed_rows(checked, "file_name"),
-        tables.STREAMED_MALFORMED_LINES: malformed_lines(checked),
+        tables.STREAMED_BRONZE: well_formed_rows(lines, "file_name"),
+        tables.STREAMED_MALFORMED_LINES: malformed_lines(lines),
     }
     writers = {
         table.name: rows.writeStream.format(warehouse.file_format).option(

@@ -39,7 +39,7 @@ def test_values_are_loaded_unchanged(spark):
         competitor_pricing=0.5,
         weather_condition="雨\t",
     )
-    loaded = well_formed_rows(check_lines(lines_of(spark, [line, line])))
+    loaded = well_formed_rows(lines_of(spark, [line, line]))
     assert [row.asDict() for row in loaded.collect()] == [expected, expected]
 
 

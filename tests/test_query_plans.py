@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from stockloom.operators.keyed import with_group_figures
 from stockloom.queries import common
 from stockloom.queries.index import all_queries
 
@@ -73,3 +75,21 @@ def test_a_second_use_of_an_aggregate_does_not_scan_again(plan_of, name):
 )
 def test_no_python_in_tasks_and_no_join_of_all_with_all(plan_of, as_if_large, name):
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan_of(QUERIES[name]))
+
+
+def test_the_sample_keeps_only_its_best_tickets_in_each_task(plan_of):
+    assert re.search(r"row_number\(\), 5, Partial", plan_of(QUERIES["stratified_audit_sample"]))
+
+
+def test_group_figures_let_spark_split_a_hot_group(spark, plan_of, configure, as_if_large):
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    rows = spark.range(0, 20_000, 1, 8).withColumn("key", F.least("id", F.lit(100)))
+    shares = with_group_figures(rows, ["key"], total=F.sum("id"))
+    regrouped = shares.groupBy("key").agg(F.max(F.col("total") - F.col("id")))
+    assert "skew=true" in plan_of(lambda *_: regrouped, run=True)

@@ -80,7 +80,8 @@ def test_a_reader_keeps_its_version_and_old_folders_are_only_listed(spark, wareh
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_names_are_restored_when_the_catalog_is_lost(spark, warehouse, tmp_path, file_format):
-    warehouse = Warehouse(spark, str(tmp_path / "o'dd place"), warehouse.prefix, file_format)
+    warehouse = Warehouse(spark, str(tmp_path / "o'dd hourly"), warehouse.prefix, file_format)
+    warehouse.replace(VIEWED, frame(spark))
     warehouse.replace(VIEWED, frame(spark, (1, "a", 1)))
     warehouse.replace(PARTED, frame(spark, (1, "kept", 1), (2, "old", 2)))
     warehouse.replace_partitions(PARTED, frame(spark, (2, "new", 2), (3, "new", 3)))
