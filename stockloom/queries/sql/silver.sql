@@ -1,51 +1,11 @@
--- The valid rows of raw_inventory, cleaned, with exact decimals.
--- DuckDB divides decimals as doubles, so each quotient is cut off one place further in integers
--- and then rounded. Doubles go through text to be read in their shortest printed form.
-WITH typed AS (
+-- Silver from raw_inventory: amounts enter the metrics as whole units. Doubles go through text to
+-- be read in their shortest printed form.
+WITH priced AS (
     SELECT
         *,
-        units_sold::HUGEINT AS sold,
-        inventory_level::HUGEINT AS stock,
         CASE WHEN try_cast(COLUMNS('^(price|demand_forecast|competitor_pricing)$')::VARCHAR AS DECIMAL(10, 2)) IS NOT NULL
-            THEN try_cast(COLUMNS('^(price|demand_forecast|competitor_pricing)$')::VARCHAR AS DECIMAL(10, 0))::HUGEINT
-        END AS 'whole_\1',
-        array_to_string(
-            [upper(word[1]) || word[2:] FOR word IN string_split(lower(trim(category, ' ')), ' ')], ' '
-        ) AS category_title,
-        array_to_string(
-            [upper(word[1]) || word[2:] FOR word IN string_split(lower(trim(region, ' ')), ' ')], ' '
-        ) AS region_title
+            THEN try_cast(COLUMNS('^(price|demand_forecast|competitor_pricing)$')::VARCHAR AS DECIMAL(10, 0))::BIGINT * 100
+        END AS '\1_cents'
     FROM raw_inventory
 )
-SELECT
-    obs_date AS sale_date,
-    trim(store_id, ' ') AS store_id,
-    trim(product_id, ' ') AS product_id,
-    category_title AS category,
-    region_title AS region,
-    inventory_level,
-    units_sold,
-    units_ordered,
-    try_cast(demand_forecast::VARCHAR AS DECIMAL(10, 2)) AS demand_forecast,
-    try_cast(price::VARCHAR AS DECIMAL(10, 2)) AS price,
-    COLUMNS('^(discount|record_id|received_at|cent_price)$'),
-    trim(weather_condition, ' ') AS weather_condition,
-    holiday_promotion AS is_promotion,
-    try_cast(competitor_pricing::VARCHAR AS DECIMAL(10, 2)) AS competitor_price,
-    trim(seasonality, ' ') AS seasonality,
-    (sold * whole_price * (100 - discount::HUGEINT))::DECIMAL(30, 0) * 0.01 AS revenue,
-    round((sold * 100000 // nullif(sold + stock, 0))::BIGINT * 0.001, 2) AS sell_through_rate,
-    round(7 * round((stock * 1000000000000 // nullif(sold, 0))::DECIMAL(23, 0) * 0.000000000001, 11), 1)
-        AS days_of_supply,
-    round(((sold - whole_demand_forecast) * 100000 // nullif(whole_demand_forecast, 0))::BIGINT * 0.001, 2)
-        AS actual_vs_forecast_pct,
-    (whole_price - whole_competitor_pricing)::BIGINT AS price_vs_competitor,
-    CASE
-        WHEN stock = 0 THEN 'Stockout'
-        WHEN sold = 0 AND stock > 50 THEN 'Dead Stock'
-        WHEN stock < 10 THEN 'Low Stock'
-        WHEN sell_through_rate < 25 THEN 'Overstock Risk'
-        ELSE 'Healthy'
-    END AS inventory_status
-FROM typed
-WHERE obs_date IS NOT NULL AND sold + stock IS NOT NULL AND whole_price > 0
+SELECT * FROM $cleaned

@@ -1,23 +1,9 @@
--- Everything but the three metrics that depend on amounts is as in silver. The row's own price is
--- carried through as cent_price, so that a stand-in price can pass silver's stricter price test.
-WITH in_cents AS (
-    SELECT * REPLACE (1.0::DOUBLE AS price), try_cast(price::VARCHAR AS DECIMAL(10, 2)) AS cent_price
+WITH priced AS (
+    SELECT
+        *,
+        (try_cast(COLUMNS('^(price|demand_forecast|competitor_pricing)$')::VARCHAR AS DECIMAL(10, 2)) * 100)::BIGINT
+            AS '\1_cents'
     FROM raw_inventory
 ),
-cleaned AS (
-    WITH raw_inventory AS (SELECT * FROM in_cents WHERE cent_price > 0)
-    SELECT * EXCLUDE (cent_price) REPLACE (cent_price AS price) FROM $silver
-),
-silver AS (
-    SELECT * REPLACE (
-        round((units_sold * (100 - discount::BIGINT))::DECIMAL(19, 0) * price * 0.01, 2) AS revenue,
-        round(
-            ((units_sold - demand_forecast) * 100)::BIGINT * 100000
-                // nullif((demand_forecast * 100)::BIGINT, 0) * 0.001,
-            2
-        ) AS actual_vs_forecast_pct,
-        price - competitor_price AS price_vs_competitor
-    )
-    FROM cleaned
-)
+silver AS $cleaned
 SELECT * FROM $silver_in_doubles

@@ -32,7 +32,7 @@ def live_positions(warehouse: Warehouse) -> KeyedTable:
 def _known_positions(positions: KeyedTable, records: DataFrame) -> DataFrame:
     """The stored positions of just the pairs that the records are about."""
     if not positions.exists():
-        return records.limit(0)
+        return records.where(F.lit(False))
     return positions.read().join(records.select(*PAIR).distinct(), list(PAIR), "left_semi")
 
 

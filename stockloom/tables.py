@@ -22,6 +22,7 @@ STOCKOUT_RISK_SCORES = Table("models", "stockout_risk_scores")
 # Kept current by merging batches of the feed.
 MERGED_SILVER = Table("silver", "inventory_merged", partition_by="sales_month")
 MERGED_STORE_KPI = Table("gold", "store_kpi_merged")
+STALE_STORE_MONTHS = Table("gold", "store_kpi_merged_stale")
 
 # Kept current by the streaming jobs.
 STREAMED_BRONZE = Table("bronze", "raw_inventory_streamed")
