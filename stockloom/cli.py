@@ -95,9 +95,9 @@ def _learn(spark: SparkSession, args: Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that no table uses any more."""
-    for folder in _warehouse(spark, args).superseded_folders():
-        print(folder)
+    """List the folders and records that no table uses any more."""
+    for path in _warehouse(spark, args).superseded_paths():
+        print(path)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

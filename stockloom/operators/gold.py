@@ -1,6 +1,6 @@
 """The three gold data products, and growth within their finest series.
 
-Each product is one grouped aggregation of silver, combined on the map side so that a hot store or
+Each product is a grouped aggregation of silver, combined on the map side so that a hot store or
 category costs no more than any other. Windows only ever see the aggregated rows, of which a store
 or a category has a few for each period.
 """
@@ -39,7 +39,6 @@ def _store_month_figures(rules: Rules) -> tuple[Column, ...]:
     status = F.col("inventory_status")
     sell_through = exact_mean("sell_through_rate")
     return (
-        F.count_distinct("product_id").alias("products_carried"),
         F.sum(revenue).alias("total_revenue"),
         F.sum("units_sold").alias("total_units_sold"),
         F.sum("units_ordered").alias("total_units_ordered"),
@@ -57,9 +56,22 @@ def _store_month_figures(rules: Rules) -> tuple[Column, ...]:
 
 
 def store_months(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The store KPIs that depend on their own month only: all of them but growth."""
-    sales_month = month_of("sale_date").alias("sales_month")
-    return silver.groupBy("store_id", "region", sales_month).agg(*_store_month_figures(rules))
+    """The store KPIs that depend on their own month only: all of them but growth.
+
+    Products are counted apart. Beside a distinct count, every other figure would be shuffled once
+    per product, which moves four times the bytes. Spark drops the join if the count is not used.
+    """
+    rows = silver.withColumn("sales_month", month_of("sale_date"))
+    months = rows.groupBy(*STORE_KPI_GRAIN).agg(*_store_month_figures(rules))
+    # Inside a struct, null equals null.
+    grain = F.struct(*STORE_KPI_GRAIN)
+    carried = rows.select(*STORE_KPI_GRAIN, "product_id").distinct()
+    assortments = carried.groupBy(grain.alias("grain")).agg(
+        F.count("product_id").alias("products_carried")
+    )
+    figures = [name for name in months.columns if name not in STORE_KPI_GRAIN]
+    joined = months.join(assortments, grain == F.col("grain"), "left")
+    return joined.select(*STORE_KPI_GRAIN, "products_carried", *figures)
 
 
 def with_monthly_growth(months: DataFrame) -> DataFrame:

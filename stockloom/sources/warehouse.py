@@ -3,7 +3,7 @@
 Overwriting a Parquet table in place loses it if the job stops part way. So every replacement goes
 to a new folder, a small record marks that folder as current, and the catalog is pointed at it.
 The records let a later session finish an interrupted switch, and restore the names where the
-catalog does not outlive the session. Nothing is ever deleted; see ``superseded_folders``.
+catalog does not outlive the session. Nothing is ever deleted; see ``superseded_paths``.
 """
 
 import dataclasses
@@ -146,7 +146,7 @@ class Warehouse:
         version = dataclasses.replace(
             previous, number=previous.number + 1, moved={**previous.moved, **moved}
         )
-        self._record(table, version)
+        self._write_record(table, version)
         self._register_partitions(table, moved)
         self._versions[table] = version
 
@@ -172,17 +172,19 @@ class Warehouse:
             self._switch(table, Version(1, uuid4().hex, schema.toNullable().toDDL()))
         return self._path(table, self.version(table).folder)
 
-    def superseded_folders(self) -> Iterator[str]:
-        """The folders of earlier versions and of failed writes, for a retention job to clear.
+    def superseded_paths(self) -> Iterator[str]:
+        """What earlier versions and failed writes left behind, for a retention job to clear.
 
-        They are safe to remove if no job was writing meanwhile, once running readers are done.
+        It is safe to remove if no job was writing meanwhile, once running readers are done.
         """
         for layer in self._subfolders(self.root):
             for table_folder in self._subfolders(layer):
-                version = self._last_record(table_folder)
-                if version is not None:
+                records = self._records(table_folder)
+                if records:
+                    version = self._read_record(records[-1])
                     in_use = (version.folder, *version.moved.values())
                     yield from (f for f in self._subfolders(table_folder) if not f.endswith(in_use))
+                    yield from records[:-1]
 
     def _subfolders(self, folder: str) -> list[str]:
         names = files.list_names(self.spark, folder)
@@ -190,7 +192,8 @@ class Warehouse:
 
     def _find(self, table: Table) -> Version | None:
         if table not in self._versions:
-            version = self._last_record(self._path(table))
+            records = self._records(self._path(table))
+            version = self._read_record(records[-1]) if records else None
             if version is not None:
                 self._register(table, version)
             self._versions[table] = version
@@ -208,22 +211,23 @@ class Warehouse:
         writer.save(self._path(table, folder), partitionBy=table.partition_by)
         return folder
 
-    def _last_record(self, table_folder: str) -> Version | None:
-        names = files.list_names(self.spark, f"{table_folder}/{_RECORDS}")
-        records = [name for name in names if name.endswith(".json")]
-        if not records:
-            return None
-        text = files.read_text(self.spark, f"{table_folder}/{_RECORDS}/{records[-1]}")
-        return Version(**json.loads(text))
+    def _records(self, table_folder: str) -> list[str]:
+        """The paths of a table's version records, oldest first."""
+        folder = f"{table_folder}/{_RECORDS}"
+        names = files.list_names(self.spark, folder)
+        return [f"{folder}/{name}" for name in names if name.endswith(".json")]
+
+    def _read_record(self, path: str) -> Version:
+        return Version(**json.loads(files.read_text(self.spark, path)))
 
-    def _record(self, table: Table, version: Version) -> None:
+    def _write_record(self, table: Table, version: Version) -> None:
         # Forgetting the table first makes the next use repair the catalog if the switch fails.
         self._versions.pop(table, None)
         path = self._path(table, _RECORDS, f"{version.number:010d}.json")
         files.create_text(self.spark, path, json.dumps(dataclasses.asdict(version)))
 
     def _switch(self, table: Table, version: Version) -> None:
-        self._record(table, version)
+        self._write_record(table, version)
         self._register(table, version)
         self._versions[table] = version
 

@@ -51,7 +51,7 @@ def test_a_day_of_batch_jobs(run, stored, exports, feed, capsys):
     run("merge", "--feed", feed, "--compact")
     assert stored(tables.MERGED_STORE_KPI, "total_revenue") == [(7,)]
     run("superseded")
-    assert capsys.readouterr().out.count("/silver/inventory_cleaned/") == 1
+    assert capsys.readouterr().out.count("/silver/inventory_cleaned/") == 2
 
 
 def test_reload_with_the_feed(run, stored, feed, tmp_path):

@@ -22,5 +22,5 @@ def test_query_matches_its_sql(spark, request, name, folder):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
 def test_query_without_sql_accepts_empty_tables(spark, empty_dir, name):
-    rows_even_so = {"approx_bronze_cardinalities": 17, "dashboard_data_refresh": 10}
+    rows_even_so = {"approx_bronze_cardinalities": 17}
     assert len(QUERIES[name](spark, empty_dir).collect()) == rows_even_so.get(name, 0)

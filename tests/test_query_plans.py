@@ -39,16 +39,21 @@ def test_silver_is_one_scan_with_its_validation_pushed_down(plan_of):
 
 
 @pytest.mark.parametrize(
-    ("query", "shuffles", "windows"),
-    [(common.kpi_of, 3, 1), (common.exceptions_of, 1, 0), (common.trends_of, 2, 1)],
+    ("query", "scans", "shuffles", "windows"),
+    [(common.kpi_of, 2, 4, 1), (common.exceptions_of, 1, 1, 0), (common.trends_of, 1, 2, 1)],
 )
-def test_gold_scans_once_and_shuffles_only_aggregates(plan_of, query, shuffles, windows):
+def test_gold_shuffles_only_aggregates(plan_of, query, scans, shuffles, windows):
     plan = plan_of(query)
-    assert operators(plan, "Scan parquet") == 1
+    assert operators(plan, "Scan parquet") == scans
     assert (operators(plan, "Exchange"), operators(plan, "Window")) == (shuffles, windows)
     assert "partial_sum" in plan and "weather_condition" not in columns_read(plan)
 
 
+def test_store_kpi_shuffles_no_figures_per_product(plan_of):
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]: (.*)", plan_of(common.kpi_of))
+    assert [int(width) for width, columns in shuffled if "product_id" in columns] == [4]
+
+
 def test_a_report_pays_only_for_the_gold_columns_that_it_uses(plan_of):
     plan = plan_of(QUERIES["store_ranking"])
     validation = {"obs_date", "inventory_level", "units_sold", "price"}

@@ -74,7 +74,8 @@ def test_a_reader_keeps_its_version_and_old_folders_are_only_listed(spark, wareh
     earlier = warehouse.read(PLAIN)
     warehouse.replace(PLAIN, frame(spark, (2, "new", 1)))
     assert values(earlier) == [(1, "old", 1)]
-    (folder,) = warehouse.superseded_folders()
+    folder, record = warehouse.superseded_paths()
+    assert record.endswith("01.json")
     assert all(urlparse(folder).path in path for path in earlier.inputFiles())
 
 
