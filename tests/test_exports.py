@@ -65,6 +65,18 @@ def test_each_line_gets_its_reason(spark):
     assert {row.line_text: (row.reason, row.bad_column) for row in checked.collect()} == verdicts
 
 
+def test_a_control_character_stays_within_its_line(spark):
+    marks = ["\ufeff", "\uffff", "\x00", "\r", "\n"]
+    texts = [
+        line
+        for mark in marks
+        for line in (csv_line(obs_date=mark), csv_line(), csv_line(region=f"a{mark}b"), csv_line())
+    ]
+    loaded = well_formed_rows(lines_of(spark, texts).coalesce(1))
+    regions = [region for mark in marks for region in ("East", f"a{mark}b", "East")]
+    assert [row.asDict() for row in loaded.collect()] == [observation(region=r) for r in regions]
+
+
 def test_one_odd_value_widens_a_column(spark):
     odd = csv_line(inventory_level=2**40, discount=0.1, price="n/a", store_id=7, units_ordered=None)
     texts = [csv_line(store_id=1, units_ordered=None)] * 9 + [odd, "too,short"]
