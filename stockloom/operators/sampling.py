@@ -14,26 +14,31 @@ _SHOWN = (*OBSERVATION_KEY, "units_sold", "inventory_level", "price", "discount"
 _BUCKETS = 1024
 
 
-def _draw(groups: DataFrame, urn: Sequence[str], wanted: Column, seed: int) -> DataFrame:
+def _draw(groups: DataFrame, urn: Sequence[str], wanted: int, seed: int) -> DataFrame:
     """Draw ``wanted`` members from each urn, as one copy of a group's row per member drawn.
 
     A row stands for ``members`` interchangeable members. Each holds a random ticket and the lowest
     tickets win. Only a group's lowest few can, so only they are made: the gaps between sorted
     exponential tickets are themselves exponential, divided by the number of members left.
     """
-    contents = F.to_json(F.struct(*groups.columns))
-    ranks = F.sequence(F.lit(0), F.least("members", wanted) - 1)
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "rank", "contents"), 12) + 0.5) / 2**52
-    gap = -F.log(uniform) / (F.col("members") - F.col("rank"))
-    in_group = Window.partitionBy(*groups.columns).orderBy("rank")
-    in_urn = Window.partitionBy(*urn).orderBy("ticket", "contents")
-    return (
-        groups.select("*", contents.alias("contents"), F.explode(ranks).alias("rank"))
-        .withColumn("ticket", F.sum(gap).over(in_group))
-        .withColumn("place", F.row_number().over(in_urn))
-        .where(F.col("place") <= wanted)
-        .select(*groups.columns, "place")
+
+    def gap_before(rank: Column) -> Column:
+        random_bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), rank, "contents"), 12)
+        return -F.log((random_bits + 0.5) / 2**52) / (F.col("members") - rank)
+
+    def lowest(tickets: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*urn).orderBy("ticket", "contents"))
+        return tickets.withColumn("place", place).where(F.col("place") <= wanted)
+
+    named = groups.withColumn("contents", F.to_json(F.struct(*groups.columns)))
+    contenders = lowest(named.withColumn("ticket", gap_before(F.lit(0))))
+
+    ranks = F.sequence(F.lit(0), F.least("members", F.lit(wanted)).cast("int") - 1)
+    in_group = Window.partitionBy(*urn, "contents").orderBy("rank")
+    tickets = contenders.withColumn("rank", F.explode(ranks)).withColumn(
+        "ticket", F.sum(gap_before(F.col("rank"))).over(in_group)
     )
+    return lowest(tickets).select(*groups.columns, "place")
 
 
 def stratified_sample(silver: DataFrame, per_stratum: int = 5, seed: int = 0) -> DataFrame:
@@ -44,7 +49,7 @@ def stratified_sample(silver: DataFrame, per_stratum: int = 5, seed: int = 0) ->
     the first spreads a stratum's draws over hash buckets by their sizes, and the second draws
     within the few buckets that were hit.
     """
-    wanted, members = F.lit(per_stratum), F.count("*").alias("members")
+    members = F.count("*").alias("members")
     bucket = F.pmod(F.xxhash64(*OBSERVATION_KEY), F.lit(_BUCKETS)).alias("bucket")
     rows = silver.select(*_STRATUM, bucket, *_SHOWN)
     cell = [*_STRATUM, "bucket"]
@@ -52,12 +57,12 @@ def stratified_sample(silver: DataFrame, per_stratum: int = 5, seed: int = 0) ->
     buckets = rows.groupBy(*cell).agg(members)
     sized = buckets.withColumn("stratum_rows", F.sum("members").over(Window.partitionBy(*_STRATUM)))
     quotas = materialize(
-        _draw(sized, _STRATUM, wanted, seed)
+        _draw(sized, _STRATUM, per_stratum, seed)
         .groupBy(*cell, "stratum_rows")
         .agg(F.count("*").alias("quota"))
     )
 
     candidates = join_with_nulls(rows, quotas, cell)
     distinct_rows = candidates.groupBy(*candidates.columns).agg(members)
-    drawn = _draw(distinct_rows, cell, wanted, seed).where("place <= quota")
+    drawn = _draw(distinct_rows, cell, per_stratum, seed).where("place <= quota")
     return drawn.select(*_STRATUM, "stratum_rows", *_SHOWN)

@@ -32,9 +32,10 @@ def not_yet_stored(
     return _with_received_week(rows)
 
 
-def unseen_records(warehouse: Warehouse, table: Table, batch: DataFrame) -> DataFrame:
-    """Each record of a batch that the table lacks, once."""
-    return not_yet_stored(warehouse, table, batch.dropDuplicates(["record_id"]), batch)
+def unseen_records(warehouse: Warehouse, table: Table, batch: DataFrame, rules: Rules) -> DataFrame:
+    """Each valid record of a feed batch that the table lacks, once and cleaned."""
+    records = clean_feed(batch.dropDuplicates(["record_id"]), rules)
+    return not_yet_stored(warehouse, table, records, batch)
 
 
 def append_silver(
@@ -43,8 +44,7 @@ def append_silver(
     """Clean a stream of feed records, and append each valid one to the streamed silver table."""
     table = tables.STREAMED_SILVER
 
-    def append(records: DataFrame, _batch_id: int) -> None:
-        warehouse.append(table, unseen_records(warehouse, table, records))
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        warehouse.append(table, unseen_records(warehouse, table, batch, rules))
 
-    writer = clean_feed(feed, rules).writeStream.foreachBatch(append)
-    run_streams(warehouse, {table.name: writer}, every)
+    run_streams(warehouse, {table.name: feed.writeStream.foreachBatch(append)}, every)

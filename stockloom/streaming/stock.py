@@ -63,8 +63,9 @@ def stockout_changes(records: DataFrame, known: DataFrame) -> DataFrame:
     still. That passes over both copies and late records about earlier days.
     """
     position, previous = F.struct(*_RECENCY, "inventory_status"), F.col("previous")
+    # Copies would do no harm, but they tie in the order and so could not be spread over tasks.
     queue = known.withColumn("is_new", F.lit(False)).unionByName(
-        records.withColumn("is_new", F.lit(True))
+        records.distinct().withColumn("is_new", F.lit(True))
     )
     met = with_maxima_before(queue, PAIR, ["is_new", *RECEIPT_ORDER], previous=position)
 

@@ -9,7 +9,6 @@ from stockloom import tables
 from stockloom.functions.arithmetic import mean_of
 from stockloom.functions.metrics import pooled_variance_pct
 from stockloom.functions.periods import week_of
-from stockloom.operators.corrections import clean_feed
 from stockloom.operators.gold import TREND_GRAIN, weekly_sums
 from stockloom.rules import DEFAULT_RULES, Rules
 from stockloom.sources.warehouse import Warehouse
@@ -38,13 +37,13 @@ def _add_to_totals(warehouse: Warehouse, records: DataFrame, tag: str) -> None:
     warehouse.replace(tables.CATEGORY_WEEKS, totals, tag)
 
 
-def _count_batch(warehouse: Warehouse, records: DataFrame, batch_id: int) -> None:
+def _count_batch(warehouse: Warehouse, rules: Rules, batch: DataFrame, batch_id: int) -> None:
     """Add the batch's new records to the totals, and then note them as counted.
 
     After a stop between the two, the totals' tag keeps the repeated batch from being added twice.
     """
     tag = f"batch {batch_id}"
-    unseen = unseen_records(warehouse, tables.COUNTED_RECORDS, records)
+    unseen = unseen_records(warehouse, tables.COUNTED_RECORDS, batch, rules)
     if not warehouse.has(tables.CATEGORY_WEEKS, tag):
         _add_to_totals(warehouse, unseen, tag)
     warehouse.append(tables.COUNTED_RECORDS, unseen.select("record_id", "received_week"))
@@ -54,7 +53,7 @@ def track_category_weeks(
     warehouse: Warehouse, feed: DataFrame, rules: Rules = DEFAULT_RULES, every: str | None = None
 ) -> None:
     """Add each valid record of a feed stream to its week once. Corrections are further rows."""
-    writer = clean_feed(feed, rules).writeStream.foreachBatch(partial(_count_batch, warehouse))
+    writer = feed.writeStream.foreachBatch(partial(_count_batch, warehouse, rules))
     run_streams(warehouse, {tables.CATEGORY_WEEKS.name: writer}, every)
 
 
