@@ -75,6 +75,8 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     incremental.catch_up(warehouse, feed, args.batches, args.rules)
     if args.compact:
         incremental.merged_silver(warehouse).compact()
+    if args.publish:
+        incremental.publish_merged(warehouse, args.rules)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -158,6 +160,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--batches", type=int, default=1, help="spans of receipt time to work in")
     sub.add_argument("--start-over", action="store_true", help="copy silver anew, after a refresh")
     sub.add_argument("--compact", action="store_true", help="then rewrite every changed month")
+    sub.add_argument("--publish", action="store_true", help="then replace silver and gold with it")
 
     sub = command("stream", _stream, stored, priced)
     sub.add_argument("job", choices=["bronze", *_FEED_JOBS])

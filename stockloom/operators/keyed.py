@@ -47,17 +47,17 @@ def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFr
 def join_with_nulls(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join on equally named columns in which null matches null."""
+    """An inner, left, semi or anti join on equally named columns in which null matches null.
+
+    It is also the join for a key that may be hot. Spark does not split a hot key in a join that
+    shares its partitioning with an aggregation, and a null-safe join never does.
+    """
     aliases = {name: f"right_{name}" for name in key}
     matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 def with_group_figures(rows: DataFrame, key: Sequence[str], **figures: Column) -> DataFrame:
-    """Add aggregates over each row's whole group, without gathering the group in one task.
-
-    A window would gather it. So would a plain join to the aggregates: Spark reuses their
-    partitioning and can then not split a hot key. For a null-safe join it shuffles both sides anew.
-    """
+    """Add aggregates over each row's whole group, without gathering the group in one task."""
     groups = rows.groupBy(*key).agg(*(figure.alias(name) for name, figure in figures.items()))
     return join_with_nulls(rows, groups, key)

@@ -3,7 +3,7 @@
 Joining each selection to its rows would cost selections times rows. Instead, every filter setting
 that is asked for gets running totals by day, and a selection is the difference between two of
 them: the total up to its last day less the total before its first. The cost is then rows plus
-selections, and the series of even the hottest setting is no longer than the calendar.
+selections, and the series of even the hottest setting is bounded by the calendar.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +18,8 @@ _SETTING = ("store_id", "region", "category")
 _TOTALS = ("records", "stockouts", "units", "inventory", "revenue", "records_with_revenue")
 # A number of days from 1970 that lies beyond every date.
 _OPEN_END = 2**31
+# Many users ask for the same thing; their selections are spread over this many join keys.
+_SALTS = 64
 
 
 def _sums() -> list[Column]:
@@ -55,7 +57,8 @@ def _bounds(selections: DataFrame) -> DataFrame:
     # Reversed dates collapse into an empty range.
     last = F.greatest(before, F.coalesce(F.unix_date("date_to"), F.lit(_OPEN_END)))
     both = F.stack(F.lit(2), last, F.lit(1), before, F.lit(-1)).alias("day", "sign")
-    return selections.select("selection_id", *_SETTING, both)
+    salt = F.pmod(F.xxhash64("selection_id"), F.lit(_SALTS)).alias("salt")
+    return selections.select("selection_id", *_SETTING, salt, both)
 
 
 def slicer_measures(silver: DataFrame, selections: DataFrame) -> DataFrame:
@@ -64,20 +67,21 @@ def slicer_measures(silver: DataFrame, selections: DataFrame) -> DataFrame:
     A selection may set ``store_id``, ``region``, ``category``, ``date_from`` and ``date_to``; what
     it leaves null restricts nothing. If no row matches, counts are 0 and the rest is null.
     """
-    bounds = _bounds(selections)
-    asked_days = bounds.select(*_SETTING, "day", F.lit(True).alias("asked"))
+    bounds, point = _bounds(selections), [*_SETTING, "day", "salt"]
     asked_settings = selections.select(*_SETTING).distinct()
-    days = (
+    # A day's totals have no salt and so come first; the salted rows after them read off the sums.
+    series = (
         join_with_nulls(_daily_totals(silver), asked_settings, _SETTING, "left_semi")
-        .unionByName(asked_days, allowMissingColumns=True)
-        .groupBy(*_SETTING, "day")
-        .agg(F.bool_or("asked").alias("asked"), *_sums())
+        .unionByName(bounds.select(*point), allowMissingColumns=True)
+        .groupBy(*point)
+        .agg(*_sums())
     )
-    so_far = Window.partitionBy(*_SETTING).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    running = days.withColumns({name: F.sum(name).over(so_far) for name in _TOTALS}).where("asked")
+    in_order = Window.partitionBy(*_SETTING).orderBy("day", "salt")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = series.withColumns({name: F.sum(name).over(so_far) for name in _TOTALS})
 
     answers = (
-        join_with_nulls(bounds, running, [*_SETTING, "day"])
+        join_with_nulls(bounds, running.where("salt IS NOT NULL"), point)
         .withColumns({name: F.col(name) * F.col("sign") for name in _TOTALS})
         .groupBy("selection_id")
         .agg(*_sums())

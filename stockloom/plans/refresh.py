@@ -65,6 +65,12 @@ def ingest_exports(warehouse: Warehouse, landing_folder: str, run_id: str | None
     return loaded
 
 
+def replace_silver(warehouse: Warehouse, rows: DataFrame, run_id: str | None = None) -> None:
+    """Replace the silver table with finished rows, under a new tag that marks gold as behind."""
+    if not _is_done(warehouse, tables.SILVER, run_id):
+        warehouse.replace(tables.SILVER, rows, run_id or uuid4().hex)
+
+
 def build_silver(
     warehouse: Warehouse,
     bronze: DataFrame,
@@ -72,10 +78,9 @@ def build_silver(
     run_id: str | None = None,
     cluster: bool = False,
 ) -> None:
-    """Replace the silver table. Clustering costs a shuffle and pays off in filtered reads."""
-    if not _is_done(warehouse, tables.SILVER, run_id):
-        rows, tag = to_silver(bronze, rules), run_id or uuid4().hex
-        warehouse.replace(tables.SILVER, clustered(rows) if cluster else rows, tag)
+    """Replace silver from bronze rows. Clustering costs a shuffle and speeds up filtered reads."""
+    rows = to_silver(bronze, rules)
+    replace_silver(warehouse, clustered(rows) if cluster else rows, run_id)
 
 
 def quarantine_rows(

@@ -53,6 +53,10 @@ def test_a_day_of_batch_jobs(run, stored, exports, feed, capsys):
     run("superseded")
     assert capsys.readouterr().out.count("/silver/inventory_cleaned/") == 2
 
+    assert stored(tables.CATEGORY_TRENDS, "weekly_revenue") == [(195,)]
+    run("merge", "--feed", feed, "--publish")
+    assert stored(tables.CATEGORY_TRENDS, "weekly_revenue") == [(7,)]
+
 
 def test_reload_with_the_feed(run, stored, feed, tmp_path):
     data_dir = write_tables(tmp_path, [observation()])
