@@ -29,8 +29,8 @@ _RIDGE_PENALTY = 1e-4
 def _observations(silver: DataFrame, held_out_days: int) -> DataFrame:
     """Silver with the log ``plan`` and, in training rows only, log ``sales`` and their ``miss``."""
     units, forecast = F.col("units_sold"), F.col("demand_forecast").cast("double")
-    last_day = F.lit(silver.agg(F.max("sale_date")).first()[0])
-    held_out = F.col("sale_date") > F.date_sub(last_day, held_out_days)
+    day = F.unix_date("sale_date")
+    held_out = day + held_out_days > F.lit(silver.agg(F.max(day)).first()[0])
     sales = F.when(~held_out & (units >= 0), F.log1p(units))
     plan = F.when(forecast >= _LEAST_PLAN, F.log1p(forecast))
     return silver.withColumns(

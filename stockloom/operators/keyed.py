@@ -33,9 +33,10 @@ def in_periods_of(stored: DataFrame, rows: DataFrame, period: str) -> DataFrame:
     """The stored rows of the weeks or months that occur in ``rows``.
 
     The periods, as few as the calendar has, are looked up first so that the scan skips all others.
+    They travel as text, because PySpark cannot hand a date such as 0001-01-01 back to Spark.
     """
-    periods = [row[period] for row in rows.select(period).distinct().collect()]
-    return stored.where(F.col(period).isin(periods))
+    text = F.col(period).cast("string")
+    return stored.where(text.isin([value for (value,) in rows.select(text).distinct().collect()]))
 
 
 def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

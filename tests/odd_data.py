@@ -60,8 +60,9 @@ def odd_observations(count, seed=0):
         return rng.choice(odd if rng.random() < 0.06 else usual)
 
     days = [_FIRST_DAY + timedelta(days=day) for day in range(0, 160, 3) if not 70 < day < 105]
+    odd_days = [None, None, date.min, date(1582, 10, 10)]
     return [
-        {"obs_date": draw(days, [None]), **{name: draw(*pool) for name, pool in _VALUES.items()}}
+        {"obs_date": draw(days, odd_days), **{name: draw(*pool) for name, pool in _VALUES.items()}}
         for _ in range(count)
     ]
 

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stockloom.operators.keyed import with_group_figures
+from stockloom.operators.keyed import in_periods_of, with_group_figures
 from stockloom.queries import common
 from stockloom.queries.index import all_queries
+from stockloom.sources.warehouse import Table
+from tests.helpers import week
 
 QUERIES = all_queries()
 
@@ -98,3 +100,11 @@ def test_group_figures_let_spark_split_a_hot_group(spark, plan_of, configure, as
     shares = with_group_figures(rows, ["key"], total=F.sum("id"))
     regrouped = shares.groupBy("key").agg(F.max(F.col("total") - F.col("id")))
     assert "skew=true" in plan_of(lambda *_: regrouped, run=True)
+
+
+def test_a_lookup_by_period_prunes_partitions(spark, warehouse, plan_of):
+    table = Table("silver", "weeks", partition_by="week")
+    rows = spark.createDataFrame([(n, week(n)) for n in range(4)], "id int, week date")
+    warehouse.replace(table, rows)
+    plan = plan_of(lambda *_: in_periods_of(warehouse.read(table), rows.where("id = 1"), "week"))
+    assert re.findall(r"Location: .*", plan)[0].endswith("week=2024-01-08]")

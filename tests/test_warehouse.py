@@ -115,11 +115,9 @@ def test_reading_a_table_that_was_never_built_says_so(warehouse):
         warehouse.read(PLAIN)
 
 
-def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
-    settings = {"spark.checkpoint.dir": str(tmp_path)}
-    session = spark.newSession()
-    session.__dict__["conf"] = settings
-    rows = materialize(session.range(3))
+def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark, "conf", {"spark.checkpoint.dir": str(tmp_path)})
+    rows = materialize(spark.range(3))
     assert rows.count() == 3
     assert all(tmp_path in Path(urlparse(path).path).parents for path in rows.inputFiles())
 
