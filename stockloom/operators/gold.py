@@ -24,6 +24,23 @@ STORE_KPI_GRAIN = ("store_id", "region", "sales_month")
 EXCEPTION_GRAIN = ("store_id", "region", "product_id", "category", "seasonality")
 TREND_GRAIN = ("category", "region", "seasonality", "sales_week")
 
+# The silver columns that the store KPIs are made from.
+STORE_KPI_INPUTS = (
+    "sale_date",
+    "store_id",
+    "product_id",
+    "region",
+    "inventory_level",
+    "units_sold",
+    "units_ordered",
+    "is_promotion",
+    "revenue",
+    "sell_through_rate",
+    "days_of_supply",
+    "actual_vs_forecast_pct",
+    "inventory_status",
+)
+
 
 def _growth_over(series: WindowSpec, total: str) -> Column:
     return growth_pct(F.col(total), F.lag(total).over(series))
