@@ -1,13 +1,13 @@
 """Gradient-boosted trees that are fitted on a bounded sample and scored as Spark expressions."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockloom.llm.conditions import Condition, Conjunction, threshold_sums
+from stockloom.llm.conditions import Condition, Conjunction, best_condition
 from stockloom.llm.expressions import balanced_sum
 
 LEARNING_RATE = 0.3
@@ -19,33 +19,33 @@ FEATURE_SHARE = 0.7
 
 @dataclass(frozen=True)
 class Tree:
-    """A leaf with a value, or a split whose rows go to ``low`` or, above it, to ``high``."""
+    """A leaf with a value, or a split with a subtree for the rows that meet it and for the rest."""
 
     value: float
     split: Condition | None = None
-    low: "Tree | None" = None
-    high: "Tree | None" = None
+    met: "Tree | None" = None
+    unmet: "Tree | None" = None
 
     def predict(self, names: Sequence[str], matrix: np.ndarray) -> np.ndarray:
         """The value of each row's leaf."""
         if self.split is None:
             return np.full(len(matrix), self.value)
-        goes_high = self.split.test(matrix[:, names.index(self.split.feature)])
-        high, low = self.high.predict(names, matrix), self.low.predict(names, matrix)
-        return np.where(goes_high, high, low)
+        meets = self.split.test(matrix[:, names.index(self.split.feature)])
+        return np.where(meets, self.met.predict(names, matrix), self.unmet.predict(names, matrix))
 
     def column(self, features: Column) -> Column:
         """The value of a row's leaf, as nested conditional expressions."""
         if self.split is None:
             return F.lit(self.value)
-        goes_high = self.split.test(features[self.split.feature])
-        return F.when(goes_high, self.high.column(features)).otherwise(self.low.column(features))
+        meets = self.split.test(features[self.split.feature])
+        return F.when(meets, self.met.column(features)).otherwise(self.unmet.column(features))
 
-    def paths(self, start: Conjunction = Conjunction()) -> Iterator[Conjunction]:
-        """The conjunction that leads to each node below the root."""
+    def paths(self, start: Conjunction) -> Iterator[Conjunction]:
+        """The conjunction that leads to each node below this one, to which ``start`` leads."""
         if self.split is not None:
-            for above, child in ((False, self.low), (True, self.high)):
-                path = start.narrowed(Condition(self.split.feature, above, self.split.threshold))
+            opposite = replace(self.split, above=not self.split.above)
+            for condition, child in ((self.split, self.met), (opposite, self.unmet)):
+                path = start.narrowed(condition)
                 yield path.simplified()
                 yield from child.paths(path)
 
@@ -78,21 +78,18 @@ def _grow(names: Sequence[str], matrix: np.ndarray, slopes: np.ndarray, depth: i
     def fit(sums: np.ndarray) -> np.ndarray:
         return sums[..., 0] ** 2 / (sums[..., 1] + LEAF_PENALTY)
 
-    total = slopes.sum(axis=0)
-    best_gain, split = 1e-6, None
-    for at, name in enumerate(names if depth else ()):
-        thresholds, low = threshold_sums(matrix[:, at], slopes)
-        high = total - low
-        allowed = np.minimum(low[:, 2], high[:, 2]) >= MIN_LEAF_ROWS
-        gains = np.where(allowed, fit(low) + fit(high) - fit(total), 0)
-        if gains.max(initial=0) > best_gain:
-            best_gain, split = gains.max(), Condition(name, True, float(thresholds[gains.argmax()]))
+    def gain(inside: np.ndarray) -> np.ndarray:
+        outside = total - inside
+        allowed = np.minimum(inside[:, 2], outside[:, 2]) >= MIN_LEAF_ROWS
+        return np.where(allowed, fit(inside) + fit(outside) - fit(total), 0)
 
+    total = slopes.sum(axis=0)
     value = float(LEARNING_RATE * total[0] / (total[1] + LEAF_PENALTY))
+    split = best_condition(names, matrix, slopes, gain) if depth else None
     if split is None:
         return Tree(value)
-    above = split.test(matrix[:, names.index(split.feature)])
-    children = (_grow(names, matrix[side], slopes[side], depth - 1) for side in (~above, above))
+    meets = split.test(matrix[:, names.index(split.feature)])
+    children = (_grow(names, matrix[side], slopes[side], depth - 1) for side in (meets, ~meets))
     return Tree(value, split, *children)
 
 

@@ -1,8 +1,8 @@
 """Threshold conditions and their conjunctions, from which every learned rule here is made."""
 
 import operator
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True, order=True)
 class Condition:
-    """``feature > threshold`` if ``above``, else ``feature <= threshold``."""
+    """``feature > threshold`` if ``above``, else ``feature <= threshold``.
+
+    ``margin`` is the gap between the examples on either side of it, in standard deviations.
+    """
 
     feature: str
     above: bool
     threshold: float
+    margin: float = field(default=0.0, compare=False)
 
     def test(self, value: Column | np.ndarray) -> Column | np.ndarray:
         """Whether values of the feature meet the condition."""
@@ -56,9 +60,30 @@ class Conjunction:
         return " and ".join(map(str, self.conditions)) or "always"
 
 
-def threshold_sums(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The midpoints between distinct values, and the sums of the weight columns below each."""
-    order = np.argsort(values, kind="stable")
-    ordered = values[order]
-    steps = np.flatnonzero(ordered[:-1] < ordered[1:])
-    return (ordered[steps] + ordered[steps + 1]) / 2, np.cumsum(weights[order], axis=0)[steps]
+def best_condition(
+    names: Sequence[str],
+    matrix: np.ndarray,
+    weights: np.ndarray,
+    gain: Callable[[np.ndarray], np.ndarray],
+) -> Condition | None:
+    """The condition of highest positive gain, if any; of equally good ones, that of widest margin.
+
+    ``gain`` gets a row per condition, with the sums of the weight columns over the rows it covers.
+    """
+    best_gain, best = 1e-6, None
+    for at, name in enumerate(names):
+        order = np.argsort(matrix[:, at], kind="stable")
+        values = matrix[order, at]
+        steps = np.flatnonzero(values[:-1] < values[1:])
+        if not len(steps):
+            continue
+        thresholds = (values[steps] + values[steps + 1]) / 2
+        margins = (values[steps + 1] - values[steps]) / values.std()
+        below = np.cumsum(weights[order], axis=0)[steps]
+        for above, covered in ((True, weights.sum(axis=0) - below), (False, below)):
+            gains = gain(covered) * (1 + 1e-6 * margins)
+            top = gains.argmax()
+            if gains[top] > best_gain:
+                best_gain = gains[top]
+                best = Condition(name, above, float(thresholds[top]), float(margins[top]))
+    return best

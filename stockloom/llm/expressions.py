@@ -18,7 +18,7 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The runs of characters other than space, tab, line feed, vertical tab, form feed and return."""
+    """The runs of characters between ASCII white space."""
     return F.array_remove(F.split(text, r"\s"), "")
 
 

@@ -76,11 +76,14 @@ def fit_rule_ensemble(
     depth: int = 3,
     penalty: float = 0.001,
 ) -> RuleEnsemble:
-    """Weigh the paths of boosted trees; of paths that split the rows alike, only the shortest."""
+    """Weigh the paths of boosted trees; of paths that split the rows alike, only the plainest."""
+
+    def intricacy(path: Conjunction) -> tuple[int, float]:
+        return len(path.conditions), -sum(condition.margin for condition in path.conditions)
+
     trees = fit_boosted_trees(names, matrix, labels, n_trees, depth).trees
-    paths = sorted((p for tree in trees for p in tree.paths()), key=lambda p: len(p.conditions))
     by_split = {}
-    for path in paths:
+    for path in sorted((p for tree in trees for p in tree.paths(Conjunction())), key=intricacy):
         inside = path.covers(names, matrix)
         by_split.setdefault((inside == inside[0]).tobytes(), path)
     rules = list(by_split.values())

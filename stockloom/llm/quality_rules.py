@@ -11,14 +11,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.llm.conditions import Condition, Conjunction, threshold_sums
+from stockloom.llm.conditions import Conjunction, best_condition
 from stockloom.llm.expressions import computed_once, text_or_empty
 from stockloom.llm.labelled import collect_examples, labelled_texts
 from stockloom.llm.text_statistics import text_counts, text_features
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-MIN_RULE_SUPPORT = 2
+MIN_HITS_PER_CONDITION = 2
 MIN_RULE_PRECISION = 0.8
 REPORTED_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -39,18 +39,14 @@ class DecisionList:
 
 def _grow(names: Sequence[str], matrix: np.ndarray, bad: np.ndarray) -> Conjunction:
     """Add the condition of highest FOIL gain until no good row is covered or nothing gains."""
+
+    def gain(tallies: np.ndarray) -> np.ndarray:
+        hits, covered = tallies.T
+        return hits * np.log(np.maximum(hits, 1) / covered / bad.mean())
+
     rule = Conjunction()
     while bad.any() and not bad.all():
-        tallies = np.column_stack([bad, np.ones(len(bad))])
-        best_gain, best = 1e-9, None
-        for at, name in enumerate(names):
-            thresholds, low = threshold_sums(matrix[:, at], tallies)
-            for above, side in ((False, low), (True, tallies.sum(axis=0) - low)):
-                hits, covered = side.T
-                gains = hits * np.log(np.maximum(hits, 1) / covered / bad.mean())
-                if gains.max(initial=0) > best_gain:
-                    best_gain = gains.max()
-                    best = Condition(name, above, float(thresholds[gains.argmax()]))
+        best = best_condition(names, matrix, np.column_stack([bad, np.ones(len(bad))]), gain)
         if best is None:
             break
         rule = rule.narrowed(best)
@@ -70,7 +66,7 @@ def _prune(
 def cover_sequentially(names: Sequence[str], matrix: np.ndarray, bad: np.ndarray) -> DecisionList:
     """Grow a rule on two thirds of the rows, prune it on the rest, drop what it covers, repeat.
 
-    The list ends when no choice of the pruning third gives a rule that is precise there and overall.
+    The list ends when no choice of the pruning third gives a rule precise both there and overall.
     """
 
     def next_rule() -> Conjunction | None:
@@ -83,9 +79,7 @@ def cover_sequentially(names: Sequence[str], matrix: np.ndarray, bad: np.ndarray
                 bad[rows].sum() >= MIN_RULE_PRECISION * rows.sum()
                 for rows in (inside, inside & pruning)
             )
-            if rule.conditions and precise and bad[inside].sum() >= MIN_RULE_SUPPORT * len(
-                rule.conditions
-            ):
+            if precise and 0 < MIN_HITS_PER_CONDITION * len(rule.conditions) <= bad[inside].sum():
                 return rule.simplified()
         return None
 

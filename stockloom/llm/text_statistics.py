@@ -86,7 +86,8 @@ def text_features(counts: Column) -> Column:
         "symbols_per_word": share(counts.n_symbols, counts.n_words),
         "duplicate_line_share": share(counts.n_dup_lines, counts.n_lines),
         "repeated_word_share": share(counts.n_repeat_words, counts.n_words),
-        "distinct_word_share": share(counts.n_distinct_words, counts.n_words),
+        # Unlike the plain share of distinct words, this hardly falls as a text grows.
+        "word_variety": share(F.log1p(counts.n_distinct_words), F.log1p(counts.n_words)),
         "capital_share": share(counts.n_capitals, counts.word_chars),
         "digit_share": share(counts.n_digits, counts.word_chars),
         "punctuation_share": share(counts.n_punctuation, counts.word_chars),

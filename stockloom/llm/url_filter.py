@@ -137,7 +137,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> D
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` for each row's ``url``.
 
     The longest rule that fits decides, and ``block`` wins a tie. Where none fits, ``rule`` is null
-    and a score over one half blocks. A null URL, or one without ``://``, has an empty host and path.
+    and a score over one half blocks. A null URL, or one without ``://``, has an empty host and
+    path.
     """
     parsed, parts_name = computed_once(pages, url_parts(text_or_empty("url")))
     parts = F.col(parts_name)
