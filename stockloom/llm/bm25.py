@@ -1,7 +1,9 @@
 """A BM25 inverted index that answers threshold queries by block-max WAND (Ding and Suel, 2011).
 
-Posting blocks cover fixed ranges of entries, and the threshold does not move during a search. Blocks
-can therefore be searched independently, and all queries of a batch advance together in array steps.
+Posting blocks cover fixed ranges of entries, and the threshold does not move during a search.
+Ranges can therefore be searched independently, and all queries of a batch advance together in array
+steps. A query skips straight to the ranges where it has a term that some entry cannot do without,
+so the long lists of common words are never walked.
 """
 
 from collections.abc import Iterator
@@ -14,7 +16,7 @@ from stockloom.llm.tokens import runs_within
 K1 = 1.2
 B = 0.75
 BLOCK_ENTRIES = 4
-CURSORS_AT_ONCE = 2**18
+LANES_AT_ONCE = 2**13
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -23,24 +25,43 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(values, prepend=-1))
 
 
+def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair of a position in ``wanted`` and a position in the sorted keys with its value."""
+    starts = np.searchsorted(keys, wanted)
+    sizes = np.searchsorted(keys, wanted, side="right") - starts
+    owners = np.repeat(np.arange(len(wanted)), sizes)
+    return owners, (starts - np.cumsum(sizes) + sizes)[owners] + np.arange(len(owners))
+
+
+def _running_sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Sums that start anew at each of ``firsts``, raised by more than their rounding error."""
+    sums = np.cumsum(values)
+    before = sums[firsts] - values[firsts]
+    return sums - np.repeat(before, np.diff(firsts, append=len(values))) + 1e-6
+
+
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Postings ordered by ``term * span + entry``, and the blocks into which they fall.
+    """Postings ordered by ``term * span + entry``, and their blocks ordered by range.
 
     An impact is a term's BM25 weight as a share of all weights of its entry, so a query that holds
-    every term of an entry scores 1.
+    every term of an entry scores 1. A term is essential to a range unless, in each entry there, it
+    stays below the threshold together with all lighter terms.
     """
 
+    threshold: float
     span: int
     posting_keys: np.ndarray
     impacts: np.ndarray
-    term_blocks: np.ndarray
-    block_postings: np.ndarray
-    block_numbers: np.ndarray
+    block_ranges: np.ndarray
+    block_starts: np.ndarray
+    block_ends: np.ndarray
     block_maxima: np.ndarray
+    essential_terms: np.ndarray
+    essential_ranges: np.ndarray
 
     @classmethod
-    def build(cls, entries: np.ndarray, terms: np.ndarray, n_terms: int) -> "BlockMaxIndex":
+    def build(cls, entries: np.ndarray, terms: np.ndarray, threshold: float) -> "BlockMaxIndex":
         """Index one or more word occurrences, each given by its entry's and its term's number."""
         lengths = np.bincount(entries)
         span = -(-len(lengths) // BLOCK_ENTRIES) * BLOCK_ENTRIES
@@ -52,43 +73,56 @@ class BlockMaxIndex:
         weights = rarity * repeats * (K1 + 1) / (repeats + damping)
         impacts = weights / np.bincount(entry, weights)[entry]
 
-        firsts = _run_starts(keys // BLOCK_ENTRIES)
+        lightest_first = np.lexsort((impacts, entry))
+        reach = _running_sums(impacts[lightest_first], _run_starts(entry[lightest_first]))
+        essential = np.unique(keys[lightest_first[reach >= threshold]] // BLOCK_ENTRIES)
+        starts = _run_starts(keys // BLOCK_ENTRIES)
+        by_range = np.argsort(entry[starts] // BLOCK_ENTRIES, kind="stable")
         return cls(
+            threshold=threshold,
             span=span,
             posting_keys=keys,
             impacts=impacts,
-            term_blocks=np.searchsorted(term[firsts], np.arange(n_terms + 1)),
-            block_postings=np.r_[firsts, len(keys)],
-            block_numbers=entry[firsts] // BLOCK_ENTRIES,
-            block_maxima=np.maximum.reduceat(impacts, firsts),
+            block_ranges=entry[starts][by_range] // BLOCK_ENTRIES,
+            block_starts=starts[by_range],
+            block_ends=np.r_[starts[1:], len(keys)][by_range],
+            block_maxima=np.maximum.reduceat(impacts, starts)[by_range],
+            essential_terms=essential // (span // BLOCK_ENTRIES),
+            essential_ranges=essential % (span // BLOCK_ENTRIES),
         )
 
-    def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> Iterator[Hits]:
-        """Arrays of query, entry and score that hold every score at or above a positive threshold.
+    def search(self, queries: np.ndarray, terms: np.ndarray) -> Iterator[Hits]:
+        """Arrays of query, entry and score that hold every score at or above the threshold.
 
-        The arguments list each query's distinct terms, in order of query number.
+        The arguments give the query's and the term's number for each word of each query.
         """
-        n_blocks = self.span // BLOCK_ENTRIES
-        counts = np.diff(self.term_blocks)[terms]
-        for run in runs_within(np.bincount(queries, counts) + n_blocks, CURSORS_AT_ONCE):
+        n_terms = max(terms.max(initial=0), self.posting_keys[-1] // self.span) + 1
+        asked = np.sort(queries * n_terms + terms)
+        asked = asked[_run_starts(asked)]
+        queries, terms = np.divmod(asked, n_terms)
+        openings = np.bincount(self.essential_terms, minlength=n_terms)[terms]
+        for run in runs_within(np.bincount(queries, openings), LANES_AT_ONCE):
             part = slice(*np.searchsorted(queries, [run.start, run.stop]))
-            sizes = counts[part]
-            shifts = self.term_blocks[terms[part]] - (np.cumsum(sizes) - sizes)
-            blocks = np.repeat(shifts, sizes) + np.arange(sizes.sum())
-            lanes = np.repeat((queries[part] - run.start) * n_blocks, sizes)
-            lanes += self.block_numbers[blocks]
-            promising = np.bincount(lanes, self.block_maxima[blocks]) >= threshold
-            live = np.flatnonzero(promising[lanes])
-            for lane, entry, score in self._wand(lanes[live], blocks[live], threshold):
-                yield run.start + lane // n_blocks, entry, score
-
-    def _wand(self, lanes: np.ndarray, blocks: np.ndarray, threshold: float) -> Iterator[Hits]:
+            openers = part.start + np.flatnonzero(openings[part])
+            opener, opened = _lookup(self.essential_terms, terms[openers])
+            lane_keys = queries[openers[opener]] * self.span + self.essential_ranges[opened]
+            lane_queries, lane_ranges = np.divmod(np.unique(lane_keys), self.span)
+
+            lanes, blocks = _lookup(self.block_ranges, lane_ranges)
+            block_terms = self.posting_keys[self.block_starts[blocks]] // self.span
+            held, _ = _lookup(asked[part], lane_queries[lanes] * n_terms + block_terms)
+            lanes, blocks = lanes[held], blocks[held]
+            live = (np.bincount(lanes, self.block_maxima[blocks]) >= self.threshold)[lanes]
+            for lane, entry, score in self._wand(lanes[live], blocks[live]):
+                yield lane_queries[lane], entry, score
+
+    def _wand(self, lanes: np.ndarray, blocks: np.ndarray) -> Iterator[Hits]:
         """Run WAND in every lane: one query's cursors within one range of entries.
 
         The pivot is the first entry at which the block maxima of the cursors up to it reach the
         threshold. It is scored if no cursor is behind it; otherwise those behind skip to it.
         """
-        positions = self.block_postings[blocks]
+        positions = self.block_starts[blocks]
         while len(lanes):
             entries = self.posting_keys[positions] % self.span
             order = np.argsort(lanes * self.span + entries)
@@ -97,23 +131,19 @@ class BlockMaxIndex:
             )
             firsts = _run_starts(lanes)
             sizes = np.diff(firsts, append=len(lanes))
-            maxima = self.block_maxima[blocks]
-            reach = np.cumsum(maxima)
-            reach -= np.repeat(reach[firsts] - maxima[firsts], sizes)
-            # The slack covers the rounding of the long running sum.
-            reached = np.where(reach >= threshold - 1e-6, entries, self.span)
-            pivots = np.minimum.reduceat(reached, firsts)
+            reached = _running_sums(self.block_maxima[blocks], firsts) >= self.threshold
+            pivots = np.minimum.reduceat(np.where(reached, entries, self.span), firsts)
 
             aligned = entries[firsts] == pivots
             targets = np.repeat(pivots + aligned, sizes)
             moving = entries < targets
             scores = np.add.reduceat(self.impacts[positions] * moving, firsts)
-            hits = aligned & (scores >= threshold)
+            hits = aligned & (scores >= self.threshold)
             yield lanes[firsts[hits]], pivots[hits], scores[hits]
 
             going_on = targets < self.span
             moving = np.flatnonzero(moving & going_on)
             wanted = self.posting_keys[positions[moving]] + (targets - entries)[moving]
             positions[moving] = np.searchsorted(self.posting_keys, wanted)
-            left = np.flatnonzero(going_on & (positions < self.block_postings[blocks + 1]))
+            left = np.flatnonzero(going_on & (positions < self.block_ends[blocks]))
             lanes, blocks, positions = lanes[left], blocks[left], positions[left]

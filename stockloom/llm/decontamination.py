@@ -2,14 +2,15 @@
 
 Every passage of every document queries a BM25 index of the items. Each item retrieved is then
 compared with the whole document: how many words of its question, and of its answer, stand there in
-runs of five or more. Case and punctuation are ignored. The index goes to the documents, so no text is
-shuffled to find the leaks.
+runs of five or more. Case and punctuation are ignored. The index goes to the documents, so no text
+is shuffled to find the leaks.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,11 @@ from stockloom.llm.tokens import text_slices, tokenize, word_ids
 from stockloom.operators.ordered import with_sums_before
 from stockloom.sources.scratch import materialize
 
-# Passages start this many words apart and are twice as long. Items are indexed in pieces of at most
-# this length, so a piece that a document holds lies whole in one of its passages.
-STRIDE = 64
+# Items are indexed in overlapping pieces, so any 13 consecutive words of one hold a whole piece.
+# Passages overlap in turn, so a piece that a document holds lies whole in one of them.
+PIECE_WORDS = 10
+PIECE_STRIDE = 4
+PASSAGE_STRIDE = 64
 RUN_WORDS = 5
 _FIGURES = ("score", "question_overlap", "answer_overlap")
 
@@ -35,81 +38,92 @@ class LeakLimits:
     """When an item counts as leaked.
 
     A passage must earn ``min_score`` of the BM25 score that a piece of the item earns itself. The
-    document must then hold ``min_overlap`` of the question, of the answer or of both together, and
-    at least ``min_words`` words of it. So an item with fewer words never matches.
+    document must then hold ``verbatim_words`` consecutive words of the item, or ``min_overlap`` and
+    at least ``min_words`` of its question, its answer or both. An item with fewer words never
+    matches.
     """
 
-    min_score: float = 0.4
+    min_score: float = 0.7
     min_overlap: float = 0.5
     min_words: int = 8
+    verbatim_words: int = 13
+
+    def overlaps(self, found: np.ndarray, question_words: int) -> tuple[float, float] | None:
+        """The shares held of question and answer, given which runs were found; None if no leak."""
+        held = np.convolve(found, np.ones(RUN_WORDS)) > 0
+        question, answer = np.split(held, [question_words])
+        longest_streak = np.diff(np.flatnonzero(np.r_[True, ~found, True])).max() - 1
+        leaked = longest_streak + RUN_WORDS - 1 >= self.verbatim_words or any(
+            part.sum() >= max(self.min_overlap * len(part), self.min_words)
+            for part in (question, answer, held)
+        )
+        return tuple(p.sum() / max(len(p), 1) for p in (question, answer)) if leaked else None
 
 
 class ItemIndex:
     """The searchable form of a table of ``item_id``, ``question`` and ``answer``."""
 
-    def __init__(self, items: pa.Table) -> None:
+    def __init__(self, items: pa.Table, limits: LeakLimits) -> None:
         questions, answers = (items[name].combine_chunks() for name in ("question", "answer"))
         words = tokenize(pc.binary_join_element_wise(questions, answers, " "))
+        self.limits = limits
         self.item_ids = items["item_id"].combine_chunks()
         self.question_lengths = tokenize(questions).value_lengths().to_numpy()
         self.vocabulary = pc.unique(words.values)
-        terms, offsets = word_ids(words, self.vocabulary)
-        self.item_terms = np.split(terms, offsets[1:-1])
+        self.terms, self.offsets = word_ids(words, self.vocabulary)
 
         pieces = [
-            (item, piece)
-            for item, own in enumerate(self.item_terms)
-            if len(own)
-            for piece in np.array_split(own, -(-len(own) // STRIDE))
+            (item, self.terms[start : min(start + PIECE_WORDS, end)])
+            for item, (first, end) in enumerate(pairwise(self.offsets))
+            if end > first
+            for start in _piece_starts(first, end)
         ]
-        # Pieces of like length have like impacts, which keeps the block maxima tight.
-        pieces.sort(key=lambda pair: len(pair[1]))
         self.piece_items = np.array([item for item, _ in pieces], np.int64)
         self.postings = None
         if pieces:
             entries = np.repeat(np.arange(len(pieces)), [len(piece) for _, piece in pieces])
             ordered = np.concatenate([piece for _, piece in pieces])
-            self.postings = BlockMaxIndex.build(entries, ordered, len(self.vocabulary))
+            self.postings = BlockMaxIndex.build(entries, ordered, limits.min_score)
 
-    def retrieve(
-        self, terms: np.ndarray, offsets: np.ndarray, min_score: float
-    ) -> dict[int, dict[int, float]]:
+    def retrieve(self, terms: np.ndarray, offsets: np.ndarray) -> dict[int, dict[int, float]]:
         """For each text, the items that any of its passages retrieves, with their best scores."""
         lengths = np.diff(offsets)
-        counts = np.maximum(-(-lengths // STRIDE) - 1, 1)
-        first_passages = np.cumsum(counts) - counts
+        counts = -(-lengths // PASSAGE_STRIDE)
+        passage_texts = np.repeat(np.arange(len(lengths)), counts)
         known = np.flatnonzero(terms < len(self.vocabulary))
         texts = np.repeat(np.arange(len(lengths)), lengths)[known]
-        strides = (known - offsets[texts]) // STRIDE
-        holders = first_passages[texts] + np.clip([strides - 1, strides], 0, counts[texts] - 1)
-        pairs = np.sort(holders * len(self.vocabulary) + terms[known], axis=None)
-        queries = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(self.vocabulary))
+        own, place = np.divmod(known - offsets[texts], PASSAGE_STRIDE)
+        passages = (np.cumsum(counts) - counts)[texts] + own
+        also_in_previous = (own > 0) & (place < PIECE_WORDS - 1)
+        queries = np.r_[passages, passages[also_in_previous] - 1]
+        query_terms = terms[np.r_[known, known[also_in_previous]]]
 
-        passage_texts = np.repeat(np.arange(len(lengths)), counts)
         found = defaultdict(dict)
-        for passages, pieces, scores in self.postings.search(*queries, min_score):
-            hits = passage_texts[passages], self.piece_items[pieces], scores
+        for query, piece, scores in self.postings.search(queries, query_terms):
+            hits = passage_texts[query], self.piece_items[piece], scores
             for text, item, score in zip(*(column.tolist() for column in hits)):
                 found[text][item] = max(score, found[text].get(item, 0.0))
         return found
 
-    def leaks(self, texts: pa.Array, limits: LeakLimits) -> Iterator[tuple]:
+    def leaks(self, texts: pa.Array) -> Iterator[tuple]:
         """The text's and the item's position, the score and both overlaps of each verified leak."""
         if self.postings is None:
             return
         terms, offsets = word_ids(tokenize(texts), self.vocabulary)
-        for text, scores in self.retrieve(terms, offsets, limits.min_score).items():
+        for text, scores in self.retrieve(terms, offsets).items():
             present = set(_runs(terms[offsets[text] : offsets[text + 1]]))
             for item, score in scores.items():
-                starts = [at for at, run in enumerate(_runs(self.item_terms[item])) if run in present]
-                if not starts:
+                runs = _runs(self.terms[self.offsets[item] : self.offsets[item + 1]])
+                found = np.fromiter(map(present.__contains__, runs), bool)
+                if not found.any():
                     continue
-                held = np.zeros(len(self.item_terms[item]), bool)
-                held[np.add.outer(starts, np.arange(RUN_WORDS))] = True
-                parts = np.split(held, [self.question_lengths[item]])
-                needs = ((p, max(limits.min_overlap * len(p), limits.min_words)) for p in (*parts, held))
-                if any(part.sum() >= need for part, need in needs):
-                    yield text, item, score, *(part.sum() / max(len(part), 1) for part in parts)
+                if overlaps := self.limits.overlaps(found, self.question_lengths[item]):
+                    yield text, item, round(score, 6), *overlaps
+
+
+def _piece_starts(first: int, end: int) -> list[int]:
+    last = max(end - PIECE_WORDS, first)
+    return [*range(first, last, PIECE_STRIDE), last]
 
 
 def _runs(terms: np.ndarray) -> Iterator[tuple[int, ...]]:
@@ -129,11 +143,11 @@ def as_completions(benchmark: DataFrame) -> DataFrame:
 
 
 def _search(docs: DataFrame, items: DataFrame, limits: LeakLimits) -> DataFrame:
-    index = ItemIndex(items.toArrow().sort_by([("question", "ascending"), ("answer", "ascending")]))
+    index = ItemIndex(items.toArrow(), limits)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[run] for batch in batches for run in text_slices(batch["text"])):
-            if leaks := list(index.leaks(rows["text"], limits)):
+            if leaks := list(index.leaks(rows["text"])):
                 texts, found, *figures = map(pa.array, zip(*leaks))
                 columns = [rows["row_key"].take(texts), index.item_ids.take(found), *figures]
                 yield pa.record_batch(columns, ["row_key", "item_id", *_FIGURES])
@@ -149,13 +163,13 @@ def find_leaks(
     docs: DataFrame,
     items: DataFrame,
     limits: LeakLimits = LeakLimits(),
-    max_index_chars: int = 20_000_000,
+    max_index_chars: int = 10_000_000,
 ) -> DataFrame:
-    """``row_key``, ``item_id``, ``score`` and both overlaps for each document and item leaked in it.
+    """``row_key``, ``item_id``, ``score`` and both overlaps of each item leaked in a document.
 
     ``items`` has ``item_id``, ``question`` and ``answer``; a null part is empty. An index holds
-    ``max_index_chars`` of items, and one item more at most. A larger benchmark is searched in several
-    scans of the corpus, each with the term statistics of its own index.
+    ``max_index_chars`` of items, and one item more at most. A larger benchmark is searched in
+    several scans of the corpus, each with the term statistics of its own index.
     """
     parts = [text_or_empty(name).alias(name) for name in ("question", "answer")]
     distinct = items.select("item_id", *parts).distinct()
