@@ -1,9 +1,9 @@
 """Mixing sources to target weights by weighted fair queueing.
 
 Each source is a queue of its shuffled documents, repeated for a number of epochs. A copy's virtual
-finish time is the words that its queue has delivered with it, divided by the source's weight. Copies
-are served in order of that time until the budget is spent. So every beginning of the mix has the
-target proportions, and the share of a source that runs dry passes to the others.
+finish time is the words that its queue has delivered with it, divided by the source's weight.
+Copies are served in order of that time until the budget is spent. So every beginning of the mix has
+the target proportions, and the share of a source that runs dry passes to the others.
 
 All running totals are taken in range-partitioned slices, on rows without their text, so neither a
 large source nor the global order meets in one task.
@@ -75,8 +75,8 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Share the budget by weight, passing on whatever exceeds a source's epochs.
 
-    Sources fill up in order of capacity per weight. Supposing that those before one of them are full
-    gives a level of words per weight for the rest, and the true level is the highest of these.
+    Sources fill up in order of capacity per weight. Supposing that those before one of them are
+    full gives a level of words per weight for the rest, and the true level is the highest of these.
     """
     weight, capacity = F.col("weight"), max_epochs * F.col("source_size")
     weighted = sources.where(weight > 0).withColumn("full_at", capacity / weight)
@@ -88,16 +88,20 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
 
 
 def _schedule(
-    sizes: DataFrame, sources: DataFrame, budget: float, max_epochs: int, seed: int
+    sizes: DataFrame, targets: DataFrame, budget: float, max_epochs: int, seed: int
 ) -> DataFrame:
-    items = sizes.where(F.col("size") > 0).groupBy("source", "item").agg(F.sum("size").alias("words"))
+    items = sizes.where("size > 0").groupBy("source", "item").agg(F.sum("size").alias("words"))
     shuffled = items.withColumn("draw", F.xxhash64(F.lit(seed), "item"))
     queues = with_sums_before(shuffled, ["source"], ["draw", "item"], queued="words")
 
-    weighted = join_with_nulls(queues, sources.where(F.col("weight") > 0), ["source"])
-    delivered = F.col("epoch") * F.col("source_size") + F.col("queued") + F.col("words")
-    copies = weighted.withColumn("epoch", F.explode(F.lit(list(range(max_epochs))))).select(
-        "item", "epoch", "words", "draw", (delivered / F.col("weight")).alias("finish")
+    # A queue closes at its target, so it cannot run ahead while another waits on a long document.
+    delivered = F.col("epoch") * F.col("source_size") + F.col("queued")
+    finish = (delivered + F.col("words")) / F.col("weight")
+    copies = (
+        join_with_nulls(queues, targets, ["source"])
+        .withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
+        .where(delivered < F.col("target"))
+        .select("item", "epoch", "words", "draw", finish.alias("finish"))
     )
     served = with_sums_before(copies, [], ["finish", "draw", "item"], word_offset="words")
     within_budget = served.where(F.col("word_offset") + F.col("words") <= budget)
@@ -113,9 +117,10 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of ``budget_share`` times the corpus's words, by ``weights(source, weight)``.
 
-    No document is taken more than ``max_epochs`` times, and the budget is never exceeded. Null is a
-    source like any other. Sources without a positive weight and texts without words are not taken.
-    The seed fixes the shuffle and all ties, so reruns agree however the rows are partitioned.
+    No document is taken more than ``max_epochs`` times, the budget is never exceeded, and each
+    source ends within one of its documents of its target. Null is a source like any other. Sources
+    without a positive weight and texts without words are not taken. The seed fixes the shuffle and
+    all ties, so reruns agree however the rows are partitioned.
     """
     size = F.size(words_of(text_or_empty())).cast("long")
     sizes = materialize(docs.select(_item().alias("item"), "source", size.alias("size")))
@@ -126,4 +131,4 @@ def plan_mix(
 
     budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
     targets = _with_targets(sources, budget, max_epochs)
-    return Mix(docs, sizes, targets, _schedule(sizes, sources, budget, max_epochs, seed))
+    return Mix(docs, sizes, targets, _schedule(sizes, targets, budget, max_epochs, seed))
