@@ -11,6 +11,7 @@ a cell in some grid, and no neighbouring cell has to be probed.
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from stockloom.operators.keyed import join_with_nulls
 from stockloom.sources.scratch import materialize
 
 BITS = 64
+# Shuffling a row takes about as long as this many comparisons within a cell.
+ROW_COST = 200
 
 
 def popcount_point(fingerprint: Column, segment_bits: int) -> Column:
@@ -49,8 +52,20 @@ def grid_walls(max_distance: int, families_per_grid: int) -> list[int]:
     return np.fromiter(masks, np.uint64).view(np.int64).tolist()
 
 
+def cheapest_families_per_grid(count: int, max_distance: int, segment_bits: int) -> int:
+    """Weigh more grids against fuller cells, for that many evenly spread fingerprints."""
+    same_point = (comb(2 * segment_bits, segment_bits) / 4**segment_bits) ** (BITS // segment_bits)
+
+    def cost(chosen: int) -> float:
+        families = max_distance + chosen
+        return comb(families, chosen) * (ROW_COST + count * same_point ** (chosen / families))
+
+    # Real fingerprints cluster, so even few of them get cells finer than the estimate asks for.
+    return min(range(3, 13), key=cost)
+
+
 def _tiles(cells: DataFrame, block_size: int) -> DataFrame:
-    """Cut each crowded cell into blocks, with a tile for each two of them; other cells are tiles."""
+    """Cut each crowded cell into blocks, with a tile for each two. Other cells are one tile."""
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     crowded = materialize(sizes.where(F.col("blocks") > 1))
     blocks = F.coalesce("blocks", F.lit(1))
@@ -96,22 +111,23 @@ def spanning_links(
     prints: DataFrame,
     max_distance: int,
     segment_bits: int = 2,
-    families_per_grid: int = 3,
+    families_per_grid: int | None = None,
     block_size: int = 512,
 ) -> DataFrame:
     """Edges ``(a, b)`` that connect exactly what all links within ``max_distance`` bits connect.
 
-    Equal values of ``fingerprint`` enter once, a tile holds about two blocks at most, and it emits a
-    forest instead of its pairs. The last three arguments change only the cost: more families per
-    grid give more grids with emptier cells, which pays from about a billion fingerprints.
+    Equal values of ``fingerprint`` enter once, a tile holds about two blocks at most, and it emits
+    a forest instead of its pairs. The last three arguments change only the cost. By default the
+    grids grow finer with the number of fingerprints, which keeps the cells small.
     """
-    distinct = prints.select("fingerprint").distinct()
     point = popcount_point(F.col("fingerprint"), segment_bits).alias("point")
+    points = materialize(prints.select("fingerprint").distinct().select("fingerprint", point))
+    if families_per_grid is None:
+        families_per_grid = cheapest_families_per_grid(points.count(), max_distance, segment_bits)
     cell_ids = [
         F.xxhash64(F.lit(grid), F.col("point").bitwiseAND(F.lit(walls).cast("long")))
         for grid, walls in enumerate(grid_walls(max_distance, families_per_grid))
     ]
-    points = materialize(distinct.select("fingerprint", point))
     cells = points.select("fingerprint", F.explode(F.array(*cell_ids)).alias("cell"))
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
