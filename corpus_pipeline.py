@@ -1,9 +1,12 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage takes all that the one before it kept. The first four return rows of the same columns, and
-all accept null, empty and repeated rows as their operators in ``stockloom.llm`` describe.
+Each stage takes all that the one before it kept. The first four return rows of the same columns,
+and all accept null, empty and repeated rows as their operators in ``stockloom.llm`` describe.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ from stockloom.llm.mixing import cyclic_weights, plan_mix
 from stockloom.llm.quality_rules import drop_rejected, learn_decision_list
 from stockloom.llm.queries import SOURCE_WEIGHT_CYCLE, read_labels, read_table
 from stockloom.llm.simhash import drop_near_duplicates
-from stockloom.sources.scratch import materialize
+from stockloom.session import build_session
+from stockloom.sources.scratch import scratch_folder, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,6 +64,24 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    folder = scratch_folder(spark)
+    for name, stage in STAGES:
+        with scratch_scope():
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a data folder, and write the mix in the order in which it is served."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new folder to write the mix to, as Parquet")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    run(spark, args.data).orderBy("word_offset").write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
