@@ -60,7 +60,8 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = 256) -> Non
                 block = list(islice(lines, block_lines))
         with create(f"{root}/index/{shard}.directory.json") as stream:
             stream.write(json.dumps(directory).encode())
-        yield pa.record_batch({"first": [directory[0][0]], "last": [directory[-1][1]], "shard": [shard]})
+        first, last = directory[0][0], directory[-1][1]
+        yield pa.record_batch({"first": [first], "last": [last], "shard": [shard]})
 
     capture = F.to_json(F.struct("page_id", "archive", "offset", "length", "url"))
     lines = captures.select(url_key(text_or_empty("url")).alias("key"), capture.alias("capture"))
@@ -70,7 +71,8 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = 256) -> Non
 
 def overlapping(spans: Sequence[Sequence], low: str, high: str) -> Sequence[Sequence]:
     """Those of the sorted spans ``(first key, last key, ...)`` that reach into ``[low, high)``."""
-    return spans[bisect_left(spans, low, key=itemgetter(1)) : bisect_left(spans, high, key=itemgetter(0))]
+    start = bisect_left(spans, low, key=itemgetter(1))
+    return spans[start : bisect_left(spans, high, start, key=itemgetter(0))]
 
 
 def block_probes(ranges: DataFrame, folder: str) -> DataFrame:

@@ -45,9 +45,8 @@ GROUP BY doc_id, documents.text
 
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     """One narrow row for each line that is not blank."""
-    split = docs.select(
-        row_key().alias("row_key"), F.xxhash64(site).alias("site"), F.split("text", "\n").alias("all")
-    )
+    keys = row_key().alias("row_key"), F.xxhash64(site).alias("site")
+    split = docs.select(*keys, F.split("text", "\n").alias("all"))
     lines = split.select("row_key", "site", F.posexplode_outer("all").alias("position", "line"))
     content = F.btrim("line", F.lit(_WHITE_SPACE))
     return lines.where(content != "").withColumn("line", F.xxhash64(content))
@@ -57,7 +56,8 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = SKETCH
     """Each ``line`` hash that has ``min_sites`` distinct sites, with its smallest ``first_row``.
 
     Sketches are merged in two levels, so that no task receives all those of a line that is
-    everywhere. Only lines estimated near the threshold are counted exactly, and those have few sites.
+    everywhere. Only lines estimated near the threshold are counted exactly, and those have few
+    sites.
     """
     shard = F.pmod("site", F.lit(SKETCH_SHARDS))
     partial = lines.groupBy("line", shard).agg(

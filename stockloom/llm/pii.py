@@ -1,8 +1,8 @@
 """Replacing personal data with surrogates that are consistent across a corpus.
 
 All mentions of an entity get one surrogate, and no surrogate equals another entity's or any value
-found in the corpus. A first draw follows from the key alone, so tasks can make it by themselves. Only
-the few entities whose first draw collided have to be joined to their documents.
+found in the corpus. A first draw follows from the key alone, so tasks can make it by themselves.
+Only the few entities whose first draw collided have to be joined to their documents.
 """
 
 from collections.abc import Iterator
@@ -88,8 +88,10 @@ def _rewrite(text: str, mentions: list[Mention], key: bytes, redrawn: dict) -> d
     return {"text": "".join([*pieces, text[copied:]]), "spans": spans}
 
 
-def replace_personal_data(docs: DataFrame, key: bytes, detector: Detector | None = None) -> DataFrame:
-    """Every row with surrogates in its ``text``, and their ``spans`` in code points of the new text.
+def replace_personal_data(
+    docs: DataFrame, key: bytes, detector: Detector | None = None
+) -> DataFrame:
+    """Every row with surrogates in its ``text``, and their ``spans`` there in code points.
 
     A text without mentions, also an empty or null one, stays as it is and has no spans. Whoever has
     the key can test guesses at the originals, and the scratch folder holds them while the job runs.
@@ -100,7 +102,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, detector: Detector | None
     def rewrite(texts: pa.Array, exceptions: pa.Array) -> pa.Array:
         results = [{"text": None, "spans": []}] * len(texts)
         for at, text, mentions in _scan(texts, detector):
-            redrawn = {(e["kind"], e["value"]): e["surrogate"] for e in exceptions[at].as_py() or ()}
+            listed = exceptions[at].as_py() or ()
+            redrawn = {(entry["kind"], entry["value"]): entry["surrogate"] for entry in listed}
             results[at] = _rewrite(text, mentions, key, redrawn)
         return pa.array(results, _REWRITTEN)
 

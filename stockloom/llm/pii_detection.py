@@ -33,7 +33,7 @@ TITLES = {
 _FORMATS = [
     ("email", r"(?<![\w.%+-])(?P<value>[\w.%+-]+@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})"),
     ("secret", r"\b(?:AKIA|ASIA)(?P<value>[A-Z0-9]{16})\b"),
-    ("secret", r"""(?i:password|passwd|secret|token|api_?key) ?[=:] ?["']?(?P<value>[\w+/-]{8,})"""),
+    ("secret", r"""(?i:passw(?:or)?d|secret|token|api_?key) ?[=:] ?["']?(?P<value>[\w+/-]{8,})"""),
     ("iban", r"\b(?P<value>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),
     ("ipv6", r"(?<![\w:])(?P<value>(?:[0-9a-fA-F]{1,4}::?){2,7}[0-9a-fA-F]{1,4})(?![\w:])"),
     ("ipv4", r"(?<!\w)(?<![0-9]\.)(?P<value>(?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\w|\.[0-9])"),

@@ -76,7 +76,8 @@ def _name(kind: str, value: str, extra: int, random: Random) -> str:
         kind = "female_surname"
     ending = random.choice(_ENDINGS[script][kind].split())
     syllables = max((len(value) - len(ending)) // 2, 1) + extra
-    return "".join(random.choice(_LETTERS[script][at % 2]) for at in range(2 * syllables + 1)) + ending
+    stem = (random.choice(_LETTERS[script][at % 2]) for at in range(2 * syllables + 1))
+    return "".join(stem) + ending
 
 
 def _ipv4(value: str, any_width: bool, random: Random) -> str:

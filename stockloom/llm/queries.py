@@ -31,14 +31,15 @@ def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
 
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def pii_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text with its personal data replaced, and where the replacements stand.
 
-    Put the key into ``spark.stockloom.surrogate.secret``: the default is public, and fit for trials.
+    Put the key into ``spark.stockloom.surrogate.secret``: the default is public, and fit for
+    trials.
     """
     key = spark.conf.get(SURROGATE_KEY_SETTING, "public trial key").encode()
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")

@@ -98,7 +98,8 @@ def _with_evidence(word_counts: DataFrame, toxic_share: float) -> DataFrame:
     )
     ordinary, toxic = (F.col(name) / expected + 0.5 for name, expected in shares.items())
     distinctive = (2 * surprise >= MIN_EVIDENCE) & (F.abs(F.log(toxic / ordinary)) >= MIN_LOG_RATIO)
-    return word_counts.withColumns({"pooled": pooled, "evidence": F.when(distinctive, 2 * surprise)})
+    evidence = F.when(distinctive, 2 * surprise)
+    return word_counts.withColumns({"pooled": pooled, "evidence": evidence})
 
 
 def _bigrams(sample: DataFrame) -> DataFrame:

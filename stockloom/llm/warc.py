@@ -124,7 +124,7 @@ def _parse_record(record: bytes) -> dict:
 
 
 def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Responses with their ``payload`` and revisits with their ``original``, found by digest alone."""
+    """Responses with their ``payload``, and revisits with their ``original``, found by digest."""
     payload = text_or_empty("html").cast("binary")
     described = pages.select(
         F.col("page_id").cast("long"),
@@ -148,9 +148,10 @@ def write_archives(
 ) -> DataFrame:
     """Write a record per row of ``pages(page_id, url, html)`` into a new collection.
 
-    Among equal payloads of ``min_revisit_bytes`` or more, the rows with the smallest id are responses
-    and the others revisit them; rows without an id are responses only if none has one. Null html is
-    an empty payload. Returns the captures: ``page_id``, ``url``, ``archive``, ``offset``, ``length``.
+    Among equal payloads of ``min_revisit_bytes`` or more, the rows with the smallest id are
+    responses and the others revisit them; rows without an id are responses only if none has one.
+    Null html is an empty payload. Returns the captures: ``page_id``, ``url``, ``archive``,
+    ``offset``, ``length``.
     """
     spark = pages.sparkSession
     root = files.as_uri(spark, folder)
@@ -201,7 +202,7 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
 
 
 def restore_pages(records: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` again; null html for a revisit whose response is not given."""
+    """``page_id``, ``url`` and ``html`` again; null html for a revisit without its response."""
     stored = records.where(F.col("record_type") == "response").select("payload_digest", "payload")
     payloads = stored.dropDuplicates(["payload_digest"])
     joined = join_with_nulls(records.drop("payload"), payloads, ["payload_digest"], "left")
