@@ -17,10 +17,10 @@ from stockloom.schema import PAIR
 from stockloom.sources.scratch import materialize
 
 SCORED_WEEKS = 9
+# The fit usually converges within sixty iterations.
+MAX_ITERATIONS = 1000
 
 _RIDGE_PENALTY = 1e-4
-# Each iteration is a pass over all cases, and later ones no longer improve the ranking.
-_MAX_ITERATIONS = 15
 # Sums of doubles vary in their last digits from run to run; rounded coefficients do not.
 _COEFFICIENT_PLACES = 5
 
@@ -82,8 +82,8 @@ def _features() -> list[Column]:
     ]
 
 
-def _learn_risk(training: DataFrame) -> Column:
-    """Fit the model, and return it as an expression over a case."""
+def _learn_risk(training: DataFrame, max_iterations: int) -> Column:
+    """Fit the model to convergence, and return it as an expression over a case."""
     cases, stockouts = training.agg(F.count("*"), F.count_if("out_next_week")).first()
     if stockouts in (0, cases):
         # With one outcome only there is nothing to tell apart, and the smoothed rate must do.
@@ -93,21 +93,26 @@ def _learn_risk(training: DataFrame) -> Column:
         F.col("out_next_week").cast("double").alias("label"),
         array_to_vector(F.array(*features)).alias("features"),
     )
-    model = LogisticRegression(regParam=_RIDGE_PENALTY, maxIter=_MAX_ITERATIONS).fit(examples)
+    model = LogisticRegression(regParam=_RIDGE_PENALTY, maxIter=max_iterations).fit(examples)
+    if model.summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"the stockout model did not converge in {max_iterations} iterations")
     weights = model.coefficients.toArray().round(_COEFFICIENT_PLACES).tolist()
     terms = (feature * weight for feature, weight in zip(features, weights))
     return 1 / (1 + F.exp(-sum(terms, round(model.intercept, _COEFFICIENT_PLACES))))
 
 
-def predict_stockouts(silver: DataFrame, scored_weeks: int = SCORED_WEEKS) -> DataFrame:
+def predict_stockouts(
+    silver: DataFrame, scored_weeks: int = SCORED_WEEKS, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """The ``risk`` of a stockout next week for every case of the latest weeks.
 
-    ``out_next_week`` is what then happened, or null if that week has no report.
+    ``out_next_week`` is what then happened, or null if that week has no report. A fit that has not
+    converged after ``max_iterations`` raises.
     """
     first_scored = F.date_sub(week_of(latest_day(silver, "sale_date")), 7 * (scored_weeks - 1))
     days_early = F.datediff(first_scored, "sales_week")
     cases = materialize(_cases(silver).withColumn("days_early", days_early))
-    risk = _learn_risk(cases.where("days_early > 7 AND out_next_week IS NOT NULL"))
+    risk = _learn_risk(cases.where("days_early > 7 AND out_next_week IS NOT NULL"), max_iterations)
     return cases.where("days_early <= 0").select(
         *PAIR, "sales_week", "out_now", "out_next_week", risk.alias("risk")
     )

@@ -232,6 +232,14 @@ class TestStockoutRisk:
         is_first = F.col("sales_week") == first_week
         assert_same_rows(*(frame.where(is_first).drop("out_next_week") for frame in (again, risks)))
 
+    def test_a_fit_that_stops_at_its_limit_is_refused(self, spark, odd_dir):
+        with pytest.raises(RuntimeError, match="did not converge"):
+            predict_stockouts(common.silver_of(spark, odd_dir), max_iterations=3)
+
+    def test_a_higher_limit_changes_no_risk(self, spark, sample_dir):
+        silver = common.silver_of(spark, sample_dir)
+        assert_same_rows(predict_stockouts(silver), predict_stockouts(silver, max_iterations=5000))
+
     def test_gives_a_low_risk_when_nothing_ever_ran_out(self, spark):
         rows = [observation(obs_date=week(number)) for number in range(28)]
         assert values(predict_stockouts(silver_of(spark, rows)), "risk") == [(0.05,)] * 9
