@@ -61,17 +61,17 @@ def growth_pct(current: Column, previous: Column) -> Column:
     return F.round(ratio * 100, 2)
 
 
-def mean_of(total: Column, count: Column) -> Column:
-    """The mean of decimals from their sum and their number, to ``WORKING_PLACES``."""
-    return F.round(F.try_divide(total, count), WORKING_PLACES)
+def mean_of(total: Column, count: Column, places: int = WORKING_PLACES) -> Column:
+    """The mean of decimals from their sum and their number."""
+    return F.round(F.try_divide(total, count), places)
 
 
-def exact_mean(value: Column | str) -> Column:
-    """Aggregate: the mean of a decimal column, to ``WORKING_PLACES``.
+def exact_mean(value: Column | str, places: int = WORKING_PLACES) -> Column:
+    """Aggregate: the mean of a decimal column.
 
     ``avg`` will not do: its places depend on the input's, and it adds narrow decimals as doubles.
     """
-    return mean_of(F.sum(value), F.count(value))
+    return mean_of(F.sum(value), F.count(value), places)
 
 
 def unrounded_mean(value: Column | str) -> Column:

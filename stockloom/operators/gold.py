@@ -24,6 +24,9 @@ STORE_KPI_GRAIN = ("store_id", "region", "sales_month")
 EXCEPTION_GRAIN = ("store_id", "region", "product_id", "category", "seasonality")
 TREND_GRAIN = ("category", "region", "seasonality", "sales_week")
 
+# Days of supply have one decimal place less than the other metrics, and so has their mean.
+_SUPPLY_PLACES = 5
+
 # The silver columns that the store KPIs are made from.
 STORE_KPI_INPUTS = (
     "sale_date",
@@ -61,7 +64,7 @@ def _store_month_figures(rules: Rules) -> tuple[Column, ...]:
         F.sum("units_ordered").alias("total_units_ordered"),
         F.round(F.avg("inventory_level")).alias("avg_inventory"),
         F.round(sell_through, 2).alias("avg_sell_through_rate"),
-        F.round(exact_mean("days_of_supply"), 1).alias("avg_days_of_supply"),
+        F.round(exact_mean("days_of_supply", _SUPPLY_PLACES), 1).alias("avg_days_of_supply"),
         F.round(exact_mean("actual_vs_forecast_pct"), 2).alias("avg_forecast_variance_pct"),
         F.count_if(status == Status.STOCKOUT).alias("stockout_count"),
         F.count_if(status == Status.OVERSTOCK).alias("overstock_count"),
@@ -123,7 +126,7 @@ def flag_and_score(
     flag = exception_flag(
         F.avg(judged("inventory_level")),
         sell_through,
-        exact_mean(judged("days_of_supply")),
+        exact_mean(judged("days_of_supply"), _SUPPLY_PLACES),
         exact_mean(judged("actual_vs_forecast_pct")),
         rules,
     )
@@ -142,7 +145,7 @@ def _exception_figures(rules: Rules) -> tuple[Column, ...]:
         F.round(F.avg("units_ordered"), 1).alias("avg_units_ordered"),
         F.round(exact_mean("demand_forecast"), 1).alias("avg_demand_forecast"),
         F.round(exact_mean("sell_through_rate"), 2).alias("avg_sell_through"),
-        F.round(exact_mean("days_of_supply"), 1).alias("avg_days_supply"),
+        F.round(exact_mean("days_of_supply", _SUPPLY_PLACES), 1).alias("avg_days_supply"),
         F.round(exact_mean("actual_vs_forecast_pct"), 2).alias("avg_forecast_variance"),
         F.round(exact_mean("price"), 2).alias("avg_price"),
         F.round(exact_mean("competitor_price"), 2).alias("avg_competitor_price"),

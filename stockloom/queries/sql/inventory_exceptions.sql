@@ -5,9 +5,11 @@ WITH histories AS (
         sum(COLUMNS('^(revenue|inventory_level)$')) AS 'sum_\1',
         (sum(COLUMNS('^(inventory_level|units_.*)$')) * 100
             // count(COLUMNS('^(inventory_level|units_.*)$')))::BIGINT * 0.01 AS 'mean_\1',
+        round(((sum(days_of_supply) * 1000000)::HUGEINT // count(days_of_supply))::BIGINT * 0.000001, 5)
+            AS mean_days_of_supply,
         round(
-            ((sum(COLUMNS('^(.*forecast.*|.*price|sell_through_rate|days_of_supply)$')) * 10000000)::HUGEINT
-                // count(COLUMNS('^(.*forecast.*|.*price|sell_through_rate|days_of_supply)$')))::BIGINT
+            ((sum(COLUMNS('^(.*forecast.*|.*price|sell_through_rate)$')) * 10000000)::HUGEINT
+                // count(COLUMNS('^(.*forecast.*|.*price|sell_through_rate)$')))::BIGINT
                 * 0.0000001,
             6
         ) AS 'mean_\1'

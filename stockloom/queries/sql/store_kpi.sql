@@ -7,9 +7,11 @@ WITH months AS (
         count(DISTINCT product_id) AS products,
         sum(COLUMNS('^(revenue|units_sold|units_ordered)$')) AS 'sum_\1',
         (sum(inventory_level) * 10 // count(*))::BIGINT * 0.1 AS mean_stock,
+        round(((sum(days_of_supply) * 1000000)::HUGEINT // count(days_of_supply))::BIGINT * 0.000001, 5)
+            AS mean_days_of_supply,
         round(
-            ((sum(COLUMNS('^(sell_through_rate|days_of_supply|actual_vs_forecast_pct)$')) * 10000000)::HUGEINT
-                // count(COLUMNS('^(sell_through_rate|days_of_supply|actual_vs_forecast_pct)$')))::BIGINT
+            ((sum(COLUMNS('^(sell_through_rate|actual_vs_forecast_pct)$')) * 10000000)::HUGEINT
+                // count(COLUMNS('^(sell_through_rate|actual_vs_forecast_pct)$')))::BIGINT
                 * 0.0000001,
             6
         ) AS 'mean_\1',
