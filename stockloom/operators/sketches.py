@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from stockloom.functions.periods import month_of
@@ -12,8 +12,10 @@ from stockloom.schema import BRONZE_COLUMNS, PAIR
 
 # 2^14 registers give a standard error of 0.8%, so an error of 5% is six of those away.
 _REGISTER_BITS = 14
-# A percentile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 1000
+# With quantile sketches of this size, a rank is off by under 0.15% in 99 cases of 100.
+_QUANTILE_SIZE = 2000
+# Summaries are merged within this many shards of the input first, and only then with each other.
+_SHARDS = 512
 
 _CANDIDATE_KEYS = {"store_product": PAIR, "date_store_product": ("obs_date", *PAIR)}
 _SPREAD_METRICS = ("sell_through_rate", "days_of_supply", "actual_vs_forecast_pct")
@@ -25,19 +27,28 @@ def _hashed(*columns: str) -> Column:
     return F.when(reduce(and_, map(F.isnotnull, columns)), F.xxhash64(*columns))
 
 
+def _by_shard(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    """Group for a first merge, which spares any one task the summaries of all scanning tasks."""
+    return rows.withColumn("shard", F.spark_partition_id() % _SHARDS).groupBy("shard", *keys)
+
+
 def approx_cardinalities(bronze: DataFrame) -> DataFrame:
     """Exact non-null rows and estimated distinct values of each column and candidate key."""
     subjects = {name: (name,) for name in BRONZE_COLUMNS} | _CANDIDATE_KEYS
     hashes = bronze.select(*(_hashed(*columns).alias(name) for name, columns in subjects.items()))
+    shards = _by_shard(hashes).agg(
+        *(F.count(name).alias(f"{name}_rows") for name in subjects),
+        *(F.hll_sketch_agg(name, _REGISTER_BITS).alias(name) for name in subjects),
+    )
     figures = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("non_null_rows"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(name, _REGISTER_BITS)).alias("approx_distinct"),
+            F.zeroifnull(F.sum(f"{name}_rows")).alias("non_null_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg(name)).alias("approx_distinct"),
         )
         for name in subjects
     )
-    return hashes.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    return shards.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
 def assortment_sketches(silver: DataFrame) -> DataFrame:
@@ -55,10 +66,12 @@ def assortment_rollup(sketches: DataFrame) -> DataFrame:
     """
 
     def united(period: str, *keys: str) -> DataFrame:
-        return sketches.groupBy(*keys, F.trunc("sales_month", period).alias("period_start")).agg(
+        merged = (
             F.sum("record_count").alias("record_count"),
             F.hll_union_agg("products").alias("products"),
         )
+        shards = _by_shard(sketches, *keys, F.trunc("sales_month", period).alias("period_start"))
+        return shards.agg(*merged).groupBy(*keys, "period_start").agg(*merged)
 
     levels = {
         "store_month": sketches.withColumnRenamed("sales_month", "period_start"),
@@ -72,16 +85,26 @@ def assortment_rollup(sketches: DataFrame) -> DataFrame:
 
 def approx_metric_percentiles(silver: DataFrame) -> DataFrame:
     """The 5th, 50th and 95th percentile of each rate-like metric in each category."""
-    wanted = list(_PERCENTILES.values())
-    figures = (
+    summaries = (
         F.struct(
             F.lit(name).alias("metric"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(F.col(name).cast("double"), wanted, _RANK_ACCURACY).alias("points"),
+            F.count(name).alias("values"),
+            F.kll_sketch_agg_double(F.col(name).cast("double"), _QUANTILE_SIZE).alias("sketch"),
         )
         for name in _SPREAD_METRICS
     )
-    categories = silver.groupBy("category").agg(F.array(*figures).alias("figures"))
-    points = (F.col("points")[index].alias(name) for index, name in enumerate(_PERCENTILES))
-    by_metric = categories.select("category", F.inline("figures"))
-    return by_metric.select("category", "metric", "value_count", *points)
+    shards = _by_shard(silver, "category").agg(F.array(*summaries).alias("all"))
+    merged = (
+        shards.select("category", F.inline("all"))
+        .groupBy("category", "metric")
+        .agg(
+            F.sum("values").alias("value_count"),
+            F.kll_merge_agg_double("sketch", _QUANTILE_SIZE).alias("sketch"),
+        )
+    )
+    has_values = F.col("value_count") > 0
+    points = (
+        F.when(has_values, F.kll_sketch_get_quantile_double("sketch", F.lit(rank))).alias(name)
+        for name, rank in _PERCENTILES.items()
+    )
+    return merged.select("category", "metric", "value_count", *points)
