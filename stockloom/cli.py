@@ -4,14 +4,16 @@ import argparse
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stockloom import tables
 from stockloom.operators.corrections import with_feed_rows
 from stockloom.operators.layout import layout_report
 from stockloom.plans import analytics, incremental, refresh
 from stockloom.plans.dashboard import refresh_dashboard
+from stockloom.plans.questions import QUESTIONS, ask
 from stockloom.queries.index import all_queries
 from stockloom.rules import CENT_RULES, DEFAULT_RULES
 from stockloom.schema import BRONZE_SCHEMA, FEED_SCHEMA
@@ -20,6 +22,7 @@ from stockloom.sources.landing import stream_export_lines, stream_feed
 from stockloom.sources.warehouse import Warehouse
 from stockloom.streaming import exports, records, stock, weekly
 
+_SHOWN_ROWS = 20
 _FEED_JOBS = {
     "silver": records.append_silver,
     "weekly": weekly.track_category_weeks,
@@ -52,6 +55,14 @@ def _reload(spark: SparkSession, args: Namespace) -> None:
     refresh.reload_layers(warehouse, rows, args.rules, args.run_id).show(truncate=False)
 
 
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Move quarantined lines whose discount is written as a fraction into bronze."""
+    warehouse = _warehouse(spark, args)
+    refresh.replay_quarantine(warehouse).groupBy("file_name").count().show(truncate=False)
+    if args.rebuild:
+        refresh.rebuild_from_bronze(warehouse, args.rules)
+
+
 def _cluster(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the silver table clustered, and show its first files."""
     warehouse = _warehouse(spark, args)
@@ -68,9 +79,7 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge feed records into a copy of silver, and keep its store KPIs current."""
     warehouse = _warehouse(spark, args)
-    if args.start_over or not incremental.merged_store_kpi(warehouse).exists():
-        incremental.start_merged_silver(warehouse, warehouse.read(tables.SILVER))
-        incremental.start_merged_store_kpi(warehouse, args.rules)
+    incremental.start_merging(warehouse, args.rules, anew=args.start_over)
     feed = spark.read.schema(FEED_SCHEMA).parquet(args.feed)
     incremental.catch_up(warehouse, feed, args.batches, args.rules)
     if args.compact:
@@ -102,13 +111,22 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
         print(path)
 
 
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a data folder, and show its first rows or save all of them."""
-    result = all_queries()[args.name](spark, args.data)
+def _deliver(result: DataFrame, args: Namespace, shown_rows: int = _SHOWN_ROWS) -> None:
     if args.out:
         result.write.parquet(args.out)
     else:
-        result.show(truncate=False)
+        result.show(shown_rows, truncate=False)
+
+
+def _ask(spark: SparkSession, args: Namespace) -> None:
+    """Answer a planner's question from the published tables, for any date and list length."""
+    answer = ask(_warehouse(spark, args), args.question, args.as_of, args.n)
+    _deliver(answer, args, args.n or _SHOWN_ROWS)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a data folder, and show its first rows or save all of them."""
+    _deliver(all_queries()[args.name](spark, args.data), args)
 
 
 def build_parser() -> ArgumentParser:
@@ -127,6 +145,8 @@ def build_parser() -> ArgumentParser:
     )
     resumable = ArgumentParser(add_help=False)
     resumable.add_argument("--run-id", help="give it again to resume a stopped run")
+    saved = ArgumentParser(add_help=False)
+    saved.add_argument("--out", help="new folder to write the whole result to, as Parquet")
 
     parser = ArgumentParser(prog="stockloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -149,6 +169,9 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--bronze", required=True, help="Parquet rows with the bronze columns")
     sub.add_argument("--feed", help="Parquet feed records to add")
 
+    sub = command("replay", _replay, stored, priced)
+    sub.add_argument("--rebuild", action="store_true", help="then rebuild silver and gold")
+
     sub = command("cluster", _cluster, stored)
     sub.add_argument("--files", type=int, help="number of files; by default Spark chooses")
 
@@ -173,10 +196,17 @@ def build_parser() -> ArgumentParser:
 
     command("superseded", _superseded, stored)
 
-    sub = command("query", _query)
+    sub = command("ask", _ask, stored, saved)
+    sub.add_argument("question", choices=list(QUESTIONS), metavar="question", help="see below")
+    sub.add_argument("--as-of", type=date.fromisoformat, help="a day of the month or week meant")
+    sub.add_argument("-n", type=int, help="length of a ranked list")
+    sub.epilog = "\n".join(
+        f"{name}\n    {answer.__doc__.splitlines()[0]}" for name, (answer, _) in QUESTIONS.items()
+    )
+
+    sub = command("query", _query, saved)
     sub.add_argument("name", choices=list(all_queries()), metavar="name", help="one of those below")
     sub.add_argument("--data", required=True, help="folder of the input tables")
-    sub.add_argument("--out", help="new folder to write the result to, as Parquet")
     sub.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in all_queries().items())
     return parser
 

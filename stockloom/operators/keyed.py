@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A key bitmap has this many 64-bit words, which bounds its broadcast to some 50 MB.
+_BITMAP_WORDS = 2**21
+
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The greatest row of each key by the ``order`` columns, null being least.
@@ -29,16 +32,37 @@ def newer_than_stored(
     return candidates.join(rivals, [*same_key, outranked], "left_anti")
 
 
-def in_periods_of(stored: DataFrame, rows: DataFrame, period: str) -> DataFrame:
-    """The stored rows of the weeks or months that occur in ``rows``.
+def in_partitions_of(stored: DataFrame, rows: DataFrame, partition: str) -> DataFrame:
+    """The stored rows of the partitions, such as weeks or months, that occur in ``rows``.
 
-    The periods, as few as the calendar has, are looked up first so that the scan skips all others.
-    They travel as text, because PySpark cannot hand a date such as 0001-01-01 back to Spark.
+    The values, no more than a table has partitions, are looked up first so that the scan skips all
+    others. They travel as text, because PySpark cannot hand a date such as 0001-01-01 back to
+    Spark.
     """
-    text = F.col(period).cast("string")
+    text = F.col(partition).cast("string")
     return stored.where(text.isin([value for (value,) in rows.select(text).distinct().collect()]))
 
 
+def with_may_match(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``may_match``: true if the row's key occurs in ``others``, and seldom otherwise.
+
+    The others' keys are hashed into a bitmap of bounded size, so the rows are not shuffled. With
+    ten million keys, one other row in fourteen is marked.
+    """
+    slot = F.pmod(F.xxhash64(*key), F.lit(64 * _BITMAP_WORDS))
+    word = F.shiftright(slot, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    bitmap = others.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
+    joined = rows.join(F.broadcast(bitmap), word == F.col("bitmap_word"), "left")
+    marked = joined.withColumn("may_match", F.zeroifnull("bitmap_bits").bitwiseAND(bit) != 0)
+    return marked.drop(*bitmap.columns)
+
+
+def possible_matches(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that ``with_may_match`` marks, to spare an exact join the shuffle of all others."""
+    return with_may_match(rows, others, key).where("may_match").drop("may_match")
+
+
 def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``changes`` in place of all stored rows that share a key with them. Null matches nothing."""
     untouched = stored.join(changes, list(key), "left_anti")

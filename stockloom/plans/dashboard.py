@@ -10,7 +10,8 @@ from stockloom.operators import reports
 from stockloom.operators.profiling import row_count
 from stockloom.operators.shapes import stacked, with_doubles
 from stockloom.plans.parallel import run_together
-from stockloom.sources.warehouse import Table, Warehouse, WarehouseError
+from stockloom.plans.refresh import require_current_gold
+from stockloom.sources.warehouse import Table, Warehouse
 
 # Each dataset, with the report that computes it and the table that the report reads.
 DATASETS = {
@@ -38,10 +39,8 @@ def refresh_dashboard(source: Warehouse, target: Warehouse) -> DataFrame:
     The pages must agree with each other, so nothing is written unless all three gold views of
     ``source`` were computed from its current silver. The two warehouses may be the same.
     """
+    require_current_gold(source)
     state = source.version(tables.SILVER).tag
-    behind = [source.name(view) for view in tables.GOLD if not source.has(view, state)]
-    if behind:
-        raise WarehouseError(f"finish the refresh first: silver is ahead of {', '.join(behind)}")
     inputs = {table: source.read(table) for table in (tables.SILVER, *tables.GOLD)}
 
     def write(name: str) -> None:

@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 
 from stockloom import tables
 from stockloom.operators import gold
-from stockloom.operators.exports import malformed_lines, well_formed_rows
+from stockloom.operators.exports import (
+    malformed_lines,
+    recover_fractional_discounts,
+    well_formed_rows,
+)
 from stockloom.operators.layout import clustered, confirm_rewrite
 from stockloom.operators.shapes import stacked
 from stockloom.operators.silver import rejected_rows, to_silver
 from stockloom.plans.parallel import run_together
 from stockloom.rules import DEFAULT_RULES, Rules
 from stockloom.sources.landing import read_export_lines
-from stockloom.sources.warehouse import Table, Warehouse
+from stockloom.sources.warehouse import Table, Warehouse, WarehouseError
 
 logger = logging.getLogger(__name__)
 
@@ -49,26 +53,58 @@ def quarantine_lines(warehouse: Warehouse, lines: DataFrame, run_id: str | None
         warehouse.replace(tables.MALFORMED_LINES, malformed_lines(lines), run_id)
 
 
-def ingest_exports(warehouse: Warehouse, landing_folder: str, run_id: str | None = None) -> int:
-    """Replace bronze from the CSV exports in a folder, and return the number of rows loaded.
-
-    Malformed lines are set aside in their own table and do not stop the load.
-    """
-    lines = read_export_lines(warehouse.spark, landing_folder)
+def ingest_lines(warehouse: Warehouse, lines: DataFrame, run_id: str | None = None) -> None:
+    """Replace bronze from export lines. Malformed ones are set aside and do not stop the load."""
     run_together(
         warehouse.spark,
         partial(load_bronze, warehouse, well_formed_rows(lines), run_id),
         partial(quarantine_lines, warehouse, lines, run_id),
     )
+
+
+def ingest_exports(warehouse: Warehouse, landing_folder: str, run_id: str | None = None) -> int:
+    """Ingest the lines of the CSV exports in a folder, and return the number of rows loaded."""
+    ingest_lines(warehouse, read_export_lines(warehouse.spark, landing_folder), run_id)
     loaded = warehouse.read(tables.BRONZE).count()
     logger.info("loaded %d rows into %s", loaded, warehouse.name(tables.BRONZE))
     return loaded
 
 
-def replace_silver(warehouse: Warehouse, rows: DataFrame, run_id: str | None = None) -> None:
-    """Replace the silver table with finished rows, under a new tag that marks gold as behind."""
+def replay_quarantine(warehouse: Warehouse) -> DataFrame:
+    """Move the quarantined lines whose only fault is a discount written as a fraction into bronze.
+
+    Returns the rows added, each with its ``file_name``. A second replay changes nothing, and one
+    that was stopped is finished by the next. Silver takes the rows in when it is next rebuilt from
+    bronze.
+    """
+    state = warehouse.version(tables.MALFORMED_LINES)
+    recovered, remaining = recover_fractional_discounts(warehouse.read(tables.MALFORMED_LINES))
+    if not recovered.isEmpty():
+        warehouse.append_once(tables.BRONZE, recovered.drop("file_name"), delivery=state.folder)
+        warehouse.replace(tables.MALFORMED_LINES, remaining, state.tag)
+    return recovered
+
+
+def gold_behind_silver(warehouse: Warehouse) -> tuple[Table, ...]:
+    """The gold views that are missing, or were not computed from the current silver table."""
+    state = warehouse.version(tables.SILVER).tag
+    return tuple(view for view in tables.GOLD if not warehouse.has(view, state))
+
+
+def require_current_gold(warehouse: Warehouse, views: tuple[Table, ...] = tables.GOLD) -> None:
+    """Raise if a job stopped before any of the views had followed silver."""
+    behind = [warehouse.name(view) for view in gold_behind_silver(warehouse) if view in views]
+    if behind:
+        raise WarehouseError(f"finish the refresh first: silver is ahead of {', '.join(behind)}")
+
+
+def replace_silver(
+    warehouse: Warehouse, rows: DataFrame, rules: Rules = DEFAULT_RULES, run_id: str | None = None
+) -> None:
+    """Replace the silver table with finished rows, and let every published gold view follow it."""
     if not _is_done(warehouse, tables.SILVER, run_id):
         warehouse.replace(tables.SILVER, rows, run_id or uuid4().hex)
+    publish_gold(warehouse, rules, tuple(filter(warehouse.has, gold_behind_silver(warehouse))))
 
 
 def build_silver(
@@ -80,7 +116,7 @@ def build_silver(
 ) -> None:
     """Replace silver from bronze rows. Clustering costs a shuffle and speeds up filtered reads."""
     rows = to_silver(bronze, rules)
-    replace_silver(warehouse, clustered(rows) if cluster else rows, run_id)
+    replace_silver(warehouse, clustered(rows) if cluster else rows, rules, run_id)
 
 
 def quarantine_rows(
@@ -103,10 +139,7 @@ def cluster_silver(warehouse: Warehouse, file_count: int | None = None) -> None:
 
 
 def publish_gold(
-    warehouse: Warehouse,
-    rules: Rules = DEFAULT_RULES,
-    run_id: str | None = None,
-    views: tuple[Table, ...] = tables.GOLD,
+    warehouse: Warehouse, rules: Rules = DEFAULT_RULES, views: tuple[Table, ...] = tables.GOLD
 ) -> None:
     """Compute gold from the stored silver table and publish it under the views' names.
 
@@ -121,8 +154,7 @@ def publish_gold(
     silver, tag = warehouse.read(tables.SILVER), warehouse.version(tables.SILVER).tag
 
     def publish(view: Table) -> None:
-        if not _is_done(warehouse, view, run_id):
-            warehouse.replace(view, definitions[view](silver), tag)
+        warehouse.replace(view, definitions[view](silver), tag)
 
     run_together(warehouse.spark, *(partial(publish, view) for view in views))
 
@@ -140,7 +172,7 @@ def rebuild_from_bronze(
         partial(build_silver, warehouse, bronze, rules, run_id, cluster),
         partial(quarantine_rows, warehouse, bronze, rules, run_id),
     )
-    publish_gold(warehouse, rules, run_id)
+    publish_gold(warehouse, rules, gold_behind_silver(warehouse))
 
 
 def layer_report(warehouse: Warehouse) -> DataFrame:
@@ -157,6 +189,16 @@ def layer_report(warehouse: Warehouse) -> DataFrame:
     return stacked(summary(table, revenue) for table, revenue in _REVENUE_COLUMNS.items())
 
 
+def gold_by_region(warehouse: Warehouse) -> DataFrame:
+    """Rows and revenue of each gold view in each region, read by their published names."""
+    return stacked(
+        warehouse.read(view)
+        .groupBy(F.lit(view.public_name).alias("view_name"), "region")
+        .agg(F.count("*").alias("row_count"), F.sum(_REVENUE_COLUMNS[view]).alias("total_revenue"))
+        for view in tables.GOLD
+    )
+
+
 def full_refresh(
     warehouse: Warehouse,
     landing_folder: str,

@@ -23,6 +23,12 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return _locate(spark, qualified(spark, path))[1].toUri().toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder has that name."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, hadoop_path = _locate(spark, folder)
@@ -64,9 +70,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a new random name, to be removed when this application ends."""
-    file_system, hadoop_path = _locate(spark, f"{parent}/stockloom-{uuid4().hex}")
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-    return file_system.makeQualified(hadoop_path).toString()
+class TemporaryFolder:
+    """A folder with a new random name, removed on release or when this application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._file_system, self._made = _locate(spark, f"{parent}/stockloom-{uuid4().hex}")
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+        self.path = self._file_system.makeQualified(self._made).toString()
+
+    def release(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)

@@ -32,6 +32,7 @@ class Table:
     name: str
     partition_by: str | None = None
     view: str | None = None
+    bucket_by: tuple[str, ...] = ()
 
     @property
     def public_name(self) -> str:
@@ -50,6 +51,9 @@ class Version:
     tag: str | None = None
     # Partitions that were rewritten since ``folder`` was, and the folder that now holds each.
     moved: Mapping[str, str] = field(default_factory=dict)
+    buckets: int = 1
+    # Which of its two catalog entries a partitioned table uses; replacements take turns.
+    entry: int = 0
 
 
 class WarehouseError(RuntimeError):
@@ -65,8 +69,10 @@ def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def _arranged(table: Table, rows: DataFrame) -> DataFrame:
-    """Bring each partition's rows together; Spark splits those that are too many for one task."""
+def _arranged(table: Table, version: Version, rows: DataFrame) -> DataFrame:
+    """Bring each bucket's or partition's rows together; Spark splits a large partition."""
+    if table.bucket_by:
+        return rows.repartition(version.buckets, *table.bucket_by)
     return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
 
 
@@ -125,29 +131,33 @@ class Warehouse:
         rows: DataFrame,
         tag: str | None = None,
         audit: Callable[[DataFrame], None] | None = None,
+        buckets: int = 1,
     ) -> None:
         """Create the table, or replace it in full. ``rows`` may be derived from the table itself.
 
         ``audit`` sees the written files before anyone else does, and stops the switch by raising.
         """
         previous = self._find(table)
-        folder = self._write(table, rows)
+        number, entry = (1, 0) if previous is None else (previous.number + 1, 1 - previous.entry)
+        columns = rows.schema.toNullable().toDDL()
+        version = Version(number, uuid4().hex, columns, tag, buckets=buckets, entry=entry)
+        path = self._path(table, version.folder)
+        self._write(table, version, rows, path)
         if audit is not None:
-            audit(self.spark.read.load(self._path(table, folder), self.file_format, rows.schema))
-        number = 1 if previous is None else previous.number + 1
-        self._switch(table, Version(number, folder, rows.schema.toNullable().toDDL(), tag))
+            audit(self.spark.read.load(path, self.file_format, rows.schema))
+        self._switch(table, version)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and leave the files of all others alone."""
-        previous = self.version(table)
-        folder = self._write(table, rows)
+        previous, folder = self.version(table), uuid4().hex
+        self._write(table, previous, rows, self._path(table, folder))
         written = files.list_names(self.spark, self._path(table, folder))
         moved = {name: folder for name in written if name.startswith(f"{table.partition_by}=")}
         version = dataclasses.replace(
             previous, number=previous.number + 1, moved={**previous.moved, **moved}
         )
         self._write_record(table, version)
-        self._register_partitions(table, moved)
+        self._register_partitions(table, version, moved)
         self._versions[table] = version
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -155,15 +165,33 @@ class Warehouse:
         if not self.has(table):
             self.replace(table, rows)
             return
-        name = self._table_name(table)
-        _arranged(table, rows).select(*self.spark.table(name).columns).write.insertInto(name)
+        version = self.version(table)
+        name = self._entry_name(table, version)
+        arranged = _arranged(table, version, rows)
+        arranged.select(*self.spark.table(name).columns).write.insertInto(name)
         self.spark.catalog.refreshTable(name)
 
+    def append_once(self, table: Table, rows: DataFrame, delivery: str) -> None:
+        """Add rows to a plain table. Repeating a delivery adds only what a stop left out."""
+        version = self.version(table)
+        folder = self._path(table, version.folder)
+        staged = f"{folder}/_delivery_{delivery}"
+        if not files.exists(self.spark, staged):
+            draft = self._path(table, uuid4().hex)
+            self._write(table, version, rows, draft)
+            files.move(self.spark, draft, staged)
+        for name in files.list_names(self.spark, staged):
+            if name.startswith("part-"):
+                files.move(self.spark, f"{staged}/{name}", f"{folder}/{name}")
+        self.spark.catalog.refreshTable(self._entry_name(table, version))
+
     def publish_view(self, view: Table, query: str) -> None:
         """Make the name a permanent view of the query, in place of any view that it was before."""
         name = self.name(view)
         if self._views.get(name) != query:
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+            # CREATE OR REPLACE would drop the view first.
+            verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
+            self.spark.sql(f"{verb} VIEW {name} AS {query}")
             self._views[name] = query
 
     def sink_folder(self, table: Table, schema: StructType) -> str:
@@ -181,11 +209,18 @@ class Warehouse:
             for table_folder in self._subfolders(layer):
                 records = self._records(table_folder)
                 if records:
-                    version = self._read_record(records[-1])
-                    in_use = (version.folder, *version.moved.values())
-                    yield from (f for f in self._subfolders(table_folder) if not f.endswith(in_use))
+                    yield from self._unused_folders(table_folder, self._read_record(records[-1]))
                     yield from records[:-1]
 
+    def _unused_folders(self, table_folder: str, version: Version) -> Iterator[str]:
+        for folder in self._subfolders(table_folder):
+            if not folder.endswith((version.folder, *version.moved.values())):
+                yield folder
+                continue
+            for name in files.list_names(self.spark, folder):
+                if name in version.moved and not folder.endswith(version.moved[name]):
+                    yield f"{folder}/{name}"
+
     def _subfolders(self, folder: str) -> list[str]:
         names = files.list_names(self.spark, folder)
         return [f"{folder}/{name}" for name in names if not name.startswith("_")]
@@ -199,17 +234,29 @@ class Warehouse:
             self._versions[table] = version
         return self._versions[table]
 
-    def _table_name(self, table: Table) -> str:
-        return f"{self.prefix}{table.layer}.{table.name}"
+    def _entry_name(self, table: Table, version: Version) -> str:
+        suffix = f"_{version.entry}" if table.partition_by else ""
+        return f"{self.prefix}{table.layer}.{table.name}{suffix}"
 
     def _path(self, table: Table, *parts: str) -> str:
         return "/".join((self.root, table.layer, table.name, *parts))
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = uuid4().hex
-        writer = _arranged(table, rows).write.format(self.file_format)
-        writer.save(self._path(table, folder), partitionBy=table.partition_by)
-        return folder
+    def _create_schema(self, table: Table) -> str:
+        # Dropping a schema deletes its folder, so that folder must not be where the tables are.
+        schema, folder = self.prefix + table.layer, f"{self.root}/_schemas/{table.layer}"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_literal(folder)}")
+        return schema
+
+    def _write(self, table: Table, version: Version, rows: DataFrame, path: str) -> None:
+        writer = _arranged(table, version, rows).write.format(self.file_format)
+        if not table.bucket_by:
+            writer.save(path, partitionBy=table.partition_by)
+            return
+        # Spark writes buckets only through a catalog entry. Dropping the entry leaves the files.
+        draft = f"{self._create_schema(table)}.draft_{uuid4().hex}"
+        writer.bucketBy(version.buckets, *table.bucket_by)
+        writer.saveAsTable(draft, partitionBy=table.partition_by, path=path)
+        self.spark.sql(f"DROP TABLE {draft}")
 
     def _records(self, table_folder: str) -> list[str]:
         """The paths of a table's version records, oldest first."""
@@ -232,30 +279,35 @@ class Warehouse:
         self._versions[table] = version
 
     def _register(self, table: Table, version: Version) -> None:
-        """Make the catalog show the version, whatever it showed before."""
-        sql, name = self.spark.sql, self._table_name(table)
+        """Make the catalog show the version, whatever it showed before.
+
+        Partitions cannot be registered in one step. So a partitioned table is read through a view,
+        which turns to the other entry only when that is complete.
+        """
+        sql, name = self.spark.sql, self._entry_name(table, version)
         location = _literal(self._path(table, version.folder))
-        # Dropping a schema deletes its folder, so that folder must not be where the tables are.
-        schema_folder = _literal(f"{self.root}/_schemas/{table.layer}")
-        sql(f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{table.layer} LOCATION {schema_folder}")
+        self._create_schema(table)
 
         # A catalog entry can be pointed elsewhere as long as its columns and partitions still fit.
-        partitions_in = version.folder if table.partition_by else None
-        layout = _digest(f"{self.file_format} {version.columns} {partitions_in}")
+        definition = f"({version.columns}) USING {self.file_format}"
+        if table.partition_by:
+            definition += f" PARTITIONED BY ({table.partition_by})"
+        if table.bucket_by:
+            definition += f" CLUSTERED BY ({', '.join(table.bucket_by)})"
+            definition += f" INTO {version.buckets} BUCKETS"
+        layout = _digest(f"{definition} {version.folder if table.partition_by else None}")
         if self._registered_layout(name) == layout:
             sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
-            partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
             sql(f"DROP TABLE IF EXISTS {name}")
             sql(
-                f"CREATE TABLE {name} ({version.columns}) USING {self.file_format} {partitioning} "
-                f"LOCATION {location} TBLPROPERTIES "
+                f"CREATE TABLE {name} {definition} LOCATION {location} TBLPROPERTIES "
                 f"(stockloom.root = '{_digest(self.root)}', stockloom.layout = '{layout}')"
             )
         if table.partition_by:
             self.spark.catalog.recoverPartitions(name)
-            self._register_partitions(table, version.moved)
-        if table.view:
+            self._register_partitions(table, version, version.moved)
+        if table.view or table.partition_by:
             columns = ", ".join(self.spark.table(name).columns)
             self.publish_view(table, f"SELECT {columns} FROM {name}")
 
@@ -267,8 +319,10 @@ class Warehouse:
             raise WarehouseError(f"{name} belongs to another warehouse; choose another prefix")
         return properties["stockloom.layout"]
 
-    def _register_partitions(self, table: Table, moved: Mapping[str, str]) -> None:
-        alter = f"ALTER TABLE {self._table_name(table)}"
+    def _register_partitions(
+        self, table: Table, version: Version, moved: Mapping[str, str]
+    ) -> None:
+        alter = f"ALTER TABLE {self._entry_name(table, version)}"
         for subfolder, folder in moved.items():
             column, _, value = subfolder.partition("=")
             partition = f"PARTITION ({column} = {_literal(unquote(value))})"

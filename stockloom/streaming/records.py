@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stockloom import tables
 from stockloom.functions.periods import week_of
 from stockloom.operators.corrections import clean_feed
-from stockloom.operators.keyed import in_periods_of
+from stockloom.operators.keyed import in_partitions_of
 from stockloom.rules import DEFAULT_RULES, Rules
 from stockloom.sources.warehouse import Table, Warehouse
 from stockloom.streaming.runner import run_streams
@@ -27,7 +27,8 @@ def not_yet_stored(
 ) -> DataFrame:
     """Of the rows made from a batch, those whose ``record_id`` the table lacks, ready to append."""
     if warehouse.has(table):
-        stored = in_periods_of(warehouse.read(table), _with_received_week(batch), "received_week")
+        weeks = _with_received_week(batch)
+        stored = in_partitions_of(warehouse.read(table), weeks, "received_week")
         rows = rows.join(stored, "record_id", "left_anti")
     return _with_received_week(rows)
 

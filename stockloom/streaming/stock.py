@@ -2,6 +2,8 @@
 
 Each job keeps what it must remember in a table and not in per-key stream state. That lets a batch
 be reduced and ordered across many tasks even if most of it is about one product in one store.
+A store uploads at one time, so the tables are divided into groups of stores, and a batch reads and
+rewrites only the groups that it names.
 """
 
 from pyspark.sql import DataFrame
@@ -9,13 +11,13 @@ from pyspark.sql import functions as F
 
 from stockloom import tables
 from stockloom.operators.corrections import clean_feed
-from stockloom.operators.keyed import last_per_key, newer_than_stored
+from stockloom.operators.keyed import in_partitions_of, last_per_key, possible_matches
 from stockloom.operators.ordered import with_maxima_before
 from stockloom.operators.silver import identified
 from stockloom.rules import DEFAULT_RULES, Rules, Status
 from stockloom.schema import PAIR, RECEIPT_ORDER
-from stockloom.sources.keyed_table import KeyedTable
-from stockloom.sources.warehouse import Warehouse
+from stockloom.sources.scratch import materialize, scratch_scope
+from stockloom.sources.warehouse import Table, Warehouse
 from stockloom.streaming.records import not_yet_stored
 from stockloom.streaming.runner import run_streams
 
@@ -23,36 +25,53 @@ from stockloom.streaming.runner import run_streams
 _RECENCY = ("sale_date", *RECEIPT_ORDER)
 _FIGURES = ("inventory_level", "units_sold", "units_ordered", "sell_through_rate", "days_of_supply")
 
+STORE_GROUPS = 8
 
-def live_positions(warehouse: Warehouse) -> KeyedTable:
+
+def live_positions(warehouse: Warehouse) -> DataFrame:
     """The table that ``track_positions`` keeps: one row per store and product."""
-    return KeyedTable(warehouse, tables.STOCK_POSITIONS, PAIR)
+    return warehouse.read(tables.STOCK_POSITIONS).drop("store_group")
 
 
-def _known_positions(positions: KeyedTable, records: DataFrame) -> DataFrame:
-    """The stored positions of just the pairs that the records are about."""
-    if not positions.exists():
-        return records.where(F.lit(False))
-    return positions.read().join(records.select(*PAIR).distinct(), list(PAIR), "left_semi")
+def _grouped_for(warehouse: Warehouse, table: Table, stream: DataFrame, groups: int) -> DataFrame:
+    """Add each record's ``store_group``. A new table remembers the number of groups in its tag."""
+    is_new = not warehouse.has(table)
+    groups = groups if is_new else int(warehouse.version(table).tag)
+    grouped = stream.withColumn("store_group", F.pmod(F.hash("store_id"), F.lit(groups)))
+    if is_new:
+        nothing = warehouse.spark.range(0).select(
+            *(F.lit(None).cast(field.dataType).alias(field.name) for field in grouped.schema)
+        )
+        warehouse.replace(table, nothing, tag=str(groups))
+    return grouped
 
 
-def _advance(positions: KeyedTable, records: DataFrame, known: DataFrame) -> None:
-    latest = last_per_key(records, PAIR, _RECENCY)
-    positions.upsert(newer_than_stored(latest, known, PAIR, _RECENCY))
+def _advance(warehouse: Warehouse, table: Table, stored: DataFrame, records: DataFrame) -> None:
+    """Replace the ``stored`` groups. Records that they already reflect change nothing."""
+    warehouse.replace_partitions(table, last_per_key(stored.unionByName(records), PAIR, _RECENCY))
 
 
 def track_positions(
-    warehouse: Warehouse, feed: DataFrame, rules: Rules = DEFAULT_RULES, every: str | None = None
+    warehouse: Warehouse,
+    feed: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    every: str | None = None,
+    store_groups: int = STORE_GROUPS,
 ) -> None:
-    """Keep the most recent valid record of every pair from a feed stream in any order."""
-    positions = live_positions(warehouse)
+    """Keep the most recent valid record of every pair from a feed stream in any order.
+
+    ``store_groups`` counts at the first start only. Allow about one for each million positions.
+    """
+    table = tables.STOCK_POSITIONS
 
     def track(records: DataFrame, _batch_id: int) -> None:
-        _advance(positions, records, _known_positions(positions, records))
+        stored = in_partitions_of(warehouse.read(table), records, "store_group")
+        _advance(warehouse, table, stored, records)
 
-    stream = identified(clean_feed(feed, rules))
-    writer = stream.select(*PAIR, *_RECENCY, *_FIGURES, "inventory_status").writeStream
-    run_streams(warehouse, {tables.STOCK_POSITIONS.name: writer.foreachBatch(track)}, every)
+    records = identified(clean_feed(feed, rules))
+    stream = records.select(*PAIR, *_RECENCY, *_FIGURES, "inventory_status")
+    writer = _grouped_for(warehouse, table, stream, store_groups).writeStream
+    run_streams(warehouse, {table.name: writer.foreachBatch(track)}, every)
 
 
 def stockout_changes(records: DataFrame, known: DataFrame) -> DataFrame:
@@ -84,21 +103,27 @@ def stockout_changes(records: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def raise_stockout_alerts(
-    warehouse: Warehouse, feed: DataFrame, rules: Rules = DEFAULT_RULES, every: str | None = None
+    warehouse: Warehouse,
+    feed: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    every: str | None = None,
+    store_groups: int = STORE_GROUPS,
 ) -> None:
     """Append each of the ``stockout_changes`` of a feed stream to the alert table once.
 
-    New records must arrive in order of receipt; copies may come at any time.
+    New records must arrive in order of receipt; copies may come at any time. ``store_groups`` is as
+    in ``track_positions``.
     """
-    positions = KeyedTable(warehouse, tables.ALERTED_POSITIONS, PAIR)
-    table = tables.STOCKOUT_ALERTS
+    table, positions = tables.STOCKOUT_ALERTS, tables.ALERTED_POSITIONS
 
     def alert(records: DataFrame, _batch_id: int) -> None:
+        stored = in_partitions_of(warehouse.read(positions), records, "store_group")
         # Alerts go first: until the positions advance, a repeated batch finds the same ones.
-        known = _known_positions(positions, records)
-        alerts = stockout_changes(records, known)
-        warehouse.append(table, not_yet_stored(warehouse, table, alerts, batch=records))
-        _advance(positions, records, known)
+        with scratch_scope():
+            alerts = stockout_changes(records, materialize(possible_matches(stored, records, PAIR)))
+            warehouse.append(table, not_yet_stored(warehouse, table, alerts, batch=records))
+        _advance(warehouse, positions, stored, records)
 
     stream = identified(clean_feed(feed, rules)).select(*PAIR, *_RECENCY, "inventory_status")
-    run_streams(warehouse, {table.name: stream.writeStream.foreachBatch(alert)}, every)
+    writer = _grouped_for(warehouse, positions, stream, store_groups).writeStream
+    run_streams(warehouse, {table.name: writer.foreachBatch(alert)}, every)

@@ -1,6 +1,7 @@
 """Weekly category totals that follow the feed, with late records counted in their own week."""
 
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,23 @@ from stockloom.functions.periods import week_of
 from stockloom.operators.gold import TREND_GRAIN, weekly_sums
 from stockloom.rules import DEFAULT_RULES, Rules
 from stockloom.sources.warehouse import Warehouse
-from stockloom.streaming.records import unseen_records
+from stockloom.streaming.records import not_yet_stored, unseen_records
 from stockloom.streaming.runner import run_streams
 
+_NOTED_COLUMNS = (
+    "record_id",
+    "received_at",
+    "sale_date",
+    "category",
+    "region",
+    "seasonality",
+    "units_sold",
+    "demand_forecast",
+    "is_promotion",
+    "revenue",
+    "sell_through_rate",
+)
+
 
 def _sums() -> dict[str, Column]:
     """The stored table holds sums only, so a batch is added without reading any earlier record."""
@@ -37,22 +52,32 @@ def _add_to_totals(warehouse: Warehouse, records: DataFrame, tag: str) -> None:
     warehouse.replace(tables.CATEGORY_WEEKS, totals, tag)
 
 
-def _count_batch(warehouse: Warehouse, rules: Rules, batch: DataFrame, batch_id: int) -> None:
-    """Add the batch's new records to the totals, and then note them as counted.
+def _finish_batch(warehouse: Warehouse) -> None:
+    """Add the noted batch to the totals and its ids to those counted, as far as is still to do."""
+    tag = warehouse.version(tables.COUNTING_BATCH).tag
+    records = warehouse.read(tables.COUNTING_BATCH)
+    if not warehouse.has(tables.CATEGORY_WEEKS, tag):
+        _add_to_totals(warehouse, records, tag)
+    unnoted = not_yet_stored(warehouse, tables.COUNTED_RECORDS, records, batch=records)
+    warehouse.append(tables.COUNTED_RECORDS, unnoted.select("record_id", "received_week"))
+
 
-    After a stop between the two, the totals' tag keeps the repeated batch from being added twice.
+def _count_batch(warehouse: Warehouse, rules: Rules, batch: DataFrame, _batch_id: int) -> None:
+    """Note the batch's new records under a tag of their own, and then count them.
+
+    Nothing depends on Spark's batch numbers, so the job may also restart on a new checkpoint.
     """
-    tag = f"batch {batch_id}"
     unseen = unseen_records(warehouse, tables.COUNTED_RECORDS, batch, rules)
-    if not warehouse.has(tables.CATEGORY_WEEKS, tag):
-        _add_to_totals(warehouse, unseen, tag)
-    warehouse.append(tables.COUNTED_RECORDS, unseen.select("record_id", "received_week"))
+    warehouse.replace(tables.COUNTING_BATCH, unseen.select(*_NOTED_COLUMNS), tag=uuid4().hex)
+    _finish_batch(warehouse)
 
 
 def track_category_weeks(
     warehouse: Warehouse, feed: DataFrame, rules: Rules = DEFAULT_RULES, every: str | None = None
 ) -> None:
     """Add each valid record of a feed stream to its week once. Corrections are further rows."""
+    if warehouse.has(tables.COUNTING_BATCH):
+        _finish_batch(warehouse)
     writer = feed.writeStream.foreachBatch(partial(_count_batch, warehouse, rules))
     run_streams(warehouse, {tables.CATEGORY_WEEKS.name: writer}, every)
 

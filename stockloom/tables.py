@@ -30,6 +30,7 @@ STREAMED_MALFORMED_LINES = Table("bronze", "malformed_lines_streamed")
 STREAMED_SILVER = Table("silver", "inventory_streamed", partition_by="received_week")
 CATEGORY_WEEKS = Table("live", "category_weeks")
 COUNTED_RECORDS = Table("live", "category_weeks_records", partition_by="received_week")
-STOCK_POSITIONS = Table("live", "stock_positions")
+COUNTING_BATCH = Table("live", "category_weeks_batch")
+STOCK_POSITIONS = Table("live", "stock_positions", partition_by="store_group")
 STOCKOUT_ALERTS = Table("live", "stockout_alerts", partition_by="received_week")
-ALERTED_POSITIONS = Table("live", "stockout_alerts_positions")
+ALERTED_POSITIONS = Table("live", "stockout_alerts_positions", partition_by="store_group")

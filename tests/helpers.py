@@ -111,6 +111,23 @@ def assert_matches_sql(frame, data_dir, statement):
     assert_same_rows(frame, expected.fetchall())
 
 
+def rows_scanned(frame):
+    """Run the frame, and return how many rows each file scan outside subqueries delivered."""
+
+    def scans(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from scans(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from scans(node.plan())
+        elif node.nodeName().startswith("Scan parquet"):
+            yield node.metrics().apply("numOutputRows").value()
+        for index in range(node.children().size()):
+            yield from scans(node.children().apply(index))
+
+    frame.collect()
+    return list(scans(frame._jdf.queryExecution().executedPlan()))
+
+
 def reopened(warehouse):
     """A new handle on the same tables, as the next run of a job would have."""
     return Warehouse(warehouse.spark, warehouse.root, warehouse.prefix, warehouse.file_format)

@@ -7,6 +7,7 @@ from stockloom import tables
 from stockloom.cli import main
 from stockloom.plans.dashboard import dataset_table
 from stockloom.schema import EXPORT_HEADER, FEED_SCHEMA
+from stockloom.sources.warehouse import WarehouseError
 from tests.helpers import arrow_table, csv_line, observation, record, values
 from tests.odd_data import write_tables
 
@@ -64,6 +65,33 @@ def test_reload_with_the_feed(run, stored, feed, tmp_path):
     assert stored(tables.STORE_KPI, "total_units_sold") == [(57,)]
 
 
+def test_a_merge_never_undoes_a_later_reload(run, stored, feed, tmp_path_factory):
+    def reload(stores):
+        rows = [observation(store_id=f"S{number + 1}") for number in range(stores)]
+        data_dir = write_tables(tmp_path_factory.mktemp("bronze"), rows)
+        run("reload", "--bronze", f"{data_dir}/raw_inventory.parquet")
+
+    reload(stores=1)
+    run("merge", "--feed", feed)
+    reload(stores=3)
+    with pytest.raises(WarehouseError, match="start the merge over"):
+        run("merge", "--feed", feed, "--publish")
+    assert stored(tables.SILVER, "units_sold") == [(50,)] * 3
+    run("merge", "--feed", feed, "--publish", "--start-over")
+    run("merge", "--feed", feed)
+    assert sorted(stored(tables.STORE_KPI, "total_units_sold")) == [(7,), (50,), (50,)]
+
+
+def test_a_replayed_line_reaches_the_answers(run, exports, capsys):
+    line = csv_line(obs_date="2023-06-05", store_id="S9", discount=0.5)
+    (exports / "fractions.csv").write_text(line)
+    run("refresh", "--landing", exports)
+    run("replay", "--rebuild")
+    assert "fractions.csv" in capsys.readouterr().out
+    run("ask", "lowest_sell_through_stores", "--as-of", "2023-06-30", "-n", 1)
+    assert "S9" in capsys.readouterr().out
+
+
 def test_streams(run, stored, exports, feed):
     run("stream", "bronze", "--landing", exports)
     assert stored(tables.STREAMED_BRONZE, "file_name", "price") == [("a.csv", 19.5)]

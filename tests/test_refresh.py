@@ -15,10 +15,11 @@ from stockloom.operators.corrections import with_feed_rows
 from stockloom.operators.layout import CLUSTER_KEYS, LayoutError, layout_report
 from stockloom.plans import refresh
 from stockloom.plans.dashboard import DATASETS, dataset_table, refresh_dashboard
+from stockloom.plans.questions import ask
 from stockloom.queries.common import warehouse_with_silver
 from stockloom.queries.cross_check import cross_check_sql
 from stockloom.schema import EXPORT_HEADER
-from stockloom.sources.warehouse import WarehouseError
+from stockloom.sources.warehouse import Warehouse, WarehouseError
 from tests.helpers import (
     Stop,
     StoppingWarehouse,
@@ -30,6 +31,7 @@ from tests.helpers import (
     observation,
     record,
     reopened,
+    rows_scanned,
     values,
 )
 
@@ -96,7 +98,24 @@ def test_clustering_keeps_every_row_and_the_report_describes_the_files(spark, od
     report = layout_report(silver).orderBy("file_name").collect()
     assert_same_rows(report, [description(path) for path in paths])
     assert len(report) > 3
-    assert all(left.max_store_id <= right.min_store_id for left, right in pairwise(report))
+    ends = [(row.min_sale_date.replace(day=1), row.max_sale_date.replace(day=1)) for row in report]
+    assert all(left[1] <= right[0] for left, right in pairwise(ends))
+
+
+def test_after_clustering_a_filter_on_any_key_skips_most_rows(spark, warehouse):
+    one = bronze_of(spark, [observation()]).selectExpr("*", "explode(sequence(1, 100000)) AS n")
+    keys = {
+        "obs_date": F.expr("date_add(obs_date, n % 119)"),
+        "store_id": F.expr("concat('S', 100 + n % 101)"),
+        "category": F.expr("concat('C', n % 8)"),
+    }
+    session = spark.newSession()
+    session.conf.set("parquet.page.row.count.limit", "200")
+    refresh.build_silver(warehouse, one.withColumns(keys))
+    refresh.cluster_silver(Warehouse(session, warehouse.root, warehouse.prefix), file_count=32)
+    silver = reopened(warehouse).read(tables.SILVER)
+    for condition in ("store_id = 'S150'", "sale_date = '2024-02-14'", "category = 'C3'"):
+        assert 0 < max(rows_scanned(silver.where(condition))) < 35_000
 
 
 def test_clustering_spreads_identical_rows_over_files(spark, warehouse):
@@ -136,9 +155,34 @@ def test_dashboard_datasets_hold_their_reports_after_any_refresh(spark, odd_dir,
         assert_matches_sql(written, odd_dir, cross_check_sql(name))
 
 
-def test_dashboard_is_not_refreshed_from_gold_that_lags_silver(spark, warehouse):
+def test_gold_that_a_stop_left_behind_is_refused_until_it_has_caught_up(spark, warehouse):
     refresh.reload_layers(warehouse, bronze_of(spark, [observation()]))
-    refresh.build_silver(warehouse, bronze_of(spark, [observation()] * 2))
+    larger = bronze_of(spark, [observation()] * 2)
+    with pytest.raises(Stop):
+        refresh.build_silver(StoppingWarehouse(warehouse, tables.STORE_KPI), larger, run_id="again")
+    restarted = reopened(warehouse)
     with pytest.raises(WarehouseError, match="finish the refresh"):
-        refresh_dashboard(warehouse, warehouse)
-    assert not any(warehouse.has(dataset_table(name)) for name in DATASETS)
+        refresh_dashboard(restarted, restarted)
+    assert not any(restarted.has(dataset_table(name)) for name in DATASETS)
+    with pytest.raises(WarehouseError, match="vw_store_kpi"):
+        ask(restarted, "top_store_months")
+
+    refresh.build_silver(restarted, larger, run_id="again")
+    assert values(ask(restarted, "top_store_months"), "total_revenue") == [(100,)]
+
+
+def test_fractional_discounts_are_replayed_once_even_through_a_stop(warehouse, tmp_path):
+    # The discounts are deliberately written in forms that bronze does not take.
+    mended = {"0.10": 10, ".5": 50, '"1.0"': 100, "00.070": 7, "0.": 0, "0.29": 29}
+    refused = ["0.125", "10.0", "1.01", "+0.1", " 0.1", "1e-1", ".", '"0.1']
+    lines = [csv_line(discount=text) for text in ["1", *mended, *refused]]
+    (tmp_path / "a.csv").write_text("\n".join([*lines, csv_line(discount=0.1, price="$1")]))
+    assert refresh.ingest_exports(warehouse, str(tmp_path)) == 1
+
+    with pytest.raises(Stop):
+        refresh.replay_quarantine(StoppingWarehouse(warehouse, tables.MALFORMED_LINES))
+    restarted = reopened(warehouse)
+    assert [refresh.replay_quarantine(restarted).count() for _ in range(2)] == [len(mended), 0]
+    discounts = restarted.read(tables.BRONZE).select("discount")
+    assert_same_rows(discounts, [(percent,) for percent in (1, *mended.values())])
+    assert restarted.read(tables.MALFORMED_LINES).count() == len(refused) + 1

@@ -11,7 +11,7 @@ from stockloom import tables
 from stockloom.operators.corrections import clean_feed
 from stockloom.operators.gold import category_trends
 from stockloom.schema import EXPORT_HEADER, FEED_SCHEMA
-from stockloom.sources.keyed_table import KeyedTable
+from stockloom.sources import files
 from stockloom.sources.landing import stream_export_lines, stream_feed
 from stockloom.streaming import exports, records, stock, weekly
 from tests.helpers import (
@@ -105,12 +105,56 @@ def test_weekly_totals_equal_the_batch_trends(warehouse, tmp_path, cleaned, tabl
     assert_same_rows(figures, category_trends(cleaned).select(*figures.columns))
 
 
+@pytest.mark.parametrize("stopped_midway", [False, True])
+def test_weekly_totals_count_each_record_once_on_a_new_checkpoint(
+    spark, warehouse, tmp_path_factory, monkeypatch, stopped_midway
+):
+    def feed_with(*ids):
+        folder = tmp_path_factory.mktemp("feed")
+        land(folder, [[record(number) for number in ids]])
+        return stream_feed(spark, str(folder))
+
+    if stopped_midway:
+        stopping = StoppingWarehouse(warehouse, tables.CATEGORY_WEEKS, after=True)
+        with pytest.raises(StreamingQueryException, match="Stop"):
+            weekly.track_category_weeks(stopping, feed_with(1))
+    else:
+        weekly.track_category_weeks(warehouse, feed_with(1))
+    restarted = reopened(warehouse)
+    monkeypatch.setattr(restarted, "stream_checkpoint", lambda _: f"{warehouse.root}/_fresh")
+    weekly.track_category_weeks(restarted, feed_with(1, 2, 3))
+    assert values(weekly.category_weeks(restarted), "record_count") == [(3,)]
+
+
+def test_a_batch_of_one_store_touches_only_its_group_and_leaves_no_scratch(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def spy(table, rows):
+        groups_read.append({path.split("/")[-2] for path in rows.inputFiles()})
+        replace_partitions(table, rows)
+        holders.append(warehouse.version(table).moved)
+
+    groups_read, holders, replace_partitions = [], [], warehouse.replace_partitions
+    monkeypatch.setattr(warehouse, "replace_partitions", spy)
+    every_store = [record(number, store_id=f"S{number}") for number in range(30)]
+    land(tmp_path, [every_store, [record(30, inventory_level=0)]])
+    scratch = warehouse.root.rpartition("/")[0]
+    before = files.list_names(spark, scratch)
+    feed = stream_feed(spark, str(tmp_path), files_per_batch=1)
+    stock.raise_stockout_alerts(warehouse, feed, store_groups=4)
+
+    rewritten = {group for group, _ in holders[1].items() - holders[0].items()}
+    assert len(holders[0]) == 4 and len(rewritten) == 1 and groups_read[1] == rewritten
+    assert values(warehouse.read(tables.STOCKOUT_ALERTS), "record_id") == [(30,)]
+    assert files.list_names(spark, scratch) == before
+
+
 def test_positions_hold_the_most_recent_record_of_each_pair(warehouse, tmp_path, cleaned):
-    stopping = StoppingWarehouse(warehouse, stock.live_positions(warehouse).waiting, after=True)
+    stopping = StoppingWarehouse(warehouse, tables.STOCK_POSITIONS, after=True, nth=3)
     done = run_with_a_stop(stock.track_positions, stopping, tmp_path, SHUFFLED)
     by_day = sorted(identified_records(cleaned), key=lambda row: row.sale_date)
     latest = {(row.store_id, row.product_id): row for row in by_day}
-    positions = stock.live_positions(done).read()
+    positions = stock.live_positions(done)
     expected = [tuple(row[name] for name in positions.columns) for row in latest.values()]
     assert_same_rows(positions, expected)
 
@@ -130,8 +174,7 @@ def test_alerts_follow_the_records_in_order(warehouse, tmp_path, cleaned, as_if_
     if stop_after == "alerts":
         stopping = StoppingWarehouse(warehouse, tables.STOCKOUT_ALERTS, after=True, nth=3)
     else:
-        waiting = KeyedTable(warehouse, tables.ALERTED_POSITIONS, ()).waiting
-        stopping = StoppingWarehouse(warehouse, waiting, after=True)
+        stopping = StoppingWarehouse(warehouse, tables.ALERTED_POSITIONS, after=True, nth=3)
     with_late_copies = IN_ORDER + IN_ORDER[:200]
     done = run_with_a_stop(stock.raise_stockout_alerts, stopping, tmp_path, with_late_copies)
     expected = list(alerts_one_by_one(identified_records(cleaned)))

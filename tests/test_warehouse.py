@@ -95,6 +95,32 @@ def test_names_are_restored_when_the_catalog_is_lost(spark, warehouse, tmp_path,
     assert values(reopened(warehouse).read(VIEWED)) == [(1, "a", 1)]
 
 
+def test_replaced_partitions_are_listed_for_retention(spark, warehouse):
+    warehouse.replace(PARTED, frame(spark, (1, "kept", 1), (2, "first", 2)))
+    warehouse.replace_partitions(PARTED, frame(spark, (2, "second", 2), (3, "kept", 3)))
+    warehouse.replace_partitions(PARTED, frame(spark, (2, "kept", 2)))
+    folders = [path for path in warehouse.superseded_paths() if not path.endswith(".json")]
+    assert sorted(values(spark.read.parquet(path), "value") for path in folders) == [
+        [("first",)],
+        [("second",)],
+    ]
+
+
+@pytest.mark.parametrize("table", [PLAIN, VIEWED, PARTED], ids=lambda table: table.name)
+def test_a_reader_meets_a_whole_table_throughout_a_switch(spark, warehouse, monkeypatch, table):
+    def read_after(statement):
+        result = sql(statement)
+        seen.append(values(sql(f"SELECT value FROM {warehouse.name(table)}")))
+        return result
+
+    sql, seen = spark.sql, []
+    for value in ("older", "old"):
+        warehouse.replace(table, frame(spark, (1, value, 1)))
+    monkeypatch.setattr(spark, "sql", read_after)
+    warehouse.replace(table, frame(spark, (2, "new", 2)))
+    assert set(map(tuple, seen)) == {(("old",),), (("new",),)}
+
+
 def test_a_name_of_another_warehouse_is_not_taken_over(spark, warehouse, tmp_path):
     warehouse.replace(PLAIN, frame(spark, (1, "ours", 1)))
     with pytest.raises(WarehouseError, match="another warehouse"):
@@ -135,7 +161,7 @@ class TestKeyedTable:
 
     def loaded(self, warehouse, table):
         keyed = KeyedTable(warehouse, table, ["id"])
-        keyed.load(frame(warehouse.spark, *self.STORED))
+        keyed.load(frame(warehouse.spark, *self.STORED), buckets=3)
         return keyed
 
     def test_only_partitions_with_many_changes_are_rewritten(self, spark, warehouse):
@@ -148,6 +174,13 @@ class TestKeyedTable:
         assert_same_rows(warehouse.read(keyed.base), self.MERGED)
         assert_same_rows(by_name(warehouse, PARTED), self.MERGED)
 
+    def test_waiting_changes_cost_readers_no_shuffle(self, spark, warehouse, as_if_large, capsys):
+        keyed = self.loaded(warehouse, PARTED)
+        keyed.upsert(frame(spark, *self.CHANGES))
+        by_name(warehouse, PARTED).explain()
+        plan = capsys.readouterr().out
+        assert "LeftAnti" in plan and "Exchange" not in plan and "Sort" not in plan
+
     @pytest.mark.parametrize("table", [PLAIN, PARTED], ids=lambda table: table.name)
     def test_a_waiting_change_yields_to_a_later_one_and_to_a_load(self, spark, warehouse, table):
         keyed = self.loaded(warehouse, table)
