@@ -1,5 +1,6 @@
 """Calendar periods, all as dates so that no result depends on the session's time zone."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,33 @@ def season_end(day: Column) -> Column:
     return F.last_day(F.add_months(day, F.pmod(2 - F.month(day), F.lit(3))))
 
 
-def latest_day(rows: DataFrame, column: str, as_of: date | None = None) -> Column:
-    """What counts as now: ``as_of`` if given, else the latest date in the data, never the clock."""
-    return rows.agg(F.max(column)).scalar() if as_of is None else F.lit(as_of)
+def latest_day(
+    rows: DataFrame,
+    column: str,
+    as_of: date | None = None,
+    shift: Callable[[Column], Column] = lambda day: day,
+) -> Column:
+    """What counts as now: ``as_of`` if given, else the latest date in the data, never the clock.
+
+    ``shift`` moves the day inside the subquery, because only a bare subquery reaches a file scan.
+    Spark merges two subqueries over the same rows into one that does not.
+    """
+    return rows.agg(shift(F.max(column))).scalar() if as_of is None else shift(F.lit(as_of))
+
+
+def latest_months(
+    rows: DataFrame, column: str, count: int = 1, as_of: date | None = None
+) -> DataFrame:
+    """The rows of the ``count`` whole months up to now. The scan skips all others."""
+    first = latest_day(rows, column, as_of, lambda day: F.add_months(month_of(day), 1 - count))
+    recent = rows.where(F.col(column) >= first)
+    return recent if as_of is None else recent.where(F.col(column) <= F.last_day(F.lit(as_of)))
+
+
+def latest_weeks(
+    rows: DataFrame, column: str, count: int = 1, as_of: date | None = None
+) -> DataFrame:
+    """The rows of the ``count`` whole weeks up to now. The scan skips all others."""
+    first = latest_day(rows, column, as_of, lambda day: F.date_sub(week_of(day), 7 * (count - 1)))
+    recent = rows.where(F.col(column) >= first)
+    return recent if as_of is None else recent.where(F.col(column) < F.date_add(first, 7 * count))

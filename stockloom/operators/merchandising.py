@@ -9,8 +9,11 @@ from stockloom.functions.arithmetic import exact_mean, percentage, sum_if, unrou
 from stockloom.functions.classify import first_match
 from stockloom.functions.metrics import pooled_variance_pct
 from stockloom.functions.periods import latest_day, month_of
+from stockloom.operators.keyed import with_group_figures
 from stockloom.operators.ordered import with_sums_before
+from stockloom.operators.silver import identified
 from stockloom.rules import DEFAULT_RULES, Rules
+from stockloom.schema import PAIR
 
 
 def allocation_diagnosis(
@@ -66,6 +69,29 @@ def forecast_accuracy(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     )
 
 
+def weather_sales_index(silver: DataFrame) -> DataFrame:
+    """Per category and weather: sales as a percentage of what is usual for the same reports.
+
+    Usual is the mean of the same store, product, category and season over all weathers, so that big
+    stores and busy seasons do not pass for good weather. Net returns are left out.
+    """
+    series = [*PAIR, "category", "seasonality"]
+    weathers = (
+        identified(silver)
+        .where("units_sold >= 0")
+        .groupBy(*series, "weather_condition")
+        .agg(F.count("*").alias("reports"), F.sum("units_sold").alias("units"))
+    )
+    compared = with_group_figures(weathers, series, usual=F.sum("units") / F.sum("reports"))
+    usual_units = F.sum(F.col("reports") * F.col("usual"))
+    return compared.groupBy("category", "weather_condition").agg(
+        F.sum("reports").alias("record_count"),
+        F.sum("units").alias("total_units_sold"),
+        usual_units.alias("usual_units"),
+        percentage(F.sum("units"), usual_units).alias("sales_index"),
+    )
+
+
 def product_abc_classes(exceptions: DataFrame, a_pct: int = 80, b_pct: int = 95) -> DataFrame:
     """Class A for the best sellers that bring ``a_pct`` of revenue, B up to ``b_pct``, else C.
 
@@ -94,8 +120,9 @@ def revenue_bridge(silver: DataFrame) -> DataFrame:
     """Why each category's revenue changed on the month before: volume, price or assortment.
 
     For a product that sold in both months, the change in units at the old average price is volume
-    and the rest, discounts included, is price. Any other product's change is assortment. The three
-    effects add up to the change. Rows without revenue are left out.
+    and the rest, discounts included, is price. Any other change is assortment, also that of rows
+    that name no product. The three effects add up to the change. Rows without revenue are left out,
+    and so is the data's first month, which has nothing to be compared with.
     """
     products = (
         silver.where("revenue IS NOT NULL")
@@ -113,10 +140,11 @@ def revenue_bridge(silver: DataFrame) -> DataFrame:
     units, previous_units = F.col("units"), F.col("previous_units")
     previous_revenue = F.col("previous_revenue")
     change = F.col("revenue") - previous_revenue
-    continued = (units > 0) & (previous_units > 0)
+    continued = F.isnotnull("product_id") & (units > 0) & (previous_units > 0)
     volume = F.round(F.try_divide((units - previous_units) * previous_revenue, previous_units), 2)
+    second_month = silver.agg(F.add_months(month_of(F.min("sale_date")), 1)).scalar()
     return (
-        compared.where(F.col("sales_month") <= latest_day(silver, "sale_date"))
+        compared.where(F.col("sales_month").between(second_month, latest_day(silver, "sale_date")))
         .groupBy("category", "sales_month")
         .agg(
             F.sum("revenue").alias("revenue"),

@@ -10,7 +10,7 @@ from stockloom.functions import metrics
 from stockloom.functions.arithmetic import percentage
 from stockloom.functions.periods import week_of
 from stockloom.operators.shapes import stacked
-from stockloom.operators.silver import identified
+from stockloom.operators.silver import identified, to_silver
 from stockloom.rules import CENT_RULES, DEFAULT_RULES, Rules
 from stockloom.schema import OBSERVATION_KEY, PAIR, SILVER_COLUMNS
 from stockloom.sources.scratch import materialize
@@ -50,10 +50,14 @@ def metric_audit(silver: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def price_rounding_impact(silver: DataFrame) -> DataFrame:
-    """Per category: by how much rounding prices to whole units overstates the published revenue."""
-    with_cents = metrics.revenue(F.col("units_sold"), F.col("price"), F.col("discount"), CENT_RULES)
-    published, exact = F.sum("revenue"), F.sum(with_cents)
+def price_rounding_impact(bronze: DataFrame) -> DataFrame:
+    """Per category: by how much rounding prices to whole units overstates the published revenue.
+
+    A price under 0.50 rounds to nothing, so its row adds to the revenue with cents only.
+    """
+    whole = metrics.revenue(F.col("units_sold"), F.col("price"), F.col("discount"))
+    silver = to_silver(bronze.withColumn("published", whole), CENT_RULES, keep=["published"])
+    published, exact = F.sum("published"), F.sum("revenue")
     return silver.groupBy("category").agg(
         published.alias("published_revenue"),
         exact.alias("cent_revenue"),

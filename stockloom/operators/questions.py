@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.arithmetic import rounded_ratio, unrounded_mean
 from stockloom.functions.metrics import pooled_variance_pct
-from stockloom.functions.periods import latest_day, month_of, week_of
+from stockloom.functions.periods import latest_day, latest_months, latest_weeks, month_of
 from stockloom.operators.gold import (
     EXCEPTION_GRAIN,
     STORE_KPI_GRAIN,
@@ -58,9 +58,9 @@ def top_category_growth(trends: DataFrame, n: int = 10) -> DataFrame:
 def lowest_sell_through_stores(kpi: DataFrame, as_of: date | None = None, n: int = 10) -> DataFrame:
     """Which stores have the lowest sell-through this month? A store's regions count equally."""
     rate = "avg_sell_through_rate"
-    this_month = F.col("sales_month") == month_of(latest_day(kpi, "sales_month", as_of))
     stores = (
-        kpi.where(this_month & F.isnotnull("store_id") & F.isnotnull(rate))
+        latest_months(kpi, "sales_month", as_of=as_of)
+        .where(F.isnotnull("store_id") & F.isnotnull(rate))
         .groupBy("store_id", "sales_month")
         .agg(rounded_ratio(F.sum(rate), F.count(rate), 2).alias("avg_sell_through"))
     )
@@ -76,8 +76,7 @@ def top_allocation_stores(exceptions: DataFrame, n: int = 10) -> DataFrame:
 
 def declining_categories(trends: DataFrame, as_of: date | None = None) -> DataFrame:
     """Which categories earned less this week than in the week before?"""
-    week = week_of(latest_day(trends, "sales_week", as_of))
-    two_weeks = trends.where(F.col("sales_week").between(F.date_sub(week, 7), week))
+    two_weeks = latest_weeks(trends, "sales_week", 2, as_of)
     return category_momentum(two_weeks).where("trend = 'declining'").drop("trend")
 
 
@@ -98,8 +97,8 @@ def overstock_stores(
 
     The published exceptions span all dates, so their rules are applied to this month's rows alone.
     """
-    month = month_of(latest_day(silver, "sale_date", as_of))
-    this_month = silver.where(F.col("sale_date").between(month, F.last_day(month)))
+    this_month = latest_months(silver, "sale_date", as_of=as_of)
+    month = month_of(latest_day(this_month, "sale_date", as_of))
     stores = (
         inventory_exceptions(this_month, rules)
         .where(F.isnotnull("store_id") & (F.col("exception_flag") == Flag.OVERSTOCK))

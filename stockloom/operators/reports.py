@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stockloom.functions.arithmetic import percentage, sum_if, unrounded_mean
 from stockloom.functions.classify import first_match
-from stockloom.functions.periods import latest_day, month_of, week_of
+from stockloom.functions.periods import latest_months, week_of
 from stockloom.operators.gold import EXCEPTION_GRAIN
 from stockloom.operators.measures import stores_below_track
 from stockloom.operators.ordered import first_rows, with_sums_before
@@ -144,17 +144,17 @@ def category_momentum(trends: DataFrame) -> DataFrame:
 
 def declining_stores(kpi: DataFrame, as_of: date | None = None) -> DataFrame:
     """Stores that earned less in the month of ``as_of`` than in the calendar month before it."""
-    month = F.col("sales_month")
-    target = month_of(latest_day(kpi, "sales_month", as_of))
-    stores = (
-        kpi.where(F.isnotnull("store_id") & month.between(F.add_months(target, -1), target))
-        .withColumn("is_target", month == target)
-        .groupBy("store_id")
-        .agg(
-            F.max(month).alias("sales_month"),
-            F.sum(F.when(F.col("is_target"), F.col("total_revenue"))).alias("revenue"),
-            F.sum(F.when(~F.col("is_target"), F.col("total_revenue"))).alias("previous_revenue"),
-        )
+    months = (
+        latest_months(kpi, "sales_month", 2, as_of)
+        .where("store_id IS NOT NULL")
+        .groupBy("store_id", "sales_month")
+        .agg(F.sum("total_revenue").alias("total"))
+    )
+    # A store with only one of the two months is compared with itself, and so has not declined.
+    stores = months.groupBy("store_id").agg(
+        F.max("sales_month").alias("sales_month"),
+        F.max_by("total", "sales_month").alias("revenue"),
+        F.min_by("total", "sales_month").alias("previous_revenue"),
     )
     return stores.where("revenue < previous_revenue").withColumn("growth_pct", _revenue_growth())
 

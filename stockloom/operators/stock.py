@@ -1,14 +1,15 @@
 """The stock of each product in each store: where it stands, where it heads and when it ran out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockloom.functions.arithmetic import percentage
-from stockloom.functions.periods import latest_day, month_of, season_end, week_of
-from stockloom.operators.keyed import last_per_key
+from stockloom.functions.periods import latest_day, latest_months, month_of, season_end, week_of
+from stockloom.operators.keyed import last_per_key, possible_matches
 from stockloom.operators.silver import identified
 from stockloom.rules import DEFAULT_RULES, Rules, Status
 from stockloom.schema import PAIR
+from stockloom.sources.scratch import materialize
 
 # Of several reports on the latest day, the one with the greatest figures is believed.
 _REPORT_ORDER = ("sale_date", "inventory_level", "units_sold", "units_ordered", "price")
@@ -40,9 +41,14 @@ def current_positions(silver: DataFrame) -> DataFrame:
 
     They can only come from the latest month, so all older rows are skipped at the scan.
     """
-    today = latest_day(silver, "sale_date")
-    this_month = silver.where(F.col("sale_date") >= month_of(today))
-    return _latest_reports(this_month).withColumn("today", today)
+    this_month = latest_months(silver, "sale_date")
+    return _latest_reports(this_month).withColumn("today", latest_day(this_month, "sale_date"))
+
+
+def _leftover(stock: Column, rules: Rules) -> Column:
+    selling = F.greatest(F.col("units_sold").cast("long"), F.lit(0))
+    days_left = F.datediff(season_end(F.col("today")), "today")
+    return F.greatest(stock - F.floor(selling * days_left / rules.period_days), F.lit(0))
 
 
 def markdown_exposure(positions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -51,18 +57,40 @@ def markdown_exposure(positions: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     Sales are assumed to go on at their latest rate and no order to arrive. The value is at full
     price, which is what a markdown would be taken from.
     """
-    end = season_end(F.col("today"))
-    selling = F.greatest(F.col("units_sold").cast("long"), F.lit(0))
-    expected_sales = F.floor(selling * F.datediff(end, "today") / rules.period_days)
-    leftover = F.greatest(F.col("inventory_level") - expected_sales, F.lit(0))
+    leftover = _leftover(F.col("inventory_level"), rules)
+    return positions.groupBy("store_id", season_end(F.col("today")).alias("season_end")).agg(
+        F.count("*").alias("positions"),
+        F.count_if(leftover > 0).alias("exposed_positions"),
+        F.sum(leftover).alias("leftover_units"),
+        F.sum(leftover * F.col("price")).alias("leftover_value"),
+    )
+
+
+def reallocation_impact(
+    positions: DataFrame, transfers: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Per store: what it sends and receives, and its ``markdown_exposure`` before and after.
+
+    Transfers are free and arrive at once. Moved units sell at the receiver's rate and price.
+    """
+    ends = transfers.selectExpr(
+        "product_id",
+        "stack(2, from_store_id, units, 0L, to_store_id, 0L, units) AS (store_id, sent, received)",
+    )
+    moves = ends.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in ("sent", "received")))
+    sent, received = F.zeroifnull("sent"), F.zeroifnull("received")
+    before = _leftover(F.col("inventory_level"), rules)
+    after = _leftover(F.col("inventory_level") - sent + received, rules)
     return (
-        positions.select("store_id", "price", end.alias("season_end"), leftover.alias("leftover"))
-        .groupBy("store_id", "season_end")
+        positions.join(moves, list(PAIR), "left")
+        .groupBy("store_id")
         .agg(
-            F.count("*").alias("positions"),
-            F.count_if(F.col("leftover") > 0).alias("exposed_positions"),
-            F.sum("leftover").alias("leftover_units"),
-            F.sum(F.col("leftover") * F.col("price")).alias("leftover_value"),
+            F.sum(sent).alias("units_sent"),
+            F.sum(received).alias("units_received"),
+            F.sum(before).alias("leftover_units_before"),
+            F.sum(after).alias("leftover_units_after"),
+            F.sum(before * F.col("price")).alias("leftover_value_before"),
+            F.sum(after * F.col("price")).alias("leftover_value_after"),
         )
     )
 
@@ -106,10 +134,12 @@ def stockout_episodes(silver: DataFrame) -> DataFrame:
 def dead_stock_aging(silver: DataFrame) -> DataFrame:
     """Each current position that is dead stock, with its value and how long it has not sold.
 
-    The days count from the pair's last report with sales or, if it never sold, from its first.
+    The days run to the data's latest day, from the pair's last report with sales or, if it never
+    sold, from its first. Only that search reads old months, and it shuffles few other pairs.
     """
-    dead = current_positions(silver).where(F.col("inventory_status") == Status.DEAD_STOCK)
-    histories = silver.groupBy(*PAIR).agg(
+    is_dead = F.col("inventory_status") == Status.DEAD_STOCK
+    dead = materialize(current_positions(silver).where(is_dead))
+    histories = possible_matches(silver, dead, PAIR).groupBy(*PAIR).agg(
         F.min("sale_date").alias("first_date"),
         F.max(F.when(F.col("units_sold") > 0, F.col("sale_date"))).alias("last_sold_date"),
     )
@@ -119,30 +149,61 @@ def dead_stock_aging(silver: DataFrame) -> DataFrame:
         "inventory_level",
         (F.col("inventory_level") * F.col("price")).alias("stock_value"),
         "last_sold_date",
-        F.datediff("sale_date", F.coalesce("last_sold_date", "first_date")).alias("idle_days"),
+        F.datediff("today", F.coalesce("last_sold_date", "first_date")).alias("idle_days"),
     )
 
 
-def status_transitions(silver: DataFrame) -> DataFrame:
-    """How often a product's status at the end of one week turns into each status the next week.
+def _consecutive_weeks(silver: DataFrame) -> DataFrame:
+    """Each pair's last report of a week, with that of the next calendar week as struct ``later``.
 
-    This shows which statuses are early warnings, such as how often low stock ends in a stockout.
     Reports are reduced to weeks first, so the window over a pair is bounded by the calendar.
     """
-    order = ("sale_date", "inventory_level", "units_sold")
     reports = identified(silver).select(
-        *PAIR, week_of("sale_date").alias("week"), *order, "inventory_status"
+        *PAIR, week_of("sale_date").alias("week"), *_REPORT_ORDER, "inventory_status"
+    )
+    report = F.struct("week", "inventory_level", "units_sold", "inventory_status")
+    later = F.lead(report).over(Window.partitionBy(*PAIR).orderBy("week"))
+    weeks = last_per_key(reports, [*PAIR, "week"], _REPORT_ORDER).withColumn("later", later)
+    return weeks.where(F.col("later.week") == F.date_add("week", 7))
+
+
+def order_fill_rates(silver: DataFrame) -> DataFrame:
+    """Per product and month: how much of what stores ordered had arrived by the next week.
+
+    Deliveries are not reported, so they are inferred: the rise in stock plus the week's sales,
+    between nothing and the whole order. Weeks with a negative stock count tell nothing.
+    """
+    ordered, stock = F.col("units_ordered"), F.col("inventory_level")
+    later_stock = F.col("later.inventory_level").cast("long")
+    inflow = later_stock + F.col("later.units_sold") - stock
+    received = F.least(F.greatest(inflow, F.lit(0)), ordered)
+    ran_out = F.col("later.inventory_status") == Status.STOCKOUT
+    return (
+        _consecutive_weeks(silver)
+        .where((ordered > 0) & (stock >= 0) & (later_stock >= 0))
+        .groupBy("product_id", month_of("sale_date").alias("order_month"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.sum(ordered).alias("units_ordered"),
+            F.sum(received).alias("units_received"),
+            percentage(F.sum(received), F.sum(ordered)).alias("fill_rate_pct"),
+            F.count_if(received < ordered).alias("short_orders"),
+            F.count_if((received < ordered) & ran_out).alias("short_stockouts"),
+        )
     )
-    series = Window.partitionBy(*PAIR).orderBy("week")
-    followed = F.lead("week").over(series) == F.date_add("week", 7)
-    steps = last_per_key(reports, [*PAIR, "week"], order).select(
+
+
+def status_transitions(silver: DataFrame) -> DataFrame:
+    """How often a product's status at the end of one week turns into each status the next week.
+
+    This shows which statuses are early warnings, such as how often low stock ends in a stockout.
+    """
+    steps = _consecutive_weeks(silver).select(
         F.col("inventory_status").alias("from_status"),
-        F.when(followed, F.lead("inventory_status").over(series)).alias("to_status"),
+        F.col("later.inventory_status").alias("to_status"),
     )
     count = F.count("*")
     share = percentage(count, F.sum(count).over(Window.partitionBy("from_status")))
-    return (
-        steps.where("to_status IS NOT NULL")
-        .groupBy("from_status", "to_status")
-        .agg(count.alias("transitions"), share.alias("pct_of_from_status"))
+    return steps.groupBy("from_status", "to_status").agg(
+        count.alias("transitions"), share.alias("pct_of_from_status")
     )

@@ -1,9 +1,34 @@
 """Top lists and answers to the planners' standing questions, for the latest period in the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
 
-from stockloom.operators import questions
-from stockloom.queries.common import exceptions_of, kpi_of, returns_doubles, silver_of, trends_of
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stockloom.functions.periods import latest_months, latest_weeks
+from stockloom.operators import gold, questions
+from stockloom.operators.shapes import stacked
+from stockloom.plans.questions import ask
+from stockloom.plans.refresh import publish_gold
+from stockloom.queries.common import (
+    exceptions_of,
+    kpi_of,
+    returns_doubles,
+    silver_of,
+    trends_of,
+    warehouse_with_silver,
+)
+
+# The standing questions, each with the columns of its subject and of its main figure.
+_HEADLINES = {
+    "lowest_sell_through_stores": ("store_id", "avg_sell_through"),
+    "declining_categories": ("category", "growth_pct"),
+    "overstock_stores": ("store_id", "overstock_count"),
+    "top_allocation_stores": ("store_id", "avg_priority_score"),
+    "actual_vs_forecast_by_category": ("category", "actual_vs_forecast_pct"),
+    "regions_by_days_of_supply": ("region", "avg_days_of_supply"),
+}
+_REQUESTS = {1: {}, 2: {"as_of": date(2023, 12, 15), "n": 25}}
 
 
 @returns_doubles
@@ -27,7 +52,8 @@ def top_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 @returns_doubles
 def lowest_sell_through_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stores with the lowest sell-through this month."""
-    return questions.lowest_sell_through_stores(kpi_of(spark, data_dir))
+    this_month = latest_months(silver_of(spark, data_dir), "sale_date")
+    return questions.lowest_sell_through_stores(gold.store_kpi(this_month))
 
 
 @returns_doubles
@@ -39,7 +65,8 @@ def top_allocation_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 @returns_doubles
 def declining_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories that earned less this week than the week before."""
-    return questions.declining_categories(trends_of(spark, data_dir))
+    two_weeks = latest_weeks(silver_of(spark, data_dir), "sale_date", 2)
+    return questions.declining_categories(gold.category_trends(two_weeks))
 
 
 @returns_doubles
@@ -56,3 +83,23 @@ def overstock_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 def regions_by_days_of_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions by their mean days of supply, highest first."""
     return questions.regions_by_days_of_supply(kpi_of(spark, data_dir))
+
+
+def published_gold_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six standing questions asked of a published warehouse: now, and for mid-December 2023."""
+    warehouse = warehouse_with_silver(spark, data_dir)
+    publish_gold(warehouse)
+
+    def headline(request_no: int, question: str) -> DataFrame:
+        answer = ask(warehouse, question, **_REQUESTS[request_no])
+        subject, figure = _HEADLINES[question]
+        position = F.col("position") if "position" in answer.columns else F.lit(None).cast("int")
+        return answer.select(
+            F.lit(request_no).alias("request_no"),
+            F.lit(question).alias("question"),
+            F.col(subject).alias("subject"),
+            position.alias("position"),
+            F.col(figure).cast("double").alias("value"),
+        )
+
+    return stacked(headline(number, question) for number in _REQUESTS for question in _HEADLINES)

@@ -113,7 +113,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 @returns_doubles
 def price_rounding_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What rounding prices to whole units does to each category's revenue."""
-    return quality.price_rounding_impact(silver_of(spark, data_dir))
+    return quality.price_rounding_impact(read_bronze(spark, data_dir))
 
 
 def feed_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:

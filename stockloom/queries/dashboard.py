@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockloom.operators import measures, reports, slicers
+from stockloom.functions.periods import latest_months
+from stockloom.operators import gold, measures, reports, slicers
 from stockloom.plans.dashboard import refresh_dashboard
 from stockloom.plans.refresh import publish_gold
 from stockloom.queries.common import (
@@ -99,7 +100,8 @@ def category_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 @returns_doubles
 def declining_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores whose revenue fell in the latest month."""
-    return reports.declining_stores(kpi_of(spark, data_dir))
+    two_months = latest_months(silver_of(spark, data_dir), "sale_date", 2)
+    return reports.declining_stores(gold.store_kpi(two_months))
 
 
 @returns_doubles

@@ -25,6 +25,13 @@ def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.MALFORMED_LINES)
 
 
+def quarantine_discount_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that bronze gains when quarantined discounts such as 0.10 are read as percents."""
+    warehouse = Warehouse.temporary(spark)
+    refresh.ingest_lines(warehouse, read_landing_lines(spark, data_dir))
+    return refresh.replay_quarantine(warehouse)
+
+
 @returns_doubles
 def silver_inventory_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver table: every valid observation, cleaned, with its six metrics."""

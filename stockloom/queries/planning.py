@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockloom.operators import allocation, merchandising, stock
 from stockloom.queries.common import exceptions_of, returns_doubles, silver_of
+from stockloom.sources.scratch import materialize
 
 
 @returns_doubles
@@ -74,3 +75,20 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly change in revenue, split into volume, price and assortment."""
     return merchandising.revenue_bridge(silver_of(spark, data_dir))
+
+
+@returns_doubles
+def reallocation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What carrying out the transfer plan does to each store's leftover stock at season end."""
+    positions = materialize(stock.current_positions(silver_of(spark, data_dir)))
+    return stock.reallocation_impact(positions, allocation.stock_reallocation_plan(positions))
+
+
+def order_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each product's orders arrived, and how often a shortfall emptied a shelf."""
+    return stock.order_fill_rates(silver_of(spark, data_dir))
+
+
+def weather_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each category sells in each weather, against the usual sales of the season."""
+    return merchandising.weather_sales_index(silver_of(spark, data_dir))

@@ -1,10 +1,10 @@
-WITH categories AS (
-    SELECT
-        category,
-        sum(revenue) AS published,
-        sum(round(price::DECIMAL(20, 2) * units_sold * (100 - discount::BIGINT) * 0.01, 2)) AS exact
-    FROM $silver
-    GROUP BY ALL
+WITH whole AS (SELECT category, sum(revenue) AS total FROM $silver GROUP BY ALL),
+cents AS (
+    SELECT category, sum(revenue) AS exact FROM $silver_with_cents GROUP BY ALL
+),
+categories AS (
+    SELECT cents.*, coalesce(whole.total, exact * 0) AS published
+    FROM cents LEFT JOIN whole ON cents.category IS NOT DISTINCT FROM whole.category
 )
 SELECT
     category,

@@ -16,7 +16,8 @@ compared AS (
         coalesce(this.month, earlier.month + INTERVAL 1 MONTH)::DATE AS sales_month,
         coalesce(this.cents, 0) AS cents_now,
         coalesce(earlier.cents, 0) AS cents_before,
-        coalesce(this.units > 0 AND earlier.units > 0, false) AS continued,
+        coalesce(this.product_id = earlier.product_id AND this.units > 0 AND earlier.units > 0, false)
+            AS continued,
         if(continued, (this.units - earlier.units) * earlier.cents * 100000 // earlier.units, 0) AS cut_off,
         round(round(cut_off::DECIMAL(32, 0) * 0.00001, 4))::HUGEINT AS volume
     FROM products AS this
@@ -34,5 +35,6 @@ SELECT
     sum(if(continued, cents_now - cents_before - volume, 0)) / 100 AS price_effect,
     sum(if(continued, 0, cents_now - cents_before)) / 100 AS assortment_effect
 FROM compared
-WHERE sales_month <= (SELECT max(sale_date) FROM silver)
+WHERE sales_month > (SELECT min(sale_date) FROM silver)
+    AND sales_month <= (SELECT max(sale_date) FROM silver)
 GROUP BY ALL

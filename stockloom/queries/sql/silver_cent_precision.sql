@@ -1,9 +1,2 @@
-WITH priced AS (
-    SELECT
-        *,
-        (try_cast(COLUMNS('^(price|demand_forecast|competitor_pricing)$')::VARCHAR AS DECIMAL(10, 2)) * 100)::BIGINT
-            AS '\1_cents'
-    FROM raw_inventory
-),
-silver AS $cleaned
+WITH silver AS $silver_with_cents
 SELECT * FROM $silver_in_doubles

@@ -2,14 +2,17 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stockloom.operators.keyed import in_periods_of, with_group_figures
+from stockloom.operators.keyed import in_partitions_of, with_group_figures, with_may_match
+from stockloom.operators.stock import current_positions
 from stockloom.queries import common
 from stockloom.queries.index import all_queries
 from stockloom.sources.warehouse import Table
-from tests.helpers import week
+from tests.helpers import observation, rows_scanned, week
+from tests.odd_data import write_tables
 
 QUERIES = all_queries()
 
@@ -106,5 +109,43 @@ def test_a_lookup_by_period_prunes_partitions(spark, warehouse, plan_of):
     table = Table("silver", "weeks", partition_by="week")
     rows = spark.createDataFrame([(n, week(n)) for n in range(4)], "id int, week date")
     warehouse.replace(table, rows)
-    plan = plan_of(lambda *_: in_periods_of(warehouse.read(table), rows.where("id = 1"), "week"))
+    plan = plan_of(lambda *_: in_partitions_of(warehouse.read(table), rows.where("id = 1"), "week"))
     assert re.findall(r"Location: .*", plan)[0].endswith("week=2024-01-08]")
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        lambda spark, data_dir: current_positions(common.silver_of(spark, data_dir)),
+        QUERIES["markdown_exposure"],
+        QUERIES["overstock_stores"],
+        QUERIES["lowest_sell_through_stores"],
+        QUERIES["declining_stores"],
+        QUERIES["declining_categories"],
+    ],
+)
+def test_a_question_about_now_skips_old_months(spark, tmp_path, query):
+    rows = [observation(obs_date=week(n // 10), inventory_level=900) for n in range(1000)]
+    data_dir = write_tables(tmp_path, rows)
+    path = f"{data_dir}/raw_inventory.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=50)
+    assert 0 < max(rows_scanned(query(spark, data_dir))) <= 100
+
+
+def test_a_key_bitmap_marks_all_matches_and_hardly_any_other_row(spark, plan_of, as_if_large):
+    marked = with_may_match(spark.range(100_000), spark.range(0, 100_000, 100), ["id"])
+    assert marked.where("may_match AND id % 100 = 0").count() == 1000
+    assert marked.where("may_match").count() < 1010
+    assert "BroadcastHashJoin" in plan_of(lambda *_: marked)
+
+
+def test_only_rows_that_the_feed_may_replace_are_shuffled_by_day(plan_of, as_if_large):
+    tree = plan_of(QUERIES["exception_flag_changes"]).split("\n\n")[0]
+    steps = ["SortMergeJoin", "Sort", "Exchange", "Project", "Filter", "BroadcastHashJoin"]
+    assert re.search(r".*\n.*".join(steps), tree)
+
+
+@pytest.mark.parametrize("name", ["approx_bronze_cardinalities", "approx_metric_percentiles"])
+def test_sketches_are_merged_in_two_levels(plan_of, name):
+    plan = plan_of(QUERIES[name])
+    assert operators(plan, "Exchange") == 2 and "hashpartitioning(shard" in plan
