@@ -19,7 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockloom.llm.bm25 import BlockMaxIndex
-from stockloom.llm.expressions import join_on_row_key, row_key, text_or_empty, words_of
+from stockloom.llm.expressions import (
+    decodable_text,
+    join_on_row_key,
+    row_key,
+    text_or_empty,
+    words_of,
+)
 from stockloom.llm.tokens import text_slices, tokenize, word_ids
 from stockloom.operators.ordered import with_sums_before
 from stockloom.sources.scratch import materialize
@@ -152,7 +158,7 @@ def _search(docs: DataFrame, items: DataFrame, limits: LeakLimits) -> DataFrame:
                 columns = [rows["row_key"].take(texts), index.item_ids.take(found), *figures]
                 yield pa.record_batch(columns, ["row_key", "item_id", *_FIGURES])
 
-    keyed = docs.select(row_key().alias("row_key"), "text")
+    keyed = docs.select(row_key().alias("row_key"), decodable_text())
     schema = keyed.select("row_key").schema.add("item_id", items.schema["item_id"].dataType)
     for name in _FIGURES:
         schema = schema.add(name, "double")
@@ -167,9 +173,10 @@ def find_leaks(
 ) -> DataFrame:
     """``row_key``, ``item_id``, ``score`` and both overlaps of each item leaked in a document.
 
-    ``items`` has ``item_id``, ``question`` and ``answer``; a null part is empty. An index holds
-    ``max_index_chars`` of items, and one item more at most. A larger benchmark is searched in
-    several scans of the corpus, each with the term statistics of its own index.
+    ``items`` has ``item_id``, ``question`` and ``answer``; a null part is empty, a repeated item
+    counts once, and an empty benchmark leaks nowhere. An index holds ``max_index_chars`` of items,
+    and one item more at most. A larger benchmark is searched in several scans of the corpus, each
+    with the term statistics of its own index.
     """
     parts = [text_or_empty(name).alias(name) for name in ("question", "answer")]
     distinct = items.select("item_id", *parts).distinct()
@@ -185,6 +192,7 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, its sorted ``item_ids`` and their best figures.
 
     A clean, empty or null text has no items and figures of 0. Null item ids are not listed.
+    Repeated rows each get their result, other columns are ignored, and no rows give none.
     """
     per_document = leaks.groupBy("row_key").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),

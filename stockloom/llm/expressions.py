@@ -17,6 +17,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def decodable_text() -> Column:
+    """``text`` as Arrow and Python need it: with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.array_remove(F.split(text, r"\s"), "")

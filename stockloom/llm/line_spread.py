@@ -104,6 +104,8 @@ def remove_boilerplate(
 
     Blank lines stay, a null text stays null, and all null sites count as one. With ``keep_first``,
     the document with the smallest id keeps the line, so a widely copied article survives once.
+    Repeated rows are cleaned alike and add no site, other columns pass through, and no rows give
+    none.
     """
     cleaned, removed = _cleaned(docs, site, min_sites, keep_first)
     count = F.coalesce(F.array_size(F.col(removed).positions), F.lit(0))

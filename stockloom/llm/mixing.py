@@ -120,7 +120,7 @@ def plan_mix(
     No document is taken more than ``max_epochs`` times, the budget is never exceeded, and each
     source ends within one of its documents of its target. Null is a source like any other. Sources
     without a positive weight and texts without words are not taken. The seed fixes the shuffle and
-    all ties, so reruns agree however the rows are partitioned.
+    all ties, so reruns agree however the rows are partitioned. An empty corpus gives an empty mix.
     """
     size = F.size(words_of(text_or_empty())).cast("long")
     sizes = materialize(docs.select(_item().alias("item"), "source", size.alias("size")))

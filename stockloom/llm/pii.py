@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from stockloom.llm.expressions import join_on_row_key, row_key
+from stockloom.llm.expressions import decodable_text, join_on_row_key, row_key
 from stockloom.llm.pii_detection import Detector, Mention
 from stockloom.llm.pii_surrogates import draw_surrogate, spelt_like
 from stockloom.operators.keyed import join_with_nulls
@@ -44,7 +44,7 @@ def find_entities(docs: DataFrame, detector: Detector) -> DataFrame:
                 columns = [batch["row_key"].take(rows), kinds, values]
                 yield pa.record_batch(columns, ["row_key", *_ENTITY])
 
-    keyed = docs.select(row_key().alias("row_key"), "text")
+    keyed = docs.select(row_key().alias("row_key"), decodable_text())
     schema = keyed.select("row_key").schema.add("kind", "string").add("value", "string")
     return keyed.mapInArrow(entities, schema)
 
@@ -93,8 +93,10 @@ def replace_personal_data(
 ) -> DataFrame:
     """Every row with surrogates in its ``text``, and their ``spans`` there in code points.
 
-    A text without mentions, also an empty or null one, stays as it is and has no spans. Whoever has
-    the key can test guesses at the originals, and the scratch folder holds them while the job runs.
+    A text without mentions, also an empty or null one, stays as it is and has no spans. Rows with
+    null or repeated ids are rewritten like any other, other columns pass through, and no rows give
+    none. Whoever has the key can test guesses at the originals, and the scratch folder holds them
+    while the job runs.
     """
     detector = detector or Detector()
 
@@ -112,6 +114,6 @@ def replace_personal_data(
     per_document = join_with_nulls(entities, collided, _ENTITY).groupBy("row_key")
     exceptions = per_document.agg(F.collect_set(F.struct(*_ENTITY, "surrogate")).alias("redrawn"))
     joined, name = join_on_row_key(docs, materialize(exceptions), "left")
-    rewritten = joined.withColumn(name, rewrite("text", F.col(name).redrawn))
+    rewritten = joined.withColumn(name, rewrite(decodable_text(), F.col(name).redrawn))
     results = {"text": F.coalesce(F.col(name).text, "text"), "spans": F.col(name).spans}
     return rewritten.withColumns(results).drop(name)

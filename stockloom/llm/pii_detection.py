@@ -40,7 +40,7 @@ _FORMATS = [
     ("card", r"(?<![\w+])(?<![0-9]\.)(?P<value>[0-9]{13,19})\b"),
     ("card", r"\b(?P<value>[0-9]{4}([ -])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{5}))\b"),
     ("national_id", r"(?<![\w-])(?P<value>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
-    ("phone", r"(?<!\w)(?P<value>(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4})\b"),
+    ("phone", r"(?<!\w)(?P<value>(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})\b"),
     ("phone", r"(?<!\w)\+[0-9]{1,3}[ .-]?(?P<value>\([0-9]{1,4}\)(?:[ .-]?[0-9]){5,10})\b"),
     ("phone", r"(?<!\w)\+[0-9]{1,3}[ .-](?P<value>[0-9](?:[ .-]?[0-9]){6,10})\b"),
     ("phone", r"(?<!\w)\+(?:[17]|[0-9]{2})(?P<value>[0-9]{7,12})\b"),
@@ -70,8 +70,10 @@ def iban_remainder(account: str) -> int:
 
 def _normalised(kind: str, written: str) -> str | None:
     """The form that all spellings of an entity share; None if the match fails its check."""
+    if kind in ("secret", "ipv6") and not any(map(str.isdigit, written)):
+        return None
     if kind == "secret":
-        return written if any(map(str.isdigit, written)) else None
+        return written
     if kind == "ipv4":
         octets = [int(octet) for octet in written.split(".")]
         return ".".join(map(str, octets)) if max(octets) < 256 else None

@@ -113,6 +113,10 @@ def learn_rule_ensemble(
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
-    """Add ``score``, the chance of good quality. An empty or null text has all statistics at 0."""
+    """Add ``score``, the chance of good quality.
+
+    An empty or null text is scored with all statistics at 0. Every row is scored on its own whole
+    text, whatever its id. Other columns pass through, and no rows give none.
+    """
     described, features = _with_features(docs)
     return described.withColumn("score", sigmoid(model.log_odds(F.col(features)))).drop(features)

@@ -123,7 +123,8 @@ def judge_documents(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """Add ``REPORTED_COUNTS``, ``base_failed``, ``kept`` and the learned rule ``rejected_by``.
 
     The fixed rules fail a text of under 20 words, so also an empty or null one, and a text with
-    over 30% of its words in repeated windows. Every row is judged on its own.
+    over 30% of its words in repeated windows. Every row is judged on its own whole text, whatever
+    its id. Other columns pass through, and no rows give none.
     """
     counted, name = computed_once(docs, text_counts(text_or_empty()))
     counts = F.col(name)

@@ -60,7 +60,8 @@ def near_duplicate_groups(
 
     Fingerprints link when they differ in at most ``max_distance`` bits, and ``component_id`` is the
     smallest id that links lead to; null only if all those ids are. Empty and null texts have
-    fingerprint 0 and link like any other.
+    fingerprint 0 and link like any other. Repeated rows each get their result, other columns are
+    ignored, and no rows give none.
     """
     members = _grouped(docs, shingle_words, max_distance).select("row_key.doc_id", "*")
     smallest = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.llm.expressions import share, sigmoid, spare_name, text_or_empty
+from stockloom.llm.expressions import decodable_text, share, sigmoid, spare_name, text_or_empty
 from stockloom.llm.labelled import labelled_texts
 from stockloom.llm.tokens import text_slices, tokenize, word_ids
 from stockloom.operators.keyed import with_group_figures
@@ -189,7 +189,7 @@ def learn_toxicity_model(
     """
     texts = labelled_texts(docs, labels, max_labelled).groupBy(text_or_empty().alias("text"))
     distinct = texts.agg(F.max("label").alias("label"))
-    sample = materialize(distinct.select("label", _words(F.col("text")).alias("words")))
+    sample = materialize(distinct.select("label", _words(decodable_text()).alias("words")))
     n_ordinary, n_toxic = sample.agg(*_class_counts()).first()
 
     uses = sample.select("label", F.explode(F.array_distinct("words")).alias("word"))
@@ -211,7 +211,9 @@ def learn_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance of being toxic, and each class's log-likelihood per word.
 
-    A text without words has both log-likelihoods at 0, and so the share of toxic labels as score.
+    A null text, or one without words, has both log-likelihoods at 0, and so the share of toxic
+    labels as score. Every row is scored on its own whole text, whatever its id, and other columns
+    pass through.
     """
 
     @F.arrow_udf("ordinary double, toxic double")
@@ -226,4 +228,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         "toxic_log_likelihood": toxic,
         "ordinary_log_likelihood": ordinary,
     }
-    return docs.withColumn(name, likelihoods("text")).withColumns(results).drop(name)
+    return docs.withColumn(name, likelihoods(decodable_text())).withColumns(results).drop(name)

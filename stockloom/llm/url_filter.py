@@ -138,7 +138,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], model: UrlModel) -> D
 
     The longest rule that fits decides, and ``block`` wins a tie. Where none fits, ``rule`` is null
     and a score over one half blocks. A null URL, or one without ``://``, has an empty host and
-    path.
+    path. Every row is judged on its own, other columns pass through, and no rows give none.
     """
     parsed, parts_name = computed_once(pages, url_parts(text_or_empty("url")))
     parts = F.col(parts_name)

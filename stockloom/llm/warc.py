@@ -150,8 +150,8 @@ def write_archives(
 
     Among equal payloads of ``min_revisit_bytes`` or more, the rows with the smallest id are
     responses and the others revisit them; rows without an id are responses only if none has one.
-    Null html is an empty payload. Returns the captures: ``page_id``, ``url``, ``archive``,
-    ``offset``, ``length``.
+    Null html is an empty payload. Other columns are ignored, and no rows give an empty collection.
+    Returns the captures: ``page_id``, ``url``, ``archive``, ``offset``, ``length``.
     """
     spark = pages.sparkSession
     root = files.as_uri(spark, folder)

@@ -3,6 +3,7 @@
 from random import Random
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 LABELS = pa.schema({"doc_id": pa.int64(), "label": pa.int32()})
@@ -33,6 +34,11 @@ def with_clashing_columns(docs):
     return docs.selectExpr("*", *(f"'mine' AS `{name}`" for name in [*CLASHING, "a.b"]))
 
 
+def with_broken_bytes(docs):
+    """Document 0 is deliberately corrupted by a first byte that is not UTF-8."""
+    return docs.withColumn("text", F.expr("if(doc_id = 0, concat(string(X'FF20'), text), text)"))
+
+
 def assert_columns_untouched(result, docs, replaced=()):
     assert result.columns[: len(docs.columns)] == docs.columns
     kept = [name for name in CLASHING if name not in replaced]

@@ -20,6 +20,7 @@ from tests.llm.corpus import (
     frame,
     numbered,
     prose,
+    with_broken_bytes,
     with_clashing_columns,
 )
 
@@ -96,7 +97,7 @@ def test_leaks_are_verified_by_question_and_answer(spark, max_index_chars):
         " ".join(reversed(whole[4].split())),
         f"{prose(5)} {' '.join(whole[5].split()[:7])}",
     ]
-    docs = with_clashing_columns(frame(spark, numbered(texts) * 2 + ODD_ROWS))
+    docs = with_clashing_columns(with_broken_bytes(frame(spark, numbered(texts) * 2 + ODD_ROWS)))
     odd_items = [items[0], (20, None, None), (21, "", "?"), (22, "ba", None), (None, whole[8], "")]
     leaks = find_leaks(docs, frame(spark, items + odd_items, ITEMS), LeakLimits(), max_index_chars)
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from stockloom.llm import queries
-from stockloom.llm.pii import replace_personal_data
+from stockloom.llm.pii import find_entities, replace_personal_data
 from stockloom.llm.pii_detection import Detector, luhn_remainder
 from stockloom.llm.pii_surrogates import draw_surrogate, spelt_like
 from tests.helpers import assert_same_rows, values
@@ -14,6 +14,7 @@ from tests.llm.corpus import (
     assert_columns_untouched,
     frame,
     numbered,
+    with_broken_bytes,
     with_clashing_columns,
 )
 
@@ -34,6 +35,7 @@ def shape(text):
     [
         ("mail {}.", "Jo.Doe+1@mail7.example.com", "email"),
         ("call +1 {},", "(017) 555-7713", "phone"),
+        ("call {}", "202 555 0143", "phone"),
         ("call +33 {}", "6 12 34 56 78", "phone"),
         ("call +1{}", "2025550143", "phone"),
         ("from {}.", "192.0.2.44", "ipv4"),
@@ -56,7 +58,7 @@ def test_a_surrogate_has_the_format_of_its_entity(context, written, kind):
 
 def test_look_alikes_are_left_alone():
     text = "v1.2.3.4.5 at 12:30:45 on 2024-01-31, 999.1.1.1, 1234567890123, a@b."
-    assert found_in(text) == found_in("Paul said Mary Mary") == []
+    assert found_in(text) == found_in("Paul said Mary Mary, in dead::beef:cafe") == []
     assert found_in("a" * 200_000 + "@" + "1" * 200_000) == []
     assert found_in("via 2001:DB8::0001.") == [("2001:DB8::0001", "ipv6")]
 
@@ -115,6 +117,11 @@ def test_a_crowded_format_keeps_its_entities_distinct(spark):
     assert len(set(singles) - set(originals)) == len(originals)
 
 
+def test_bytes_that_are_not_utf8_hide_nothing(spark):
+    docs = with_broken_bytes(frame(spark, numbered(["ann@example.org"])))
+    assert values(find_entities(docs, DETECTOR), "value") == [("ann@example.org",)]
+
+
 def test_empty_table(spark):
     assert replace_personal_data(frame(spark, []), KEY).isEmpty()
 

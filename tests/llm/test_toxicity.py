@@ -18,6 +18,7 @@ from tests.llm.corpus import (
     frame,
     numbered,
     prose,
+    with_broken_bytes,
     with_clashing_columns,
 )
 
@@ -65,7 +66,7 @@ def test_a_word_with_one_context_is_likely_only_there(model):
 
 
 def test_unlabelled_and_odd_rows_are_scored(docs, model):
-    scored = score_toxicity(docs, model)
+    scored = score_toxicity(with_broken_bytes(docs), model)
     scores = values(scored, "doc_id", "score")
     assert len(scores) == 400 + len(ODD_ROWS) and all(0 <= score <= 1 for _, score in scores)
     assert {n for n, score in scores if score >= 0.5} == set(range(0, 400, 5))
