@@ -28,7 +28,8 @@ from stockloom.sources.scratch import materialize
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
 MIN_BIGRAM_COUNT = 3
-# A word is distinctive when its G statistic and the log of its rate ratio both reach these limits.
+# The least G statistic and log rate ratio of a distinctive word. It must stand out by its contexts
+# as well as by its documents, because the near copies of one text add documents but no contexts.
 MIN_EVIDENCE = 15.0
 MIN_LOG_RATIO = 2.0
 # Every text is scored as if it had this many words.
@@ -88,18 +89,17 @@ def _class_matrix(table: pa.Table) -> np.ndarray:
     return np.array([table[name].to_numpy() for name in CLASSES], float)
 
 
-def _with_evidence(word_counts: DataFrame, toxic_share: float) -> DataFrame:
-    """Add ``pooled``, and ``evidence``: the G statistic of a distinctive word, else null."""
+def _evidence(ordinary_total: float, toxic_total: float) -> Column:
+    """The G statistic of a row's two counts against their totals; 0 if its rates differ little."""
     pooled = F.col("ordinary") + F.col("toxic")
+    toxic_share = (toxic_total + 0.5) / (ordinary_total + toxic_total + 1)
     shares = {"ordinary": 1 - toxic_share, "toxic": toxic_share}
     surprise = sum(
         F.col(name) * F.log(F.greatest(name, F.lit(1)) / (pooled * expected))
         for name, expected in shares.items()
     )
     ordinary, toxic = (F.col(name) / expected + 0.5 for name, expected in shares.items())
-    distinctive = (2 * surprise >= MIN_EVIDENCE) & (F.abs(F.log(toxic / ordinary)) >= MIN_LOG_RATIO)
-    evidence = F.when(distinctive, 2 * surprise)
-    return word_counts.withColumns({"pooled": pooled, "evidence": evidence})
+    return F.when(F.abs(F.log(toxic / ordinary)) >= MIN_LOG_RATIO, 2 * surprise).otherwise(0.0)
 
 
 def _bigrams(sample: DataFrame) -> DataFrame:
@@ -115,37 +115,36 @@ def _bigrams(sample: DataFrame) -> DataFrame:
 
 
 def _own_probabilities(
-    sample: DataFrame, distinctive: DataFrame, max_bigrams: int
+    sample: DataFrame, candidates: DataFrame, max_bigrams: int
 ) -> tuple[pa.Table, pa.Table]:
-    """The discounted terms of both levels: for the distinctive words, and for their bigrams."""
+    """The discounted terms of the candidate words that prove distinctive, and of their bigrams."""
 
     def discounted(name: str, total: Column) -> Column:
         return share(F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)), total).alias(name)
 
     bigrams = _bigrams(sample)
-    marked = bigrams.join(F.broadcast(distinctive.withColumn("own", F.col("word"))), "word", "left")
+    marked = bigrams.join(F.broadcast(candidates.withColumn("own", F.col("word"))), "word", "left")
     counts = materialize(
         marked.groupBy("previous", F.col("own").alias("word")).agg(*_class_counts())
     )
-    is_own = F.col("word").isNotNull()
 
     # The margin keeps the estimate above the true number, so that some mass is always left over.
     estimates = bigrams.groupBy("label").agg(F.approx_count_distinct("pair", 0.01) * 1.05 + 1)
-    types = dict(estimates.collect())
+    types = dict.fromkeys(CLASSES, 1) | {CLASSES[label]: n for label, n in estimates.collect()}
     contexts = (
-        counts.where(is_own)
+        counts.where("word IS NOT NULL")
         .groupBy("word")
         .agg(*(F.count_if(F.col(name) > 0).alias(name) for name in CLASSES))
     )
-    lower = contexts.select(
-        "word", *(discounted(name, F.lit(types.get(at, 1))) for at, name in enumerate(CLASSES))
-    )
+    distinctive = contexts.where(_evidence(*types.values()) >= MIN_EVIDENCE)
+    lower = distinctive.select("word", *(discounted(name, F.lit(types[name])) for name in CLASSES))
 
     pooled = F.col("ordinary") + F.col("toxic")
     totals = with_group_figures(counts, ["previous"], **{f"all_{n}": F.sum(n) for n in CLASSES})
-    common = totals.where(is_own & (pooled >= MIN_BIGRAM_COUNT))
     higher = (
-        common.orderBy(pooled.desc(), "previous", "word")
+        totals.where(pooled >= MIN_BIGRAM_COUNT)
+        .join(F.broadcast(distinctive), "word", "left_semi")
+        .orderBy(pooled.desc(), "previous", "word")
         .limit(max_bigrams)
         .select("previous", "word", *(discounted(name, F.col(f"all_{name}")) for name in CLASSES))
     )
@@ -195,13 +194,17 @@ def learn_toxicity_model(
     uses = sample.select("label", F.explode(F.array_distinct("words")).alias("word"))
     word_counts = materialize(uses.groupBy("word").agg(*_class_counts()))
     ordinary, toxic = (total or 0 for total in word_counts.agg(*map(F.sum, CLASSES)).first())
-    weighed = _with_evidence(word_counts, (toxic + 0.5) / (ordinary + toxic + 1))
+    weighed = word_counts.select(
+        "word",
+        (F.col("ordinary") + F.col("toxic")).alias("pooled"),
+        (_evidence(ordinary, toxic) >= MIN_EVIDENCE).alias("stands_out"),
+    )
     listed = materialize(
-        weighed.orderBy(F.desc("evidence"), F.desc("pooled"), "word").limit(max_words)
+        weighed.orderBy(F.desc("stands_out"), F.desc("pooled"), "word").limit(max_words)
     )
 
-    distinctive = listed.where(F.col("evidence").isNotNull()).select("word")
-    lower, higher = _own_probabilities(sample, distinctive, max_bigrams)
+    candidates = listed.where("stands_out").select("word")
+    lower, higher = _own_probabilities(sample, candidates, max_bigrams)
     words = listed.select("word", "pooled").toArrow()
     unlisted = ordinary + toxic - words["pooled"].to_numpy().sum()
     prior = float(np.log((n_toxic + 0.5) / (n_ordinary + 1)))

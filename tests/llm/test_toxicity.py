@@ -22,7 +22,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
-INSULTS = ["grubwit", "Snarlpot!", "mudbrain", "you dolt"]
+INSULTS = ["grubwit", "Grubwit!", "dolt", *["you dolt"] * 4]
 
 
 def text_of(n):
@@ -57,12 +57,22 @@ def test_both_models_are_distributions_after_any_word(model):
         assert chances.min() >= 0 and chances.sum(axis=1) == pytest.approx([1, 1])
 
 
-def test_a_word_with_one_context_is_likely_only_there(model):
+def test_a_word_with_few_contexts_is_likely_only_in_them(model):
     ids = {word: at for at, word in enumerate(model.vocabulary.to_pylist())}
     previous = np.array([ids["you"], len(ids), len(ids)])
     words = np.array([ids["dolt"], ids["dolt"], ids["grubwit"]])
     in_context, out_of_context, versatile = model.probabilities(previous, words)[1]
-    assert in_context > 0.9 and out_of_context < versatile / 20
+    # The word is in more documents than the versatile one, but in fewer contexts.
+    assert in_context > 0.9 and out_of_context < versatile
+
+
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    copies = [f"{prose('copied')} grubwit {n}" for n in range(40)]
+    docs = frame(spark, numbered([*map(text_of, range(300)), *copies, prose("copied")]))
+    labels = frame(spark, [(n, int(n % 5 == 0 or n >= 300)) for n in range(340)], LABELS)
+    scored = score_toxicity(docs, learn_toxicity_model(docs, labels))
+    scores = dict(values(scored, "doc_id", "score"))
+    assert scores[339] > 0.5 > scores[340]
 
 
 def test_unlabelled_and_odd_rows_are_scored(docs, model):
