@@ -196,7 +196,9 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(list(records_of(batch[run].to_pylist())), _RECORDS)
 
     ranges = captures.select("url", "archive", "offset", "length")
-    neighbours = ranges.repartition("archive", F.floor(F.col("offset") / READ_SPAN_BYTES))
+    # Left to itself, Spark would size the tasks by these narrow rows, not by the bytes they name.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    neighbours = ranges.repartition(tasks, "archive", F.floor(F.col("offset") / READ_SPAN_BYTES))
     ordered = neighbours.sortWithinPartitions("archive", "offset")
     return ordered.mapInArrow(read, from_arrow_schema(_RECORDS))
 
