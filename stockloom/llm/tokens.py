@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2**20
 # Outside ASCII: a character that is a word by itself, or one that is no part of any word.
 _WIDE_BREAKS = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\p{L}\p{M}\p{N}\x00-\x7f]"
 _ASCII_BREAKS = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
