@@ -80,5 +80,6 @@ def drop_near_duplicates(
     key = spare_name(docs, "row_key")
     groups = _grouped(docs, shingle_words, max_distance).groupBy("group")
     staying = groups.agg(F.min(rank).row_key.alias(key))
-    once = docs.withColumn(key, row_key()).dropDuplicates([key])
+    # With keys of exactly one type, the join reuses the shuffle that drops the repeats.
+    once = docs.withColumn(key, row_key().cast(staying.schema[key].dataType)).dropDuplicates([key])
     return once.join(staying, key, "left_semi").drop(key)
