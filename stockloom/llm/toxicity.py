@@ -9,6 +9,9 @@ A class keeps its own counts only for words that the labels show to be used very
 for the bigrams that end in them and are not rare. All other mass backs off to counts pooled over
 both classes. Chance differences in rare expressions, which would otherwise drown the signal, thus
 cancel out of the ratio. An expression counts once per document, however often it is repeated.
+
+Words too rare to be judged alone pool their counts under their stem, their first few letters. So
+the many inflected forms of an insult are learned together, and an unseen form is recognised.
 """
 
 from dataclasses import dataclass
@@ -27,7 +30,9 @@ from stockloom.sources.scratch import materialize
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
+MIN_WORD_COUNT = 5
 MIN_BIGRAM_COUNT = 3
+STEM_LETTERS = 5
 # The least G statistic and log rate ratio of a distinctive word. It must stand out by its contexts
 # as well as by its documents, because the near copies of one text add documents but no contexts.
 MIN_EVIDENCE = 15.0
@@ -35,11 +40,12 @@ MIN_LOG_RATIO = 2.0
 # Every text is scored as if it had this many words.
 STANDARD_LENGTH = 300
 _START = "^"
+_STEM_MARK = "*"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both models over one vocabulary, whose length is the id of every unknown word.
+    """Both models over one vocabulary of words and stems, whose length is the id of all others.
 
     ``unigrams``, ``bigrams`` and ``rests`` have a row per class.
     """
@@ -60,9 +66,19 @@ class ToxicityModel:
         chances[:, seen] += self.bigrams[:, places[seen]]
         return chances
 
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's id, or its stem's if the word is not listed, and each text's offset."""
+        words, unknown = tokenize(texts), len(self.vocabulary)
+        ids, offsets = word_ids(words, self.vocabulary)
+        rare = np.flatnonzero(ids == unknown)
+        beginnings = pc.utf8_slice_codeunits(words.values.take(rare), 0, STEM_LETTERS)
+        stems = pc.binary_join_element_wise(beginnings, _STEM_MARK, "")
+        ids[rare] = pc.index_in(stems, self.vocabulary).fill_null(unknown).to_numpy()
+        return ids, offsets
+
     def mean_log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """For each class, each text's log-likelihood per word; 0 without words."""
-        words, offsets = word_ids(tokenize(texts), self.vocabulary)
+        words, offsets = self.ids(texts)
         lengths = np.diff(offsets)
         starts = offsets[:-1][lengths > 0]
         previous = np.roll(words, 1)
@@ -81,6 +97,10 @@ def _words(text: Column) -> Column:
     return words(text)
 
 
+def _stem(word: Column) -> Column:
+    return F.concat(F.substring(word, 1, STEM_LETTERS), F.lit(_STEM_MARK))
+
+
 def _class_counts() -> list[Column]:
     return [F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(CLASSES)]
 
@@ -102,6 +122,15 @@ def _evidence(ordinary_total: float, toxic_total: float) -> Column:
     return F.when(F.abs(F.log(toxic / ordinary)) >= MIN_LOG_RATIO, 2 * surprise).otherwise(0.0)
 
 
+def _most_telling(word_counts: DataFrame, stands_out: Column, max_words: int) -> DataFrame:
+    """``word``, ``pooled`` and ``stands_out`` of the words and stems that the model lists."""
+    word, pooled = F.col("word"), F.col("ordinary") + F.col("toxic")
+    entry = F.when(stands_out | (pooled >= MIN_WORD_COUNT), word).otherwise(_stem(word))
+    entries = word_counts.groupBy(entry.alias("word")).agg(*(F.sum(n).alias(n) for n in CLASSES))
+    weighed = entries.select("word", pooled.alias("pooled"), stands_out.alias("stands_out"))
+    return weighed.orderBy(F.desc("stands_out"), F.desc("pooled"), "word").limit(max_words)
+
+
 def _bigrams(sample: DataFrame) -> DataFrame:
     """``label``, ``previous`` and ``word``, once for each document that has the pair."""
     before = F.slice(F.array_prepend("words", _START), 1, F.size("words"))
@@ -115,15 +144,18 @@ def _bigrams(sample: DataFrame) -> DataFrame:
 
 
 def _own_probabilities(
-    sample: DataFrame, candidates: DataFrame, max_bigrams: int
+    sample: DataFrame, listed: DataFrame, max_bigrams: int
 ) -> tuple[pa.Table, pa.Table]:
-    """The discounted terms of the candidate words that prove distinctive, and of their bigrams."""
+    """The discounted terms of the listed words that prove distinctive, and of their bigrams."""
 
     def discounted(name: str, total: Column) -> Column:
         return share(F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)), total).alias(name)
 
     bigrams = _bigrams(sample)
-    marked = bigrams.join(F.broadcast(candidates.withColumn("own", F.col("word"))), "word", "left")
+    known = bigrams.join(F.broadcast(listed.select("word", "pooled")), "word", "left")
+    entry = F.when(F.isnull("pooled"), _stem(F.col("word"))).otherwise(F.col("word"))
+    candidates = listed.where("stands_out").select(F.col("word").alias("own"))
+    marked = known.join(F.broadcast(candidates), entry == F.col("own"), "left")
     counts = materialize(
         marked.groupBy("previous", F.col("own").alias("word")).agg(*_class_counts())
     )
@@ -194,17 +226,10 @@ def learn_toxicity_model(
     uses = sample.select("label", F.explode(F.array_distinct("words")).alias("word"))
     word_counts = materialize(uses.groupBy("word").agg(*_class_counts()))
     ordinary, toxic = (total or 0 for total in word_counts.agg(*map(F.sum, CLASSES)).first())
-    weighed = word_counts.select(
-        "word",
-        (F.col("ordinary") + F.col("toxic")).alias("pooled"),
-        (_evidence(ordinary, toxic) >= MIN_EVIDENCE).alias("stands_out"),
-    )
-    listed = materialize(
-        weighed.orderBy(F.desc("stands_out"), F.desc("pooled"), "word").limit(max_words)
-    )
+    stands_out = _evidence(ordinary, toxic) >= MIN_EVIDENCE
+    listed = materialize(_most_telling(word_counts, stands_out, max_words))
 
-    candidates = listed.where("stands_out").select("word")
-    lower, higher = _own_probabilities(sample, candidates, max_bigrams)
+    lower, higher = _own_probabilities(sample, listed, max_bigrams)
     words = listed.select("word", "pooled").toArrow()
     unlisted = ordinary + toxic - words["pooled"].to_numpy().sum()
     prior = float(np.log((n_toxic + 0.5) / (n_ordinary + 1)))

@@ -75,6 +75,16 @@ def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert scores[339] > 0.5 > scores[340]
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    forms = {n: f"grübwit{n}" for n in range(0, 400, 5)}
+    # A common word is judged by itself, whichever letters it begins with.
+    texts = [f"{prose(n)} {forms.get(n, 'grübwiese')}" for n in range(400)]
+    docs = frame(spark, numbered(texts))
+    labels = frame(spark, [(n, int(n in forms)) for n in range(300)], LABELS)
+    scored = score_toxicity(docs, learn_toxicity_model(docs, labels))
+    assert {n for (n,) in values(scored.where("score >= 0.5"), "doc_id")} == set(forms)
+
+
 def test_unlabelled_and_odd_rows_are_scored(docs, model):
     scored = score_toxicity(with_broken_bytes(docs), model)
     scores = values(scored, "doc_id", "score")
