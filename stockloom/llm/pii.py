@@ -2,7 +2,7 @@
 
 All mentions of an entity get one surrogate, and no surrogate equals another entity's or any value
 found in the corpus. A first draw follows from the key alone, so tasks can make it by themselves.
-Only the few entities whose first draw collided have to be joined to their documents.
+Only the few entities whose first draw does not stand have to be joined to their documents.
 """
 
 from collections.abc import Iterator
@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from stockloom.llm.expressions import decodable_text, join_on_row_key, row_key
 from stockloom.llm.pii_detection import Detector, Mention
 from stockloom.llm.pii_surrogates import draw_surrogate, spelt_like
-from stockloom.operators.keyed import join_with_nulls
+from stockloom.operators.keyed import join_with_nulls, overlay
 from stockloom.sources.scratch import materialize
 
 MAX_ATTEMPTS = 64
@@ -76,6 +76,18 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     raise RuntimeError(f"some entities found no free surrogate in {MAX_ATTEMPTS} attempts")
 
 
+def _overruled(assigned: DataFrame) -> DataFrame:
+    """The entities that do not keep their first draw, each with its ``surrogate``.
+
+    Besides those that collided, these are given names of untold gender, as after "Dr.". Where the
+    corpus knows such a name under just one gender, both are one entity.
+    """
+    gendered = assigned.where(F.col("kind").isin("female_name", "male_name")).groupBy("value")
+    uses = gendered.agg(F.count("*").alias("genders"), F.min("surrogate").alias("surrogate"))
+    shared = uses.where("genders = 1").withColumn("kind", F.lit("neutral_name")).drop("genders")
+    return overlay(assigned.where("attempt > 0").drop("attempt"), shared, _ENTITY)
+
+
 def _rewrite(text: str, mentions: list[Mention], key: bytes, redrawn: dict) -> dict:
     pieces, spans, copied, length = [], [], 0, 0
     for start, end, kind, value in mentions:
@@ -110,8 +122,8 @@ def replace_personal_data(
         return pa.array(results, _REWRITTEN)
 
     entities = materialize(find_entities(docs, detector))
-    collided = assign_surrogates(entities, key).where(F.col("attempt") > 0)
-    per_document = join_with_nulls(entities, collided, _ENTITY).groupBy("row_key")
+    overruled = _overruled(assign_surrogates(entities, key))
+    per_document = join_with_nulls(entities, overruled, _ENTITY).groupBy("row_key")
     exceptions = per_document.agg(F.collect_set(F.struct(*_ENTITY, "surrogate")).alias("redrawn"))
     joined, name = join_on_row_key(docs, materialize(exceptions), "left")
     rewritten = joined.withColumn(name, rewrite(decodable_text(), F.col(name).redrawn))

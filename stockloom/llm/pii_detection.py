@@ -28,6 +28,16 @@ TITLES = {
     "male": "Mr Sir Herr Herrn Monsieur Señor Sr Господин господин Κύριος κύριος",
     "neutral": "Dr Prof",
 }
+# Common family names of one character. The given name follows them without a space.
+CHINESE_SURNAMES = "王李张張刘劉陈陳杨楊黄黃赵趙吴吳周徐孙孫朱胡郭林罗羅郑鄭梁宋"
+KOREAN_SURNAMES = "김이박최정강조윤장임"
+# Such a name before a form of address, by the gender that this tells.
+_UNSPACED_NAMES = {
+    "female": re.compile(rf"[{CHINESE_SURNAMES}][\u4e00-\u9fff]{{0,2}}?(?=女士|小姐|太太)"),
+    "male": re.compile(rf"[{CHINESE_SURNAMES}][\u4e00-\u9fff]{{0,2}}?(?=先生)"),
+    "neutral": re.compile(rf"\b[{KOREAN_SURNAMES}][가-힣]{{2}}(?= 씨)"),
+}
+_UNSPACED_SURNAME = re.compile(f"[{CHINESE_SURNAMES}{KOREAN_SURNAMES}]")
 
 # The group ``value`` is what gets replaced. Where two matches overlap, the earlier kind wins.
 _FORMATS = [
@@ -89,8 +99,27 @@ def _normalised(kind: str, written: str) -> str | None:
     return None if kind == "iban" and iban_remainder(value) != 1 else value.lower()
 
 
+def _unspaced_names(text: str) -> Iterator[Mention]:
+    """Chinese and Korean names that are addressed, and all other uses of such a full name."""
+    if not _UNSPACED_SURNAME.search(text):
+        return
+    genders, addressed = {}, set()
+    for gender, pattern in _UNSPACED_NAMES.items():
+        for name in pattern.finditer(text):
+            genders.setdefault(name[0], gender)
+            addressed.add(name.start())
+    for surname in _UNSPACED_SURNAME.finditer(text):
+        start, end = surname.span()
+        readings = (text[end : end + length] for length in (2, 1))
+        given = next((reading for reading in readings if surname[0] + reading in genders), "")
+        if given or start in addressed:
+            yield Mention(start, end, "surname", surname[0])
+        if given:
+            yield Mention(end, end + len(given), f"{genders[surname[0] + given]}_name", given)
+
+
 class Detector:
-    """Finds the formats above, and names that follow a title or begin with a known given name."""
+    """Finds the formats above, and names that have a title or begin with a known given name."""
 
     def __init__(self, given_names: Mapping[str, str] = GIVEN_NAMES) -> None:
         self._formats = [(kind, re.compile(pattern)) for kind, pattern in _FORMATS]
@@ -103,12 +132,12 @@ class Detector:
         }
         openers = "|".join(map(re.escape, [*self._titles, *self._given]))
         self._opener = re.compile(rf"(?:{openers})\.? ")
-        self.trigger = rf"[0-9@]|{self._opener.pattern}"
+        self.trigger = rf"[0-9@]|{self._opener.pattern}|{_UNSPACED_SURNAME.pattern}"
 
     def mentions(self, text: str) -> list[Mention]:
         """All mentions in order, none overlapping. A text without ``trigger`` has none."""
         claimed, found = bytearray(len(text)), []
-        for mention in (*self._formatted(text), *self._names(text)):
+        for mention in (*self._formatted(text), *self._names(text), *_unspaced_names(text)):
             if not any(claimed[mention.start : mention.end]):
                 claimed[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
                 found.append(mention)

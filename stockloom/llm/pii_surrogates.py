@@ -38,6 +38,18 @@ _ENDINGS = {
         "female_surname": "οπούλου άκη",
     },
 }
+# Per script that writes a syllable as one character: characters usual in each kind of name.
+_SYLLABLES = {
+    "CJK": {
+        "female_name": "芳娜静丽艳娟霞燕玲萍婷雪琳慧",
+        "male_name": "伟强磊军勇杰涛超刚鹏辉斌浩峰",
+        "surname": "钱冯褚卫蒋沈韩秦许吕施孔曹严魏陶姜戚谢邹",
+    },
+    "HANGUL": {
+        "neutral_name": "민서수연영우윤은재준지진하현희",
+        "surname": "고권류문배서손송신안양오전한홍황",
+    },
+}
 _FEMALE_SURNAME_ENDINGS = ("ova", "а", "я", "ου", "η")
 # After this many collisions a surrogate grows by a character, so a crowded format cannot run out.
 ATTEMPTS_PER_LENGTH = 4
@@ -70,6 +82,8 @@ def _text_like(value: str, random: Random) -> str:
 
 def _name(kind: str, value: str, extra: int, random: Random) -> str:
     script = _script(value[0])
+    if characters := _SYLLABLES.get(script, {}).get(kind):
+        return "".join(random.choices(characters, k=len(value) + extra))
     if script not in _LETTERS:
         return _text_like(value + value[0] * extra, random)
     if kind == "surname" and value.endswith(_FEMALE_SURNAME_ENDINGS):

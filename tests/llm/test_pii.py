@@ -86,6 +86,33 @@ def test_names_keep_gender_and_script():
         assert all(re.fullmatch(form, draw_surrogate(KEY, *entity, n)) for n in range(20))
 
 
+def test_chinese_and_korean_names_keep_gender_script_and_length():
+    assert found_in("王小明先生见了李女士。王小明不是国王") == [
+        ("王", "surname"),
+        ("小明", "male_name"),
+        ("李", "surname"),
+        ("王", "surname"),
+        ("小明", "male_name"),
+    ]
+    assert found_in("김민수 씨는 김치를 먹는다") == [("김", "surname"), ("민수", "neutral_name")]
+    female, male = (
+        "".join(draw_surrogate(KEY, kind, "小明", n) for n in range(4))
+        for kind in ("female_name", "male_name")
+    )
+    assert re.fullmatch("[\u4e00-\u9fff]{16}", female + male) and not set(female) & set(male)
+    assert re.fullmatch("[가-힣]{2}", draw_surrogate(KEY, "neutral_name", "민수"))
+
+
+def test_a_name_of_untold_gender_follows_the_rest_of_the_corpus(spark):
+    texts = ["Ms. Kim Lee", "Dr. Kim Lee", "Ms. Sam Lee", "Mr. Sam Lee", "Dr. Sam Lee"]
+    docs = frame(spark, numbered([*texts, "王小明先生 王小明"]))
+    replaced = replace_personal_data(docs, KEY).sort("doc_id")
+    told, untold, *ambiguous, (addressed, bare) = (row.text.split() for row in replaced.collect())
+    assert told[1:] == untold[1:] != ["Kim", "Lee"]
+    assert len({given for _, given, _ in ambiguous}) == 3
+    assert addressed == f"{bare}先生" and bare != "王小明"
+
+
 def test_mentions_of_one_entity_agree_across_documents(spark):
     texts = [
         "Mary Stone|+1 (202) 555-0143|ann@example.org|bob@example.org",
