@@ -39,6 +39,7 @@ MIN_EVIDENCE = 15.0
 MIN_LOG_RATIO = 2.0
 # Every text is scored as if it had this many words.
 STANDARD_LENGTH = 300
+_SKETCH_BITS = 14
 _START = "^"
 _STEM_MARK = "*"
 
@@ -131,13 +132,26 @@ def _most_telling(word_counts: DataFrame, stands_out: Column, max_words: int) ->
     return weighed.orderBy(F.desc("stands_out"), F.desc("pooled"), "word").limit(max_words)
 
 
+def _previous_words() -> Column:
+    return F.slice(F.array_prepend("words", _START), 1, F.size("words")).alias("previous")
+
+
+def _bigram_types(sample: DataFrame) -> dict[str, float]:
+    """How many different bigrams each class has, by a sketch.
+
+    The margin keeps the estimate above the true number, so that some mass is always left over.
+    """
+    pairs = sample.select("label", F.inline(F.arrays_zip(_previous_words(), "words")))
+    sketch = F.hll_sketch_agg(F.xxhash64("previous", "words"), _SKETCH_BITS)
+    estimates = pairs.groupBy("label").agg(F.hll_sketch_estimate(sketch) * 1.05 + 1)
+    return dict.fromkeys(CLASSES, 1) | {CLASSES[label]: n for label, n in estimates.collect()}
+
+
 def _bigrams(sample: DataFrame) -> DataFrame:
     """``label``, ``previous`` and ``word``, once for each document that has the pair."""
-    before = F.slice(F.array_prepend("words", _START), 1, F.size("words"))
-    pairs = F.array_distinct(F.zip_with(before, "words", lambda v, w: F.concat_ws(" ", v, w)))
-    return sample.select("label", F.explode(pairs).alias("pair")).select(
+    pairs = F.zip_with(_previous_words(), "words", lambda v, w: F.concat_ws(" ", v, w))
+    return sample.select("label", F.explode(F.array_distinct(pairs)).alias("pair")).select(
         "label",
-        "pair",
         F.substring_index("pair", " ", 1).alias("previous"),
         F.substring_index("pair", " ", -1).alias("word"),
     )
@@ -151,18 +165,16 @@ def _own_probabilities(
     def discounted(name: str, total: Column) -> Column:
         return share(F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)), total).alias(name)
 
-    bigrams = _bigrams(sample)
-    known = bigrams.join(F.broadcast(listed.select("word", "pooled")), "word", "left")
-    entry = F.when(F.isnull("pooled"), _stem(F.col("word"))).otherwise(F.col("word"))
+    known = _bigrams(sample).join(F.broadcast(listed), "word", "left")
+    word, stands_out = F.col("word"), F.col("stands_out")
+    entry = F.when(stands_out, word).when(stands_out.isNull(), _stem(word))
     candidates = listed.where("stands_out").select(F.col("word").alias("own"))
     marked = known.join(F.broadcast(candidates), entry == F.col("own"), "left")
     counts = materialize(
         marked.groupBy("previous", F.col("own").alias("word")).agg(*_class_counts())
     )
 
-    # The margin keeps the estimate above the true number, so that some mass is always left over.
-    estimates = bigrams.groupBy("label").agg(F.approx_count_distinct("pair", 0.01) * 1.05 + 1)
-    types = dict.fromkeys(CLASSES, 1) | {CLASSES[label]: n for label, n in estimates.collect()}
+    types = _bigram_types(sample)
     contexts = (
         counts.where("word IS NOT NULL")
         .groupBy("word")
