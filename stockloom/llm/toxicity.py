@@ -14,102 +14,53 @@ Words too rare to be judged alone pool their counts under their stem, their firs
 the many inflected forms of an insult are learned together, and an unseen form is recognised.
 """
 
+import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.llm.expressions import decodable_text, share, sigmoid, spare_name, text_or_empty
+from stockloom.llm.bigram_models import (
+    MAX_BROADCAST_BYTES,
+    START,
+    UNKNOWN,
+    BigramModels,
+    bytes_in_memory,
+    previous_words,
+    stem,
+    with_log_likelihoods,
+    with_words,
+)
+from stockloom.llm.expressions import share, sigmoid, text_or_empty
 from stockloom.llm.labelled import labelled_texts
-from stockloom.llm.tokens import text_slices, tokenize, word_ids
-from stockloom.operators.keyed import with_group_figures
+from stockloom.operators.keyed import join_with_nulls, with_group_figures
 from stockloom.sources.scratch import materialize
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
 MIN_WORD_COUNT = 5
 MIN_BIGRAM_COUNT = 3
-STEM_LETTERS = 5
 # The least G statistic and log rate ratio of a distinctive word. It must stand out by its contexts
 # as well as by its documents, because the near copies of one text add documents but no contexts.
 MIN_EVIDENCE = 15.0
 MIN_LOG_RATIO = 2.0
 # Every text is scored as if it had this many words.
 STANDARD_LENGTH = 300
-_SKETCH_BITS = 14
-_START = "^"
-_STEM_MARK = "*"
+_SKETCH_ERROR = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both models over one vocabulary of words and stems, whose length is the id of all others.
+    """The two language models, and the log-odds of a toxic label among their examples."""
 
-    ``unigrams``, ``bigrams`` and ``rests`` have a row per class.
-    """
-
-    vocabulary: pa.Array
-    unigrams: np.ndarray
-    bigram_keys: np.ndarray
-    bigrams: np.ndarray
-    rests: np.ndarray
+    language: BigramModels
     prior_log_odds: float
 
-    def probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """For each class, the chance of each word id after the previous one."""
-        chances = self.rests.take(previous, axis=1) * self.unigrams.take(words, axis=1)
-        keys = previous * self.rests.shape[1] + words
-        places = pc.index_in(keys, pa.array(self.bigram_keys)).fill_null(-1).to_numpy()
-        seen = np.flatnonzero(places >= 0)
-        chances[:, seen] += self.bigrams[:, places[seen]]
-        return chances
-
-    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's id, or its stem's if the word is not listed, and each text's offset."""
-        words, unknown = tokenize(texts), len(self.vocabulary)
-        ids, offsets = word_ids(words, self.vocabulary)
-        rare = np.flatnonzero(ids == unknown)
-        beginnings = pc.utf8_slice_codeunits(words.values.take(rare), 0, STEM_LETTERS)
-        stems = pc.binary_join_element_wise(beginnings, _STEM_MARK, "")
-        ids[rare] = pc.index_in(stems, self.vocabulary).fill_null(unknown).to_numpy()
-        return ids, offsets
-
-    def mean_log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """For each class, each text's log-likelihood per word; 0 without words."""
-        words, offsets = self.ids(texts)
-        lengths = np.diff(offsets)
-        starts = offsets[:-1][lengths > 0]
-        previous = np.roll(words, 1)
-        previous[starts] = self.vocabulary.index(_START).as_py()
-        sums = np.zeros((len(CLASSES), len(texts)))
-        logs = np.log(self.probabilities(previous, words))
-        sums[:, lengths > 0] = np.add.reduceat(logs, starts, axis=1)
-        return sums / np.maximum(lengths, 1)
-
-
-def _words(text: Column) -> Column:
-    @F.arrow_udf("array<string>")
-    def words(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([tokenize(texts[run]) for run in text_slices(texts)])
-
-    return words(text)
-
-
-def _stem(word: Column) -> Column:
-    return F.concat(F.substring(word, 1, STEM_LETTERS), F.lit(_STEM_MARK))
-
 
 def _class_counts() -> list[Column]:
     return [F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(CLASSES)]
 
 
-def _class_matrix(table: pa.Table) -> np.ndarray:
-    return np.array([table[name].to_numpy() for name in CLASSES], float)
-
-
 def _evidence(ordinary_total: float, toxic_total: float) -> Column:
     """The G statistic of a row's two counts against their totals; 0 if its rates differ little."""
     pooled = F.col("ordinary") + F.col("toxic")
@@ -123,33 +74,30 @@ def _evidence(ordinary_total: float, toxic_total: float) -> Column:
     return F.when(F.abs(F.log(toxic / ordinary)) >= MIN_LOG_RATIO, 2 * surprise).otherwise(0.0)
 
 
-def _most_telling(word_counts: DataFrame, stands_out: Column, max_words: int) -> DataFrame:
-    """``word``, ``pooled`` and ``stands_out`` of the words and stems that the model lists."""
+def _entries(word_counts: DataFrame) -> DataFrame:
+    """``word``, ``pooled`` and ``stands_out`` of every word, or of its stem if it is rare."""
+    totals = (total or 0 for total in word_counts.agg(*map(F.sum, CLASSES)).first())
+    stands_out = _evidence(*totals) >= MIN_EVIDENCE
     word, pooled = F.col("word"), F.col("ordinary") + F.col("toxic")
-    entry = F.when(stands_out | (pooled >= MIN_WORD_COUNT), word).otherwise(_stem(word))
+    entry = F.when(stands_out | (pooled >= MIN_WORD_COUNT), word).otherwise(stem(word))
     entries = word_counts.groupBy(entry.alias("word")).agg(*(F.sum(n).alias(n) for n in CLASSES))
-    weighed = entries.select("word", pooled.alias("pooled"), stands_out.alias("stands_out"))
-    return weighed.orderBy(F.desc("stands_out"), F.desc("pooled"), "word").limit(max_words)
-
-
-def _previous_words() -> Column:
-    return F.slice(F.array_prepend("words", _START), 1, F.size("words")).alias("previous")
+    return entries.select("word", pooled.alias("pooled"), stands_out.alias("stands_out"))
 
 
 def _bigram_types(sample: DataFrame) -> dict[str, float]:
-    """How many different bigrams each class has, by a sketch.
+    """How many different bigrams each class has, by a sketch that no order of rows affects.
 
     The margin keeps the estimate above the true number, so that some mass is always left over.
     """
-    pairs = sample.select("label", F.inline(F.arrays_zip(_previous_words(), "words")))
-    sketch = F.hll_sketch_agg(F.xxhash64("previous", "words"), _SKETCH_BITS)
-    estimates = pairs.groupBy("label").agg(F.hll_sketch_estimate(sketch) * 1.05 + 1)
+    pairs = sample.select("label", F.inline(F.arrays_zip(previous_words(), "words")))
+    estimate = F.approx_count_distinct(F.xxhash64("previous", "words"), _SKETCH_ERROR)
+    estimates = pairs.groupBy("label").agg(estimate * 1.05 + 1)
     return dict.fromkeys(CLASSES, 1) | {CLASSES[label]: n for label, n in estimates.collect()}
 
 
 def _bigrams(sample: DataFrame) -> DataFrame:
     """``label``, ``previous`` and ``word``, once for each document that has the pair."""
-    pairs = F.zip_with(_previous_words(), "words", lambda v, w: F.concat_ws(" ", v, w))
+    pairs = F.zip_with(previous_words(), "words", lambda v, w: F.concat_ws(" ", v, w))
     return sample.select("label", F.explode(F.array_distinct(pairs)).alias("pair")).select(
         "label",
         F.substring_index("pair", " ", 1).alias("previous"),
@@ -157,115 +105,99 @@ def _bigrams(sample: DataFrame) -> DataFrame:
     )
 
 
-def _own_probabilities(
-    sample: DataFrame, listed: DataFrame, max_bigrams: int
-) -> tuple[pa.Table, pa.Table]:
-    """The discounted terms of the listed words that prove distinctive, and of their bigrams."""
+def _bigram_counts(sample: DataFrame, entries: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """Each class's count of ``previous`` and ``word``, null unless its entry stands out."""
+    sides = entries, entries.where("stands_out").select(F.col("word").alias("own"))
+    fits = bytes_in_memory(entries) <= max_broadcast_bytes
+    listed, candidates = map(F.broadcast, sides) if fits else sides
 
-    def discounted(name: str, total: Column) -> Column:
-        return share(F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)), total).alias(name)
+    known = join_with_nulls(_bigrams(sample), listed, ["word"], "left")
+    entry = F.when(F.col("stands_out").isNull(), stem(F.col("word"))).otherwise(F.col("word"))
+    marked = known.join(candidates, entry == F.col("own"), "left")
+    return marked.groupBy("previous", F.col("own").alias("word")).agg(*_class_counts())
+
+
+def _discounted(name: str, total: Column) -> Column:
+    return share(F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)), total).alias(name)
 
-    known = _bigrams(sample).join(F.broadcast(listed), "word", "left")
-    word, stands_out = F.col("word"), F.col("stands_out")
-    entry = F.when(stands_out, word).when(stands_out.isNull(), _stem(word))
-    candidates = listed.where("stands_out").select(F.col("word").alias("own"))
-    marked = known.join(F.broadcast(candidates), entry == F.col("own"), "left")
-    counts = materialize(
-        marked.groupBy("previous", F.col("own").alias("word")).agg(*_class_counts())
-    )
 
-    types = _bigram_types(sample)
+def _own_unigrams(counts: DataFrame, types: dict[str, float]) -> DataFrame:
+    """The discounted share of contexts of each word that its contexts prove distinctive."""
     contexts = (
         counts.where("word IS NOT NULL")
         .groupBy("word")
         .agg(*(F.count_if(F.col(name) > 0).alias(name) for name in CLASSES))
     )
     distinctive = contexts.where(_evidence(*types.values()) >= MIN_EVIDENCE)
-    lower = distinctive.select("word", *(discounted(name, F.lit(types[name])) for name in CLASSES))
+    return distinctive.select("word", *(_discounted(name, F.lit(types[name])) for name in CLASSES))
 
-    pooled = F.col("ordinary") + F.col("toxic")
+
+def _own_bigrams(counts: DataFrame, listed: DataFrame, distinctive: DataFrame) -> DataFrame:
+    """The discounted terms of the bigrams from a listed to a distinctive word that are not rare."""
     totals = with_group_figures(counts, ["previous"], **{f"all_{n}": F.sum(n) for n in CLASSES})
-    higher = (
-        totals.where(pooled >= MIN_BIGRAM_COUNT)
-        .join(F.broadcast(distinctive), "word", "left_semi")
-        .orderBy(pooled.desc(), "previous", "word")
-        .limit(max_bigrams)
-        .select("previous", "word", *(discounted(name, F.col(f"all_{name}")) for name in CLASSES))
+    return (
+        totals.where(F.col("ordinary") + F.col("toxic") >= MIN_BIGRAM_COUNT)
+        .join(distinctive, "word", "left_semi")
+        .join(listed.select(F.col("word").alias("previous")), "previous", "left_semi")
+        .select("previous", "word", *(_discounted(name, F.col(f"all_{name}")) for name in CLASSES))
     )
-    return lower.toArrow(), higher.toArrow()
-
-
-def _assemble(
-    listed: pa.Table, unlisted_count: float, lower: pa.Table, higher: pa.Table, prior: float
-) -> ToxicityModel:
-    vocabulary = pa.array([*listed["word"].to_pylist(), _START], pa.string())
-    size = len(vocabulary) + 1
 
-    def ids(words: pa.ChunkedArray) -> np.ndarray:
-        return pc.index_in(words, vocabulary).to_numpy().astype(np.int64)
 
-    own = np.zeros((len(CLASSES), size))
-    own[:, ids(lower["word"])] = _class_matrix(lower)
-    shared = np.r_[listed["pooled"].to_numpy(), 0, unlisted_count + DISCOUNT]
-    shared[ids(lower["word"])] = DISCOUNT
-    unigrams = own + (1 - own.sum(axis=1, keepdims=True)) * shared / shared.sum()
-
-    higher = higher.filter(pc.is_in(higher["previous"], vocabulary))
-    previous, bigrams = ids(higher["previous"]), _class_matrix(higher)
-    rests = np.array([1.0 - np.bincount(previous, row, size) for row in bigrams])
-    keys = previous * size + ids(higher["word"])
-    return ToxicityModel(vocabulary, unigrams, keys, bigrams, rests, prior)
+def _interpolated(listed: DataFrame, own: DataFrame, bigrams: DataFrame) -> DataFrame:
+    """Each entry's unigrams, filled up from the shared counts, and the rests its bigrams leave."""
+    shared = F.when(F.col("toxic").isNull(), F.col("pooled")).otherwise(DISCOUNT)
+    terms = listed.join(own, "word", "left").withColumn("shared", shared).fillna(0.0, CLASSES)
+    totals = terms.agg(*(F.sum(name).alias(name) for name in ("shared", *CLASSES))).first()
+    backoff = F.col("shared") / totals["shared"]
+    unigrams = ((F.col(name) + (1 - totals[name]) * backoff).alias(name) for name in CLASSES)
+    rests = bigrams.groupBy(F.col("previous").alias("word")).agg(
+        *((1 - F.sum(name)).alias(f"rest_{name}") for name in CLASSES)
+    )
+    return terms.select("word", *unigrams).join(rests, "word", "left").fillna(1.0)
 
 
 def learn_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = 1_000_000,
-    max_words: int = 100_000,
-    max_bigrams: int = 200_000,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> ToxicityModel:
     """Count at most ``max_labelled`` documents of ``labels(doc_id, label)``, where 1 is toxic.
 
-    Equal texts count once. The model lists at most ``max_words`` words, distinctive ones first, and
-    ``max_bigrams`` bigrams; the mass of all others stays in the backoff. Without examples of both
+    Equal texts count once. Every word of those documents enters the models, which are scratch
+    tables of any size; ``max_broadcast_bytes`` changes only the cost. Without examples of both
     labels no word is distinctive, and every text gets the smoothed share of toxic labels.
     """
     texts = labelled_texts(docs, labels, max_labelled).groupBy(text_or_empty().alias("text"))
-    distinct = texts.agg(F.max("label").alias("label"))
-    sample = materialize(distinct.select("label", _words(decodable_text()).alias("words")))
+    sample = materialize(with_words(texts.agg(F.max("label").alias("label")), "label"))
     n_ordinary, n_toxic = sample.agg(*_class_counts()).first()
 
     uses = sample.select("label", F.explode(F.array_distinct("words")).alias("word"))
-    word_counts = materialize(uses.groupBy("word").agg(*_class_counts()))
-    ordinary, toxic = (total or 0 for total in word_counts.agg(*map(F.sum, CLASSES)).first())
-    stands_out = _evidence(ordinary, toxic) >= MIN_EVIDENCE
-    listed = materialize(_most_telling(word_counts, stands_out, max_words))
+    entries = materialize(_entries(materialize(uses.groupBy("word").agg(*_class_counts()))))
+    counts = materialize(_bigram_counts(sample, entries, max_broadcast_bytes))
 
-    lower, higher = _own_probabilities(sample, listed, max_bigrams)
-    words = listed.select("word", "pooled").toArrow()
-    unlisted = ordinary + toxic - words["pooled"].to_numpy().sum()
-    prior = float(np.log((n_toxic + 0.5) / (n_ordinary + 1)))
-    return _assemble(words, unlisted, lower, higher, prior)
+    marks = F.create_map(*map(F.lit, (START, 0.0, UNKNOWN, DISCOUNT)))
+    listed = entries.select("word", "pooled").union(docs.sparkSession.tvf.explode(marks))
+    own = materialize(_own_unigrams(counts, _bigram_types(sample)))
+    bigrams = materialize(_own_bigrams(counts, listed, own))
+    language = BigramModels(CLASSES, materialize(_interpolated(listed, own, bigrams)), bigrams)
+    return ToxicityModel(language, math.log((n_toxic + 0.5) / (n_ordinary + 1)))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Add ``score``, the chance of being toxic, and each class's log-likelihood per word.
 
     A null text, or one without words, has both log-likelihoods at 0, and so the share of toxic
     labels as score. Every row is scored on its own whole text, whatever its id, and other columns
-    pass through.
+    pass through. A model over ``max_broadcast_bytes`` is joined instead of sent to the tasks.
     """
-
-    @F.arrow_udf("ordinary double, toxic double")
-    def likelihoods(texts: pa.Array) -> pa.Array:
-        means = np.hstack([model.mean_log_likelihoods(texts[run]) for run in text_slices(texts)])
-        return pa.StructArray.from_arrays(list(means), CLASSES)
-
-    name = spare_name(docs, "likelihoods")
+    rated, name = with_log_likelihoods(docs, model.language, max_broadcast_bytes)
     ordinary, toxic = (F.col(name)[label] for label in CLASSES)
     results = {
         "score": sigmoid(model.prior_log_odds + STANDARD_LENGTH * (toxic - ordinary)),
         "toxic_log_likelihood": toxic,
         "ordinary_log_likelihood": ordinary,
     }
-    return docs.withColumn(name, likelihoods(decodable_text())).withColumns(results).drop(name)
+    return rated.withColumns(results).drop(name)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from stockloom.llm import queries
+from stockloom.llm.bigram_models import BigramLookup
 from stockloom.llm.tokens import tokenize
 from stockloom.llm.toxicity import learn_toxicity_model, score_toxicity
 from tests.helpers import values
@@ -38,10 +39,19 @@ def docs(spark):
 
 
 @pytest.fixture(scope="module")
-def model(spark, docs):
-    labels = [(n, int(n % 5 == 0)) for n in range(300)]
-    labels += [(9001, 0), (9005, 0), (None, 1), (1, None)]
-    return learn_toxicity_model(docs, frame(spark, labels, LABELS), max_words=1000)
+def labels(spark):
+    marks = [(n, int(n % 5 == 0)) for n in range(300)]
+    return frame(spark, [*marks, (9001, 0), (9005, 0), (None, 1), (1, None)], LABELS)
+
+
+@pytest.fixture(scope="module")
+def model(docs, labels):
+    return learn_toxicity_model(docs, labels)
+
+
+@pytest.fixture(scope="module")
+def lookup(model):
+    return BigramLookup(model.language)
 
 
 def test_tokens_ignore_case_and_punctuation_in_any_script():
@@ -50,22 +60,40 @@ def test_tokens_ignore_case_and_punctuation_in_any_script():
     assert tokenize(texts).to_pylist() == expected
 
 
-def test_both_models_are_distributions_after_any_word(model):
-    words = np.arange(len(model.vocabulary) + 1)
+def test_both_models_are_distributions_after_any_word(lookup):
+    words = np.arange(len(lookup.vocabulary))
     for previous in words:
-        chances = model.probabilities(np.full(len(words), previous), words)
+        chances = lookup.probabilities(np.full(len(words), previous), words)
         assert chances.min() >= 0 and chances.sum(axis=1) == pytest.approx([1, 1])
 
 
-def test_a_word_with_few_contexts_is_likely_only_in_them(model):
-    ids = {word: at for at, word in enumerate(model.vocabulary.to_pylist())}
-    previous = np.array([ids["you"], len(ids), len(ids)])
+def test_a_word_with_few_contexts_is_likely_only_in_them(lookup):
+    ids = {word: at for at, word in enumerate(lookup.vocabulary.to_pylist())}
+    previous = np.array([ids["you"], lookup.unknown, lookup.unknown])
     words = np.array([ids["dolt"], ids["dolt"], ids["grubwit"]])
-    in_context, out_of_context, versatile = model.probabilities(previous, words)[1]
+    in_context, out_of_context, versatile = lookup.probabilities(previous, words)[1]
     # The word is in more documents than the versatile one, but in fewer contexts.
     assert in_context > 0.9 and out_of_context < versatile
 
 
+def test_every_labelled_word_is_in_the_model(lookup):
+    ids, _ = lookup.ids(pa.array(map(text_of, range(300))))
+    assert lookup.unknown not in ids
+    assert lookup.ids(pa.array(["unheard"]))[0].tolist() == [lookup.unknown]
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(docs, labels, model, as_if_large):
+    def figures(scored):
+        names = "score", "toxic_log_likelihood", "ordinary_log_likelihood"
+        return np.array(scored.orderBy("doc_id", "text").select(*names).collect())
+
+    joined_model = learn_toxicity_model(docs, labels, max_broadcast_bytes=0)
+    joined = score_toxicity(with_broken_bytes(docs), joined_model, max_broadcast_bytes=0)
+    assert figures(joined) == pytest.approx(figures(score_toxicity(with_broken_bytes(docs), model)))
+    assert_columns_untouched(joined, docs, replaced=["score"])
+    assert score_toxicity(docs.limit(0), model, max_broadcast_bytes=0).isEmpty()
+
+
 def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     copies = [f"{prose('copied')} grubwit {n}" for n in range(40)]
     docs = frame(spark, numbered([*map(text_of, range(300)), *copies, prose("copied")]))
