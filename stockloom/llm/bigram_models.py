@@ -92,24 +92,33 @@ class BigramLookup:
         chances[:, seen] += self.bigrams[:, places[seen]]
         return chances
 
-    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's id, or its stem's if the word is not listed, and each text's offset."""
-        words = tokenize(texts)
-        ids, offsets = word_ids(words, self.vocabulary)
-        rare = np.flatnonzero(ids == len(self.vocabulary))
-        beginnings = pc.utf8_slice_codeunits(words.values.take(rare), 0, STEM_LETTERS)
+    def ids(self, words: pa.Array) -> np.ndarray:
+        """Each word's id, or its stem's if the word is not listed."""
+        ids = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy().astype(np.int64)
+        rare = np.flatnonzero(ids < 0)
+        beginnings = pc.utf8_slice_codeunits(words.take(rare), 0, STEM_LETTERS)
         stems = pc.binary_join_element_wise(beginnings, _STEM_MARK, "")
         ids[rare] = pc.index_in(stems, self.vocabulary).fill_null(self.unknown).to_numpy()
-        return ids, offsets
+        return ids
 
     def mean_log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """For each class, each text's log-likelihood per word; 0 without words."""
-        words, offsets = self.ids(texts)
+        slices = (tokenize(texts[run]) for run in text_slices(texts))
+        coded = [(words.values.dictionary_encode(), np.array(words.offsets)) for words in slices]
+        # A lookup hashes the whole vocabulary, so all slices share one.
+        ids = self.ids(pa.concat_arrays([words.dictionary for words, _ in coded]))
+        means = []
+        for words, offsets in coded:
+            means.append(self._means(ids[words.indices.to_numpy()], offsets))
+            ids = ids[len(words.dictionary) :]
+        return np.hstack(means)
+
+    def _means(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         lengths = np.diff(offsets)
         starts = offsets[:-1][lengths > 0]
         previous = np.roll(words, 1)
         previous[starts] = self.start
-        sums = np.zeros((len(self.unigrams), len(texts)))
+        sums = np.zeros((len(self.unigrams), len(lengths)))
         logs = np.log(self.probabilities(previous, words))
         sums[:, lengths > 0] = np.add.reduceat(logs, starts, axis=1)
         return sums / np.maximum(lengths, 1)
@@ -120,8 +129,7 @@ def _by_lookup(models: BigramModels) -> Column:
 
     @F.arrow_udf(", ".join(f"{name} double" for name in classes))
     def likelihoods(texts: pa.Array) -> pa.Array:
-        means = np.hstack([lookup.mean_log_likelihoods(texts[run]) for run in text_slices(texts)])
-        return pa.StructArray.from_arrays(list(means), classes)
+        return pa.StructArray.from_arrays(list(lookup.mean_log_likelihoods(texts)), classes)
 
     return likelihoods(decodable_text())
 

@@ -77,9 +77,14 @@ def test_a_word_with_few_contexts_is_likely_only_in_them(lookup):
 
 
 def test_every_labelled_word_is_in_the_model(lookup):
-    ids, _ = lookup.ids(pa.array(map(text_of, range(300))))
-    assert lookup.unknown not in ids
-    assert lookup.ids(pa.array(["unheard"]))[0].tolist() == [lookup.unknown]
+    assert lookup.unknown not in lookup.ids(tokenize(pa.array(map(text_of, range(300)))).values)
+    assert lookup.ids(pa.array(["unheard"])).tolist() == [lookup.unknown]
+
+
+def test_a_text_scores_alike_alone_and_in_a_batch_of_many_slices(lookup):
+    texts = [None, prose(1, 200_000), text_of(5), " " * 2**21, "", prose(2, 200_000), text_of(6)]
+    alone = np.hstack([lookup.mean_log_likelihoods(pa.array([t], pa.string())) for t in texts])
+    assert lookup.mean_log_likelihoods(pa.array(texts)) == pytest.approx(alone)
 
 
 def test_a_model_too_large_to_broadcast_gives_the_same_scores(docs, labels, model, as_if_large):
