@@ -4,6 +4,7 @@ The tables are as large as their counts make them. Where they fit into a task, t
 in one scan. Otherwise their word pairs are joined to the tables, with the same result.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from stockloom.llm.expressions import decodable_text, join_on_row_key, row_key, spare_name
 from stockloom.llm.tokens import text_slices, tokenize, word_ids
@@ -34,11 +36,12 @@ def stem(word: Column) -> Column:
 def with_words(rows: DataFrame, key: str) -> DataFrame:
     """Each row's key, and the ``words`` of its ``text``."""
 
-    @F.arrow_udf("array<string>")
-    def words(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([tokenize(texts[run]) for run in text_slices(texts)])
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[run] for batch in batches for run in text_slices(batch["text"])):
+            yield pa.record_batch([part[key], tokenize(part["text"])], [key, "words"])
 
-    return rows.select(key, words(decodable_text()).alias("words"))
+    schema = rows.select(key).schema.add("words", ArrayType(StringType()))
+    return rows.select(key, decodable_text()).mapInArrow(split, schema)
 
 
 def previous_words() -> Column:
