@@ -5,10 +5,11 @@ Each class's model interpolates three levels::
     P(w | v) = max(count(v w) - D, 0) / count(v .)  +  rest(v) * P(w)
     P(w)     = max(contexts(w) - D, 0) / bigram types  +  rest * shared(w)
 
-A class keeps its own counts only for words that the labels show to be used very differently, and
-for the bigrams that end in them and are not rare. All other mass backs off to counts pooled over
-both classes. Chance differences in rare expressions, which would otherwise drown the signal, thus
-cancel out of the ratio. An expression counts once per document, however often it is repeated.
+A class keeps its own counts for the words and bigrams that the labels show to be used very
+differently, and for the bigrams that end in such words and are not rare. All other mass backs off
+to counts pooled over both classes. Chance differences in rare expressions, which would otherwise
+drown the signal, thus cancel out of the ratio. An expression counts once per document, however
+often it is repeated, and once for all near copies of a document that have the same label.
 
 Words too rare to be judged alone pool their counts under their stem, their first few letters. So
 the many inflected forms of an insult are learned together, and an unseen form is recognised.
@@ -29,24 +30,24 @@ from stockloom.llm.bigram_models import (
     previous_words,
     stem,
     with_log_likelihoods,
-    with_words,
 )
-from stockloom.llm.expressions import share, sigmoid, text_or_empty
+from stockloom.llm.expressions import share, sigmoid
 from stockloom.llm.labelled import labelled_texts
-from stockloom.operators.keyed import join_with_nulls, with_group_figures
+from stockloom.llm.near_copies import grouped_examples, once_per_group
+from stockloom.operators.keyed import join_with_nulls, with_group_figures, with_may_match
 from stockloom.sources.scratch import materialize
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
 MIN_WORD_COUNT = 5
 MIN_BIGRAM_COUNT = 3
-# The least G statistic and log rate ratio of a distinctive word. It must stand out by its contexts
-# as well as by its documents, because the near copies of one text add documents but no contexts.
+# The least G statistic and log rate ratio, by documents, of a word or bigram that stands out.
 MIN_EVIDENCE = 15.0
 MIN_LOG_RATIO = 2.0
 # Every text is scored as if it had this many words.
 STANDARD_LENGTH = 300
 _SKETCH_ERROR = 0.01
+_HASH_BLOCKS = 4096
 
 
 @dataclass(frozen=True)
@@ -61,11 +62,15 @@ def _class_counts() -> list[Column]:
     return [F.count_if(F.col("label") == label).alias(name) for label, name in enumerate(CLASSES)]
 
 
-def _evidence(ordinary_total: float, toxic_total: float) -> Column:
-    """The G statistic of a row's two counts against their totals; 0 if its rates differ little."""
+def _class_shares(word_counts: DataFrame) -> dict[str, float]:
+    ordinary, toxic = (total or 0 for total in word_counts.agg(*map(F.sum, CLASSES)).first())
+    toxic_share = (toxic + 0.5) / (ordinary + toxic + 1)
+    return {"ordinary": 1 - toxic_share, "toxic": toxic_share}
+
+
+def _evidence(shares: dict[str, float]) -> Column:
+    """The G statistic of a row's two counts against their shares; 0 if its rates differ little."""
     pooled = F.col("ordinary") + F.col("toxic")
-    toxic_share = (toxic_total + 0.5) / (ordinary_total + toxic_total + 1)
-    shares = {"ordinary": 1 - toxic_share, "toxic": toxic_share}
     surprise = sum(
         F.col(name) * F.log(F.greatest(name, F.lit(1)) / (pooled * expected))
         for name, expected in shares.items()
@@ -74,10 +79,8 @@ def _evidence(ordinary_total: float, toxic_total: float) -> Column:
     return F.when(F.abs(F.log(toxic / ordinary)) >= MIN_LOG_RATIO, 2 * surprise).otherwise(0.0)
 
 
-def _entries(word_counts: DataFrame) -> DataFrame:
+def _entries(word_counts: DataFrame, stands_out: Column) -> DataFrame:
     """``word``, ``pooled`` and ``stands_out`` of every word, or of its stem if it is rare."""
-    totals = (total or 0 for total in word_counts.agg(*map(F.sum, CLASSES)).first())
-    stands_out = _evidence(*totals) >= MIN_EVIDENCE
     word, pooled = F.col("word"), F.col("ordinary") + F.col("toxic")
     entry = F.when(stands_out | (pooled >= MIN_WORD_COUNT), word).otherwise(stem(word))
     entries = word_counts.groupBy(entry.alias("word")).agg(*(F.sum(n).alias(n) for n in CLASSES))
@@ -96,48 +99,71 @@ def _bigram_types(sample: DataFrame) -> dict[str, float]:
 
 
 def _bigrams(sample: DataFrame) -> DataFrame:
-    """``label``, ``previous`` and ``word``, once for each document that has the pair."""
+    """``label``, ``previous`` and ``word``, once for each document or group that has the pair."""
     pairs = F.zip_with(previous_words(), "words", lambda v, w: F.concat_ws(" ", v, w))
-    return sample.select("label", F.explode(F.array_distinct(pairs)).alias("pair")).select(
+    return once_per_group(sample, pairs, "pair").select(
         "label",
         F.substring_index("pair", " ", 1).alias("previous"),
         F.substring_index("pair", " ", -1).alias("word"),
     )
 
 
-def _bigram_counts(sample: DataFrame, entries: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-    """Each class's count of ``previous`` and ``word``, null unless its entry stands out."""
+def _with_may_stand_out(pairs: DataFrame, sample: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """Add ``may_match``: false only for pairs too rare to stand out even if one class had them all.
+
+    Most pairs are that rare, and short hashes show it at a fraction of the shuffle. Near copies,
+    shared stems and collisions can only raise a hash's count, so no pair that stands out is missed.
+    """
+    code = F.hash("previous", stem(F.col("word")))
+    key = {"block": F.pmod(code, F.lit(_HASH_BLOCKS)), "slot": F.shiftright(code, 16).cast("short")}
+    uses = _bigrams(sample.withColumn("group", F.lit(None).cast("long"))).withColumns(key)
+    blocks = uses.groupBy("label", "block").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+
+    least = (math.ceil(MIN_EVIDENCE / (-2 * math.log(shares[name]))) for name in CLASSES)
+    gap = F.get(F.array(*(F.lit(min(count - 1, 2**30)) for count in least)), "label")
+    frequent = F.filter("slots", lambda slot, at: slot == F.get("slots", at + gap))
+    hashes = blocks.select("block", F.explode(F.array_distinct(frequent)).alias("slot"))
+    return with_may_match(pairs.withColumns(key), materialize(hashes), list(key)).drop(*key)
+
+
+def _bigram_counts(
+    sample: DataFrame, entries: DataFrame, shares: dict[str, float], max_broadcast_bytes: int
+) -> DataFrame:
+    """Each class's count of ``previous`` and ``word``, null unless it or the pair stands out."""
     sides = entries, entries.where("stands_out").select(F.col("word").alias("own"))
     fits = bytes_in_memory(entries) <= max_broadcast_bytes
     listed, candidates = map(F.broadcast, sides) if fits else sides
 
-    known = join_with_nulls(_bigrams(sample), listed, ["word"], "left")
+    uses = _with_may_stand_out(_bigrams(sample), sample, shares)
+    known = join_with_nulls(uses, listed, ["word"], "left")
     entry = F.when(F.col("stands_out").isNull(), stem(F.col("word"))).otherwise(F.col("word"))
     marked = known.join(candidates, entry == F.col("own"), "left")
-    return marked.groupBy("previous", F.col("own").alias("word")).agg(*_class_counts())
+    frequent = F.when(F.col("may_match"), entry).alias("frequent")
+    pairs = marked.groupBy("previous", "own", frequent).agg(*_class_counts())
+    word = F.coalesce("own", F.when(_evidence(shares) >= MIN_EVIDENCE, F.col("frequent")))
+    return pairs.groupBy("previous", word.alias("word")).agg(*(F.sum(n).alias(n) for n in CLASSES))
 
 
 def _discounted(name: str, total: Column) -> Column:
     return share(F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)), total).alias(name)
 
 
-def _own_unigrams(counts: DataFrame, types: dict[str, float]) -> DataFrame:
-    """The discounted share of contexts of each word that its contexts prove distinctive."""
+def _own_unigrams(counts: DataFrame, entries: DataFrame, types: dict[str, float]) -> DataFrame:
+    """The discounted share of contexts of each word that stands out, however few they are."""
     contexts = (
-        counts.where("word IS NOT NULL")
+        counts.join(entries.where("stands_out"), "word", "left_semi")
         .groupBy("word")
         .agg(*(F.count_if(F.col(name) > 0).alias(name) for name in CLASSES))
     )
-    distinctive = contexts.where(_evidence(*types.values()) >= MIN_EVIDENCE)
-    return distinctive.select("word", *(_discounted(name, F.lit(types[name])) for name in CLASSES))
+    return contexts.select("word", *(_discounted(name, F.lit(types[name])) for name in CLASSES))
 
 
-def _own_bigrams(counts: DataFrame, listed: DataFrame, distinctive: DataFrame) -> DataFrame:
-    """The discounted terms of the bigrams from a listed to a distinctive word that are not rare."""
+def _own_bigrams(counts: DataFrame, listed: DataFrame, stands_out: Column) -> DataFrame:
+    """The discounted terms of the counted bigrams from a listed word, if common or standing out."""
     totals = with_group_figures(counts, ["previous"], **{f"all_{n}": F.sum(n) for n in CLASSES})
+    common = F.col("ordinary") + F.col("toxic") >= MIN_BIGRAM_COUNT
     return (
-        totals.where(F.col("ordinary") + F.col("toxic") >= MIN_BIGRAM_COUNT)
-        .join(distinctive, "word", "left_semi")
+        totals.where(F.col("word").isNotNull() & (common | stands_out))
         .join(listed.select(F.col("word").alias("previous")), "previous", "left_semi")
         .select("previous", "word", *(_discounted(name, F.col(f"all_{name}")) for name in CLASSES))
     )
@@ -164,22 +190,26 @@ def learn_toxicity_model(
 ) -> ToxicityModel:
     """Count at most ``max_labelled`` documents of ``labels(doc_id, label)``, where 1 is toxic.
 
-    Equal texts count once. Every word of those documents enters the models, which are scratch
-    tables of any size; ``max_broadcast_bytes`` changes only the cost. Without examples of both
-    labels no word is distinctive, and every text gets the smoothed share of toxic labels.
+    Equal texts and near copies count once under each of their labels. Every word of the documents
+    enters the models, which are scratch tables of any size; ``max_broadcast_bytes`` changes only
+    the cost. Without examples of both labels no word is distinctive, and every text gets the
+    smoothed share of toxic labels.
     """
-    texts = labelled_texts(docs, labels, max_labelled).groupBy(text_or_empty().alias("text"))
-    sample = materialize(with_words(texts.agg(F.max("label").alias("label")), "label"))
-    n_ordinary, n_toxic = sample.agg(*_class_counts()).first()
+    sample = grouped_examples(labelled_texts(docs, labels, max_labelled))
+    texts = once_per_group(sample, F.array(F.lit(START)), "start")
+    n_ordinary, n_toxic = texts.agg(*_class_counts()).first()
 
-    uses = sample.select("label", F.explode(F.array_distinct("words")).alias("word"))
-    entries = materialize(_entries(materialize(uses.groupBy("word").agg(*_class_counts()))))
-    counts = materialize(_bigram_counts(sample, entries, max_broadcast_bytes))
+    uses = once_per_group(sample, F.col("words"), "word")
+    word_counts = materialize(uses.groupBy("word").agg(*_class_counts()))
+    shares = _class_shares(word_counts)
+    stands_out = _evidence(shares) >= MIN_EVIDENCE
+    entries = materialize(_entries(word_counts, stands_out))
+    counts = materialize(_bigram_counts(sample, entries, shares, max_broadcast_bytes))
 
     marks = F.create_map(*map(F.lit, (START, 0.0, UNKNOWN, DISCOUNT)))
     listed = entries.select("word", "pooled").union(docs.sparkSession.tvf.explode(marks))
-    own = materialize(_own_unigrams(counts, _bigram_types(sample)))
-    bigrams = materialize(_own_bigrams(counts, listed, own))
+    own = materialize(_own_unigrams(counts, entries, _bigram_types(sample)))
+    bigrams = materialize(_own_bigrams(counts, listed, stands_out))
     language = BigramModels(CLASSES, materialize(_interpolated(listed, own, bigrams)), bigrams)
     return ToxicityModel(language, math.log((n_toxic + 0.5) / (n_ordinary + 1)))
 

@@ -26,9 +26,9 @@ from tests.llm.corpus import (
 INSULTS = ["grubwit", "Grubwit!", "dolt", *["you dolt"] * 4]
 
 
-def text_of(n):
+def text_of(n, insults=INSULTS):
     words, random = prose(n).split(), Random(n)
-    for insult in random.sample(INSULTS, 2 if n % 5 == 0 else 0):
+    for insult in random.sample(insults, 2 if n % 5 == 0 else 0):
         words.insert(random.randrange(len(words)), insult)
     return " ".join(words)
 
@@ -76,6 +76,36 @@ def test_a_word_with_few_contexts_is_likely_only_in_them(lookup):
     assert in_context > 0.9 and out_of_context < versatile
 
 
+def test_a_word_with_one_context_is_likely_only_there(spark, labels):
+    insults = ["grubwit", "Snarlpot!", "mudbrain", "you dolt"]
+    docs = frame(spark, numbered(text_of(n, insults) for n in range(300)))
+    lookup = BigramLookup(learn_toxicity_model(docs, labels).language)
+    previous = lookup.ids(pa.array(["you", "unheard", "unheard"]))
+    words = lookup.ids(pa.array(["dolt", "dolt", "grubwit"]))
+    in_context, out_of_context, versatile = lookup.probabilities(previous, words)[1]
+    assert in_context > 0.9 and out_of_context < versatile / 20
+
+
+def test_insults_with_a_fixed_wording_are_learned(spark, labels):
+    # The first ends in a word of its own; the second has only words that every text uses.
+    endings = {0: "you dolt lost get", 5: "you get lost"}
+    texts = [f"{prose(n)} {endings.get(n % 10, 'you lost get')}" for n in range(400)]
+    docs = frame(spark, numbered([*texts, f"{prose(400)} you dolt", f"{prose(401)} get lost"]))
+    scored = score_toxicity(docs, learn_toxicity_model(docs, labels))
+    found = {n for (n,) in values(scored.where("score >= 0.5"), "doc_id")}
+    assert found == {*range(0, 400, 5), 400, 401}
+
+
+def test_near_copies_count_once_and_keep_all_their_words(spark):
+    words = prose("template").split()
+    copies = [" ".join([*words[:n], f"e{n}", *words[n + 1 :]]) for n in range(60)]
+    docs = frame(spark, numbered([*copies, *map(prose, range(9))]))
+    model = learn_toxicity_model(docs, frame(spark, [(n, int(n < 60)) for n in range(69)], LABELS))
+    lookup = BigramLookup(model.language)
+    assert model.prior_log_odds == pytest.approx(np.log(1.5 / 10))
+    assert lookup.unknown not in lookup.ids(tokenize(pa.array(copies)).values)
+
+
 def test_every_labelled_word_is_in_the_model(lookup):
     assert lookup.unknown not in lookup.ids(tokenize(pa.array(map(text_of, range(300)))).values)
     assert lookup.ids(pa.array(["unheard"])).tolist() == [lookup.unknown]
