@@ -2,8 +2,8 @@
 
 Every passage of every document queries a BM25 index of the items. Each item retrieved is then
 compared with the whole document: how many words of its question, and of its answer, stand there in
-runs of five or more. Case and punctuation are ignored. The index goes to the documents, so no text
-is shuffled to find the leaks.
+runs of five or more. A very short item must stand there whole. Case and punctuation are ignored.
+The index goes to the documents, so no text is shuffled to find the leaks.
 """
 
 from collections import defaultdict
@@ -45,8 +45,8 @@ class LeakLimits:
 
     A passage must earn ``min_score`` of the BM25 score that a piece of the item earns itself. The
     document must then hold ``verbatim_words`` consecutive words of the item, or ``min_overlap`` and
-    at least ``min_words`` of its question, its answer or both. An item with fewer words never
-    matches.
+    at least ``min_words`` of its question, its answer or both. An item with fewer words matches
+    where all of them stand in a row.
     """
 
     min_score: float = 0.7
@@ -54,13 +54,19 @@ class LeakLimits:
     min_words: int = 8
     verbatim_words: int = 13
 
-    def overlaps(self, found: np.ndarray, question_words: int) -> tuple[float, float] | None:
+    def run_words(self, item_words: int) -> int:
+        """The length of the runs in which an item is compared; a short item is a single run."""
+        return item_words if item_words < max(self.min_words, RUN_WORDS) else RUN_WORDS
+
+    def overlaps(
+        self, found: np.ndarray, run_words: int, question_words: int
+    ) -> tuple[float, float] | None:
         """The shares held of question and answer, given which runs were found; None if no leak."""
-        held = np.convolve(found, np.ones(RUN_WORDS)) > 0
+        held = np.convolve(found, np.ones(run_words)) > 0
         question, answer = np.split(held, [question_words])
         longest_streak = np.diff(np.flatnonzero(np.r_[True, ~found, True])).max() - 1
-        leaked = longest_streak + RUN_WORDS - 1 >= self.verbatim_words or any(
-            part.sum() >= max(self.min_overlap * len(part), self.min_words)
+        leaked = longest_streak + run_words - 1 >= self.verbatim_words or any(
+            part.sum() >= max(self.min_overlap * len(part), min(self.min_words, len(held)))
             for part in (question, answer, held)
         )
         return tuple(p.sum() / max(len(p), 1) for p in (question, answer)) if leaked else None
@@ -117,13 +123,16 @@ class ItemIndex:
             return
         terms, offsets = word_ids(tokenize(texts), self.vocabulary)
         for text, scores in self.retrieve(terms, offsets).items():
-            present = set(_runs(terms[offsets[text] : offsets[text + 1]]))
+            words, present = terms[offsets[text] : offsets[text + 1]], {}
             for item, score in scores.items():
-                runs = _runs(self.terms[self.offsets[item] : self.offsets[item + 1]])
-                found = np.fromiter(map(present.__contains__, runs), bool)
+                wanted = self.terms[self.offsets[item] : self.offsets[item + 1]]
+                length = self.limits.run_words(len(wanted))
+                if length not in present:
+                    present[length] = set(_runs(words, length))
+                found = np.fromiter(map(present[length].__contains__, _runs(wanted, length)), bool)
                 if not found.any():
                     continue
-                if overlaps := self.limits.overlaps(found, self.question_lengths[item]):
+                if overlaps := self.limits.overlaps(found, length, self.question_lengths[item]):
                     yield text, item, round(score, 6), *overlaps
 
 
@@ -132,9 +141,9 @@ def _piece_starts(first: int, end: int) -> list[int]:
     return [*range(first, last, PIECE_STRIDE), last]
 
 
-def _runs(terms: np.ndarray) -> Iterator[tuple[int, ...]]:
+def _runs(terms: np.ndarray, length: int) -> Iterator[tuple[int, ...]]:
     sequence = terms.tolist()
-    return zip(*(sequence[at:] for at in range(RUN_WORDS)))
+    return zip(*(sequence[at:] for at in range(length)))
 
 
 def as_completions(benchmark: DataFrame) -> DataFrame:

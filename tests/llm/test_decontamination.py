@@ -75,6 +75,16 @@ def test_an_item_is_found_wherever_it_starts(length):
     assert leaks == [(n, 0, pytest.approx(1), 1, 1) for n in range(200)]
 
 
+@pytest.mark.parametrize("length", range(1, 8))
+def test_a_short_item_is_a_leak_only_where_it_stands_whole(length):
+    *asked, answer = "Who once wrote the play Hamlet? Shakespeare".split()[-length:]
+    question = " ".join(asked)
+    whole = [f"{prose(n, n)} {question} {answer} {prose(n, n % 3)}" for n in range(80)]
+    partial = [question, f"{question} not {answer}", f"{answer} {question}"] if asked else []
+    leaks = sorted(index_of(question, answer).leaks(pa.array(whole + partial)))
+    assert leaks == [(n, 0, pytest.approx(1), int(length > 1), 1) for n in range(80)]
+
+
 @pytest.mark.parametrize(("length", "leaks"), [(12, 0), (13, 80)])
 def test_thirteen_consecutive_words_of_a_long_item_are_a_leak(length, leaks):
     words = prose("item", 92).split()
