@@ -40,6 +40,15 @@ def _running_sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return sums - np.repeat(before, np.diff(firsts, append=len(values))) + 1e-6
 
 
+@dataclass(frozen=True)
+class Collection:
+    """The number and mean length of all entries, and for each term how many of them hold it."""
+
+    size: int
+    mean_length: float
+    holders: np.ndarray
+
+
 @dataclass(frozen=True)
 class BlockMaxIndex:
     """Postings ordered by ``term * span + entry``, and their blocks ordered by range.
@@ -61,15 +70,25 @@ class BlockMaxIndex:
     essential_ranges: np.ndarray
 
     @classmethod
-    def build(cls, entries: np.ndarray, terms: np.ndarray, threshold: float) -> "BlockMaxIndex":
-        """Index one or more word occurrences, each given by its entry's and its term's number."""
+    def build(
+        cls,
+        entries: np.ndarray,
+        terms: np.ndarray,
+        threshold: float,
+        whole: Collection | None = None,
+    ) -> "BlockMaxIndex":
+        """Index one or more word occurrences, each given by its entry's and its term's number.
+
+        If the entries are only part of a collection, the figures of the ``whole`` weigh the terms.
+        """
         lengths = np.bincount(entries)
         span = -(-len(lengths) // BLOCK_ENTRIES) * BLOCK_ENTRIES
         keys, repeats = np.unique(terms * span + entries, return_counts=True)
         term, entry = np.divmod(keys, span)
-        holders = np.bincount(term)[term]
-        rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths[entry] / lengths.mean())
+        whole = whole or Collection(len(lengths), lengths.mean(), np.bincount(term))
+        holders = whole.holders[term]
+        rarity = np.log1p((whole.size - holders + 0.5) / (holders + 0.5))
+        damping = K1 * (1 - B + B * lengths[entry] / whole.mean_length)
         weights = rarity * repeats * (K1 + 1) / (repeats + damping)
         impacts = weights / np.bincount(entry, weights)[entry]
 

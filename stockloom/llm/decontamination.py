@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockloom.llm.bm25 import BlockMaxIndex
+from stockloom.llm.bm25 import BlockMaxIndex, Collection
 from stockloom.llm.expressions import (
     decodable_text,
     join_on_row_key,
@@ -27,6 +27,7 @@ from stockloom.llm.expressions import (
     words_of,
 )
 from stockloom.llm.tokens import text_slices, tokenize, word_ids
+from stockloom.operators.keyed import with_group_figures
 from stockloom.operators.ordered import with_sums_before
 from stockloom.sources.scratch import materialize
 
@@ -72,12 +73,29 @@ class LeakLimits:
         return tuple(p.sum() / max(len(p), 1) for p in (question, answer)) if leaked else None
 
 
+@dataclass(frozen=True)
+class PieceFigures:
+    """The number and mean length of a benchmark's pieces, and the ``holders`` of each ``word``."""
+
+    size: int
+    mean_length: float
+    words: pa.Table
+
+    def by_term(self, vocabulary: pa.Array) -> Collection:
+        """The same figures, with the words numbered by their places in the vocabulary."""
+        places = pc.index_in(vocabulary, self.words["word"].combine_chunks().cast(pa.string()))
+        holders = self.words["holders"].take(places).to_numpy()
+        return Collection(self.size, self.mean_length, holders)
+
+
 class ItemIndex:
     """The searchable form of a table of ``item_id``, ``question`` and ``answer``."""
 
-    def __init__(self, items: pa.Table, limits: LeakLimits) -> None:
+    def __init__(
+        self, items: pa.Table, limits: LeakLimits, benchmark: PieceFigures | None = None
+    ) -> None:
         questions, answers = (items[name].combine_chunks() for name in ("question", "answer"))
-        words = tokenize(pc.binary_join_element_wise(questions, answers, " "))
+        words = _item_words(questions, answers)
         self.limits = limits
         self.item_ids = items["item_id"].combine_chunks()
         self.question_lengths = tokenize(questions).value_lengths().to_numpy()
@@ -95,7 +113,8 @@ class ItemIndex:
         if pieces:
             entries = np.repeat(np.arange(len(pieces)), [len(piece) for _, piece in pieces])
             ordered = np.concatenate([piece for _, piece in pieces])
-            self.postings = BlockMaxIndex.build(entries, ordered, limits.min_score)
+            whole = benchmark.by_term(self.vocabulary) if benchmark else None
+            self.postings = BlockMaxIndex.build(entries, ordered, limits.min_score, whole)
 
     def retrieve(self, terms: np.ndarray, offsets: np.ndarray) -> dict[int, dict[int, float]]:
         """For each text, the items that any of its passages retrieves, with their best scores."""
@@ -136,6 +155,10 @@ class ItemIndex:
                     yield text, item, round(score, 6), *overlaps
 
 
+def _item_words(questions: pa.Array, answers: pa.Array) -> pa.ListArray:
+    return tokenize(pc.binary_join_element_wise(questions, answers, " "))
+
+
 def _piece_starts(first: int, end: int) -> list[int]:
     last = max(end - PIECE_WORDS, first)
     return [*range(first, last, PIECE_STRIDE), last]
@@ -157,8 +180,34 @@ def as_completions(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _search(docs: DataFrame, items: DataFrame, limits: LeakLimits) -> DataFrame:
-    index = ItemIndex(items.toArrow(), limits)
+def _figures_by_shard(items: DataFrame, shards: range) -> Iterator[PieceFigures]:
+    """The figures of the whole benchmark, with the words of each ``shard`` in turn."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            texts = _item_words(rows["question"], rows["answer"]).to_pylist()
+            pieces = [
+                {"shard": shard, "words": words[start : start + PIECE_WORDS]}
+                for shard, words in zip(rows["shard"].to_pylist(), texts)
+                if words
+                for start in _piece_starts(0, len(words))
+            ]
+            if pieces:
+                yield pa.RecordBatch.from_pylist(pieces)
+
+    pieces = materialize(items.mapInArrow(cut, "shard long, words array<string>"))
+    size, mean_length = pieces.agg(F.count("*"), F.avg(F.size("words"))).first()
+    uses = pieces.select("shard", F.explode(F.array_distinct("words")).alias("word"))
+    counts = uses.groupBy("shard", "word").count()
+    words = materialize(with_group_figures(counts, ["word"], holders=F.sum("count")))
+    for shard in shards:
+        yield PieceFigures(size, mean_length, words.where(F.col("shard") == shard).toArrow())
+
+
+def _search(
+    docs: DataFrame, items: DataFrame, limits: LeakLimits, benchmark: PieceFigures | None
+) -> DataFrame:
+    index = ItemIndex(items.toArrow(), limits, benchmark)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[run] for batch in batches for run in text_slices(batch["text"])):
@@ -184,16 +233,21 @@ def find_leaks(
 
     ``items`` has ``item_id``, ``question`` and ``answer``; a null part is empty, a repeated item
     counts once, and an empty benchmark leaks nowhere. An index holds ``max_index_chars`` of items,
-    and one item more at most. A larger benchmark is searched in several scans of the corpus, each
-    with the term statistics of its own index.
+    and one item more at most. A larger benchmark is searched in several scans of the corpus, all
+    with the term statistics of the whole benchmark, so ``max_index_chars`` changes only the cost.
     """
     parts = [text_or_empty(name).alias(name) for name in ("question", "answer")]
     distinct = items.select("item_id", *parts).distinct()
     size = F.length("question") + F.length("answer") + 1
     placed = with_sums_before(distinct, [], ["item_id", "question", "answer"], before=size)
-    shard = F.floor(F.col("before") / max_index_chars)
-    last_shard = placed.agg(F.max(shard)).first()[0] or 0
-    found = (_search(docs, placed.where(shard == n), limits) for n in range(last_shard + 1))
+    placed = placed.withColumn("shard", F.floor(F.col("before") / max_index_chars))
+    shards = range((placed.agg(F.max("shard")).first()[0] or 0) + 1)
+    # A single index holds the whole benchmark, and so has its figures already.
+    figures = _figures_by_shard(placed, shards) if len(shards) > 1 else [None]
+    found = (
+        _search(docs, placed.where(F.col("shard") == shard), limits, benchmark)
+        for shard, benchmark in zip(shards, figures)
+    )
     return reduce(DataFrame.unionByName, found)
 
 

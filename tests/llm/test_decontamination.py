@@ -119,6 +119,19 @@ def test_leaks_are_verified_by_question_and_answer(spark, max_index_chars):
     assert_columns_untouched(clean, docs)
 
 
+def test_edited_leaks_score_alike_however_the_benchmark_is_cut(spark):
+    opening = "which of these is the"
+    items = [(n, f"{opening if n < 7 else prose(n, 5)} q{n} r{n}", f"a{n} b{n}") for n in range(12)]
+    texts = [f"{question} a{n} changed" for n, question, _ in items]
+    docs, benchmark = frame(spark, numbered(texts)), frame(spark, [*items, (20, None, "?")], ITEMS)
+    whole, cut = (
+        dict(values(find_leaks(docs, benchmark, max_index_chars=chars), "item_id", "score"))
+        for chars in (10**6, 200)
+    )
+    assert whole and max(whole.values()) < 1
+    assert cut == pytest.approx(whole)
+
+
 def test_empty_tables(spark):
     docs, items = frame(spark, ODD_ROWS), frame(spark, [(1, prose(1), prose(2))], ITEMS)
     assert find_leaks(docs, frame(spark, [], ITEMS)).isEmpty()
