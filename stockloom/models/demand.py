@@ -100,7 +100,9 @@ def predict_demand(silver: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> Dat
     observations = _observations(silver, held_out_days)
     histories = materialize(_histories(observations))
     numbers, labels = _numeric_features(), _label_features()
-    rows = join_with_nulls(observations, histories, PAIR).withColumns(numbers | labels)
+    # The histories grow with the chain, and hashing them by partition spares sorting every row.
+    joined = join_with_nulls(observations, histories.hint("shuffle_hash"), PAIR)
+    rows = joined.withColumns(numbers | labels)
 
     held_out = rows.where("held_out")
     if histories.where("sales_count > 0").isEmpty():
@@ -112,7 +114,9 @@ def predict_demand(silver: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> Dat
             # Gaussian by default, this fits in one pass where LinearRegression would take two.
             GeneralizedLinearRegression(labelCol="sales", regParam=_RIDGE_PENALTY),
         ]
-        predicted = Pipeline(stages=stages).fit(rows.where("sales IS NOT NULL")).transform(held_out)
+        # A fit runs the shuffles behind its input twice, once with all columns, used or not.
+        examples = materialize(rows.where("sales IS NOT NULL").select("sales", *numbers, *labels))
+        predicted = Pipeline(stages=stages).fit(examples).transform(held_out)
     # The upper limit is the logarithm of a little more than any count.
     units = F.expm1(_clamped(F.col("prediction"), 0.0, 22.0))
     return predicted.select(*_SHOWN, F.round(units, 2).alias("predicted_units"))

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime, timedelta
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -161,3 +162,18 @@ class StoppingWarehouse(Warehouse):
 
     def append(self, table, rows):
         self._guarded(super().append, table, rows)
+
+
+def shuffled_rows(spark, action):
+    """Run the action, and return how many rows each of its stages wrote to a shuffle."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    stages = filter(context.statusTracker().getStageInfo, {s for j in jobs for s in j.stageIds})
+    return [inner.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages]

@@ -18,7 +18,7 @@ from stockloom.operators.silver import identified, to_silver
 from stockloom.plans import analytics
 from stockloom.queries import common, estimates
 from stockloom.sources.dataset import read_bronze
-from tests.helpers import assert_same_rows, observation, silver_of, values, week
+from tests.helpers import assert_same_rows, observation, shuffled_rows, silver_of, values, week
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -181,6 +181,11 @@ class TestDemand:
         again = predict_demand(to_silver(altered))
         assert_same_rows(again.drop("units_sold"), predictions.drop("units_sold"))
 
+    def test_shuffles_each_training_row_once(self, spark, as_if_large):
+        rows = [observation(obs_date=week(n % 100), units_sold=n % 7) for n in range(5000)]
+        silver = silver_of(spark, rows)
+        assert sum(shuffled_rows(spark, lambda: predict_demand(silver).collect())) < 5500
+
     def test_falls_back_on_the_plan_without_history(self, spark):
         rows = [observation(demand_forecast=forecast) for forecast in (12.5, -3.0, None)]
         predicted = predict_demand(silver_of(spark, rows)).select("predicted_units")
