@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockloom import tables
+from stockloom.operators import layout
 from stockloom.operators.corrections import with_feed_rows
 from stockloom.operators.layout import CLUSTER_KEYS, LayoutError, layout_report
 from stockloom.plans import refresh
@@ -118,6 +119,15 @@ def test_after_clustering_a_filter_on_any_key_skips_most_rows(spark, warehouse):
         assert 0 < max(rows_scanned(silver.where(condition))) < 35_000
 
 
+def test_a_large_table_is_clustered_in_as_many_ranges_as_it_needs(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_SORTED_ROWS", 100)
+    rows = [observation(store_id=f"S{n}") for n in range(2000)]
+    refresh.build_silver(warehouse, bronze_of(spark, rows))
+    refresh.cluster_silver(warehouse)
+    sizes = [n for (n,) in values(layout_report(warehouse.read(tables.SILVER)), "row_count")]
+    assert sum(sizes) == 2000 and max(sizes) < 150
+
+
 def test_clustering_spreads_identical_rows_over_files(spark, warehouse):
     copies = bronze_of(spark, [observation()] * 4000).repartition(8)
     refresh.build_silver(warehouse, copies)
