@@ -1,9 +1,11 @@
 """The likelihood of texts under interpolated bigram models, one per class, kept as tables.
 
 The tables are as large as their counts make them. Where they fit into a task, the texts are scored
-in one scan. Otherwise their word pairs are joined to the tables, with the same result.
+in one scan. Otherwise the tables are cut into factors that fit, and each factor takes a scan, with
+the same result. Either way no word of the texts is shuffled.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -12,11 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from stockloom.llm.expressions import decodable_text, join_on_row_key, row_key, spare_name
-from stockloom.llm.tokens import text_slices, tokenize, word_ids
+from stockloom.llm.tokens import text_slices, tokenize
 from stockloom.operators.keyed import join_with_nulls
+from stockloom.operators.shapes import stacked
 from stockloom.sources.scratch import materialize
 
 # Entries that no word can equal: the start of a text, and whatever is not listed.
@@ -26,6 +28,10 @@ STEM_LETTERS = 5
 MAX_BROADCAST_BYTES = 32 * 2**20
 _STEM_MARK = "*"
 _ROW_BYTES = 64
+# In a lookup, a word has an offset and the number of its figures beside its letters.
+_WORD_BYTES = 8
+# A smaller factor is never worth a scan of its own.
+_MIN_FACTOR_BYTES = 2**14
 
 
 def stem(word: Column) -> Column:
@@ -33,15 +39,9 @@ def stem(word: Column) -> Column:
     return F.concat(F.substring(word, 1, STEM_LETTERS), F.lit(_STEM_MARK))
 
 
-def with_words(rows: DataFrame, key: str) -> DataFrame:
-    """Each row's key, and the ``words`` of its ``text``."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[run] for batch in batches for run in text_slices(batch["text"])):
-            yield pa.record_batch([part[key], tokenize(part["text"])], [key, "words"])
-
-    schema = rows.select(key).schema.add("words", ArrayType(StringType()))
-    return rows.select(key, decodable_text()).mapInArrow(split, schema)
+def family(entry: Column) -> Column:
+    """The stem of a listed word, and a listed stem itself."""
+    return stem(F.substring_index(entry, _STEM_MARK, 1))
 
 
 def previous_words() -> Column:
@@ -69,18 +69,30 @@ class BigramModels:
     bigrams: DataFrame
 
 
+def _distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows of a matrix, and each row's place among them."""
+    kind, width = pa.binary(matrix[0].nbytes), matrix.shape[1]
+    rows = pa.Array.from_buffers(kind, len(matrix), [None, pa.py_buffer(matrix)])
+    coded = rows.dictionary_encode()
+    distinct = np.frombuffer(b"".join(coded.dictionary.to_pylist()), matrix.dtype)
+    return distinct.reshape(-1, width), coded.indices.to_numpy()
+
+
 class BigramLookup:
-    """Models of a checked size as arrays with a row per class, for use inside tasks."""
+    """Models of a checked size as arrays with a row per class, for use inside tasks.
 
-    def __init__(self, models: BigramModels) -> None:
-        def by_class(table: pa.Table, prefix: str = "") -> np.ndarray:
-            return np.array([table[prefix + name].to_numpy() for name in models.classes], float)
+    Most words have the same figures as others of their frequency, so those are held only once.
+    """
 
+    def __init__(self, models: BigramModels) -> None:
+        classes = models.classes
         words, bigrams = models.words.toArrow(), models.bigrams.toArrow()
         self.vocabulary = words["word"].combine_chunks().cast(pa.string())
         self.start, self.unknown = (self.vocabulary.index(e).as_py() for e in (START, UNKNOWN))
-        self.unigrams, self.rests = by_class(words), by_class(words, "rest_")
-        self.bigrams = by_class(bigrams)
+        names = [*classes, *(f"rest_{name}" for name in classes)]
+        figures, self.kinds = _distinct_rows(np.column_stack([words[n].to_numpy() for n in names]))
+        self.unigrams, self.rests = np.split(figures.T.copy(), 2)
+        self.bigrams = np.array([bigrams[name].to_numpy() for name in classes], float)
         ends = (pc.index_in(bigrams[end], self.vocabulary) for end in ("previous", "word"))
         self.bigram_keys = pa.array(self._keys(*(ids.to_numpy().astype(np.int64) for ids in ends)))
 
@@ -89,19 +101,29 @@ class BigramLookup:
 
     def probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
         """For each class, the chance of each word id after the previous one."""
-        chances = self.rests.take(previous, axis=1) * self.unigrams.take(words, axis=1)
+        chances = self.rests.take(self.kinds[previous], axis=1)
+        chances *= self.unigrams.take(self.kinds[words], axis=1)
         places = pc.index_in(self._keys(previous, words), self.bigram_keys).fill_null(-1).to_numpy()
         seen = np.flatnonzero(places >= 0)
         chances[:, seen] += self.bigrams[:, places[seen]]
         return chances
 
+    def _places(self, words: pa.Array, missing: int) -> np.ndarray:
+        """Each word's place in the vocabulary, which is probed and needs no hash table itself."""
+        coded = words.dictionary_encode()
+        found = pc.index_in(self.vocabulary, coded.dictionary).fill_null(-1).to_numpy()
+        listed = np.flatnonzero(found >= 0)
+        places = np.full(len(coded.dictionary), missing, np.int64)
+        places[found[listed]] = listed
+        return places[coded.indices.to_numpy()]
+
     def ids(self, words: pa.Array) -> np.ndarray:
         """Each word's id, or its stem's if the word is not listed."""
-        ids = pc.index_in(words, self.vocabulary).fill_null(-1).to_numpy().astype(np.int64)
+        ids = self._places(words, -1)
         rare = np.flatnonzero(ids < 0)
         beginnings = pc.utf8_slice_codeunits(words.take(rare), 0, STEM_LETTERS)
         stems = pc.binary_join_element_wise(beginnings, _STEM_MARK, "")
-        ids[rare] = pc.index_in(stems, self.vocabulary).fill_null(self.unknown).to_numpy()
+        ids[rare] = self._places(stems, self.unknown)
         return ids
 
     def mean_log_likelihoods(self, texts: pa.Array) -> np.ndarray:
@@ -137,39 +159,49 @@ def _by_lookup(models: BigramModels) -> Column:
     return likelihoods(decodable_text())
 
 
-def _log_chances(pairs: DataFrame, models: BigramModels) -> DataFrame:
-    """Each distinct ``previous`` and ``word``, with its log-probability in each class."""
+def _lookup_bytes(models: BigramModels) -> int:
+    """The size of the models as a ``BigramLookup``."""
+    vocabulary = models.words.agg(F.sum(F.octet_length("word") + _WORD_BYTES)).first()[0]
+    figures = models.words.drop("word").distinct()
+    return vocabulary + bytes_in_memory(figures) + bytes_in_memory(models.bigrams)
 
-    def with_row(rows: DataFrame, key: str) -> DataFrame:
-        listed = models.words.select(F.col("word").alias(key), F.struct("*").alias(f"{key}_row"))
-        return join_with_nulls(rows, listed, [key], "left")
 
-    known = pairs.withColumn("stem", stem(F.col("word")))
-    for key in ("previous", "word", "stem"):
-        known = with_row(known, key)
-    own = F.coalesce("word_row", "stem_row")
-    bigrams = models.bigrams.withColumnRenamed("word", "entry")
-    terms = join_with_nulls(
-        known.withColumn("entry", own.word), bigrams, ["previous", "entry"], "left"
-    )
-    unknown = models.words.where(F.col("word") == UNKNOWN).first()
-
-    def log_chance(name: str) -> Column:
-        rest = F.coalesce(f"previous_row.rest_{name}", F.lit(1.0))
-        return F.log(F.zeroifnull(name) + rest * F.coalesce(own[name], F.lit(unknown[name])))
-
-    return terms.select("previous", "word", *(log_chance(n).alias(n) for n in models.classes))
+def _factors(models: BigramModels, count: int) -> Iterator[BigramModels]:
+    """Smaller tables of the same form, whose chances multiply to those of the models.
 
-
-def _by_joins(docs: DataFrame, models: BigramModels) -> DataFrame:
-    """``row_key`` and each class's log-likelihood per word, for the texts that have words."""
-    pair = ["previous", "word"]
-    texts = with_words(docs.select(row_key().alias("row_key"), "text"), "row_key")
-    pairs = texts.select("row_key", F.inline(F.arrays_zip(previous_words(), "words")).alias(*pair))
-    uses = materialize(pairs.groupBy("row_key", *pair).count())
-    chances = materialize(_log_chances(uses.select(*pair).distinct(), models))
-    means = ((F.sum(F.col(n) * F.col("count")) / F.sum("count")).alias(n) for n in models.classes)
-    return materialize(join_with_nulls(uses, chances, pair).groupBy("row_key").agg(*means))
+    ``P(w | v)`` is ``rest(v) * (bigram(v, w) / rest(v) + unigram(w))``. Each of the two terms comes
+    from the factor that holds the word's family, and is 1 in all others. For that, the unigrams of
+    all factors but the first are relative to that of ``UNKNOWN``.
+    """
+    classes, rests = models.classes, [f"rest_{name}" for name in models.classes]
+    unknown = models.words.where(F.col("word") == UNKNOWN).first()
+    contexts = models.words.select(F.col("word").alias("previous"), *rests)
+    pairs = materialize(join_with_nulls(models.bigrams, contexts, ["previous"]))
+    marks = models.words.where(F.col("word").isin(START, UNKNOWN)).select("word")
+
+    def holder(entry: str) -> Column:
+        return F.pmod(F.xxhash64(family(F.col(entry))), F.lit(count))
+
+    for number in range(count):
+        scaled = {name: F.col(name) / (unknown[name] if number else 1.0) for name in classes}
+        is_held = holder("previous") == number
+        terms = {n: F.col(n) / F.when(is_held, 1.0).otherwise(F.col(f"rest_{n}")) for n in classes}
+        bigrams = pairs.where(holder("word") == number).withColumns(terms).drop(*rests)
+        named = marks.union(bigrams.select("previous")).where(holder("word") != number).distinct()
+        neutral = {n: F.lit(unknown[n]) for n in classes} | dict.fromkeys(rests, F.lit(1.0))
+        words = models.words.where(holder("word") == number).unionByName(named.withColumns(neutral))
+        yield BigramModels(classes, words.withColumns(scaled), bigrams.withColumns(scaled))
+
+
+def _by_factors(docs: DataFrame, models: BigramModels, count: int) -> DataFrame:
+    """``row_key`` and each class's log-likelihood per word, with one factor in memory at a time."""
+    terms = stacked(
+        materialize(docs.select(row_key().alias("row_key"), _by_lookup(factor).alias("term")))
+        for factor in _factors(models, count)
+    )
+    # A repeated row has all its terms equally often, so their mean still gives their sum.
+    sums = ((F.avg(F.col("term")[name]) * count).alias(name) for name in models.classes)
+    return terms.groupBy("row_key").agg(*sums)
 
 
 def with_log_likelihoods(
@@ -179,9 +211,9 @@ def with_log_likelihoods(
 
     A text without words gets 0. ``max_broadcast_bytes`` changes only the cost.
     """
-    if bytes_in_memory(models.words) + bytes_in_memory(models.bigrams) <= max_broadcast_bytes:
+    size = _lookup_bytes(models)
+    if size <= max_broadcast_bytes:
         name = spare_name(docs, "likelihoods")
         return docs.withColumn(name, _by_lookup(models)), name
-    joined, name = join_on_row_key(docs, _by_joins(docs, models), "left")
-    means = (F.zeroifnull(F.col(name)[label]).alias(label) for label in models.classes)
-    return joined.withColumn(name, F.struct(*means)), name
+    count = math.ceil(size / max(max_broadcast_bytes, _MIN_FACTOR_BYTES))
+    return join_on_row_key(docs, _by_factors(docs, models, count), "left")

@@ -27,6 +27,7 @@ from stockloom.llm.bigram_models import (
     UNKNOWN,
     BigramModels,
     bytes_in_memory,
+    family,
     previous_words,
     stem,
     with_log_likelihoods,
@@ -34,7 +35,7 @@ from stockloom.llm.bigram_models import (
 from stockloom.llm.expressions import share, sigmoid
 from stockloom.llm.labelled import labelled_texts
 from stockloom.llm.near_copies import grouped_examples, once_per_group
-from stockloom.operators.keyed import join_with_nulls, with_group_figures, with_may_match
+from stockloom.operators.keyed import join_with_nulls, possible_matches, with_may_match
 from stockloom.sources.scratch import materialize
 
 CLASSES = ("ordinary", "toxic")
@@ -126,22 +127,39 @@ def _with_may_stand_out(pairs: DataFrame, sample: DataFrame, shares: dict[str, f
     return with_may_match(pairs.withColumns(key), materialize(hashes), list(key)).drop(*key)
 
 
+def _pair_counts(sample: DataFrame, entries: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """Each class's count of ``previous`` and ``word``, null unless it or the pair may stand out.
+
+    Only bounded bitmaps meet the single uses, so these are added up before anything is shuffled.
+    """
+    word = F.col("word")
+    uses = _with_may_stand_out(_bigrams(sample), sample, shares)
+    uses = uses.withColumnRenamed("may_match", "frequent").withColumn("family", stem(word))
+    families = entries.where("stands_out").select(family(word).alias("family"))
+    marked = with_may_match(uses, families, ["family"])
+    candidate = F.when(F.col("frequent") | F.col("may_match"), word)
+    return marked.groupBy("previous", candidate.alias("word")).agg(*_class_counts())
+
+
 def _bigram_counts(
-    sample: DataFrame, entries: DataFrame, shares: dict[str, float], max_broadcast_bytes: int
+    pairs: DataFrame, entries: DataFrame, stands_out: Column, max_broadcast_bytes: int
 ) -> DataFrame:
-    """Each class's count of ``previous`` and ``word``, null unless it or the pair stands out."""
-    sides = entries, entries.where("stands_out").select(F.col("word").alias("own"))
+    """Each class's count of ``previous`` and an entry, ``word``, if it or the pair stands out."""
+    word, own = F.col("word"), F.col("stands_out")
+    listed = entries.select("word", "stands_out")
+    sides = listed, listed.where(own)
     fits = bytes_in_memory(entries) <= max_broadcast_bytes
-    listed, candidates = map(F.broadcast, sides) if fits else sides
-
-    uses = _with_may_stand_out(_bigrams(sample), sample, shares)
-    known = join_with_nulls(uses, listed, ["word"], "left")
-    entry = F.when(F.col("stands_out").isNull(), stem(F.col("word"))).otherwise(F.col("word"))
-    marked = known.join(candidates, entry == F.col("own"), "left")
-    frequent = F.when(F.col("may_match"), entry).alias("frequent")
-    pairs = marked.groupBy("previous", "own", frequent).agg(*_class_counts())
-    word = F.coalesce("own", F.when(_evidence(shares) >= MIN_EVIDENCE, F.col("frequent")))
-    return pairs.groupBy("previous", word.alias("word")).agg(*(F.sum(n).alias(n) for n in CLASSES))
+    listed, distinctive = map(F.broadcast, sides) if fits else sides
+
+    known = join_with_nulls(pairs.where(word.isNotNull()), listed, ["word"], "left")
+    entry = F.when(own.isNull(), stem(word)).otherwise(word)
+    counts = (
+        known.where(own.isNull() | own | stands_out)
+        .groupBy("previous", entry.alias("word"))
+        .agg(*(F.sum(name).alias(name) for name in CLASSES))
+    )
+    judged = join_with_nulls(counts, distinctive, ["word"], "left")
+    return judged.where(own | stands_out).drop("stands_out")
 
 
 def _discounted(name: str, total: Column) -> Column:
@@ -158,15 +176,20 @@ def _own_unigrams(counts: DataFrame, entries: DataFrame, types: dict[str, float]
     return contexts.select("word", *(_discounted(name, F.lit(types[name])) for name in CLASSES))
 
 
-def _own_bigrams(counts: DataFrame, listed: DataFrame, stands_out: Column) -> DataFrame:
+def _own_bigrams(
+    counts: DataFrame, pairs: DataFrame, listed: DataFrame, stands_out: Column
+) -> DataFrame:
     """The discounted terms of the counted bigrams from a listed word, if common or standing out."""
-    totals = with_group_figures(counts, ["previous"], **{f"all_{n}": F.sum(n) for n in CLASSES})
     common = F.col("ordinary") + F.col("toxic") >= MIN_BIGRAM_COUNT
-    return (
-        totals.where(F.col("word").isNotNull() & (common | stands_out))
+    kept = counts.where(common | stands_out)
+    totals = (
+        possible_matches(pairs, kept, ["previous"])
+        .groupBy("previous")
+        .agg(*(F.sum(name).alias(f"all_{name}") for name in CLASSES))
         .join(listed.select(F.col("word").alias("previous")), "previous", "left_semi")
-        .select("previous", "word", *(_discounted(name, F.col(f"all_{name}")) for name in CLASSES))
     )
+    terms = (_discounted(name, F.col(f"all_{name}")) for name in CLASSES)
+    return join_with_nulls(kept, totals, ["previous"]).select("previous", "word", *terms)
 
 
 def _interpolated(listed: DataFrame, own: DataFrame, bigrams: DataFrame) -> DataFrame:
@@ -204,12 +227,13 @@ def learn_toxicity_model(
     shares = _class_shares(word_counts)
     stands_out = _evidence(shares) >= MIN_EVIDENCE
     entries = materialize(_entries(word_counts, stands_out))
-    counts = materialize(_bigram_counts(sample, entries, shares, max_broadcast_bytes))
+    pairs = materialize(_pair_counts(sample, entries, shares))
+    counts = materialize(_bigram_counts(pairs, entries, stands_out, max_broadcast_bytes))
 
     marks = F.create_map(*map(F.lit, (START, 0.0, UNKNOWN, DISCOUNT)))
     listed = entries.select("word", "pooled").union(docs.sparkSession.tvf.explode(marks))
     own = materialize(_own_unigrams(counts, entries, _bigram_types(sample)))
-    bigrams = materialize(_own_bigrams(counts, listed, stands_out))
+    bigrams = materialize(_own_bigrams(counts, pairs, listed, stands_out))
     language = BigramModels(CLASSES, materialize(_interpolated(listed, own, bigrams)), bigrams)
     return ToxicityModel(language, math.log((n_toxic + 0.5) / (n_ordinary + 1)))
 
@@ -221,7 +245,7 @@ def score_toxicity(
 
     A null text, or one without words, has both log-likelihoods at 0, and so the share of toxic
     labels as score. Every row is scored on its own whole text, whatever its id, and other columns
-    pass through. A model over ``max_broadcast_bytes`` is joined instead of sent to the tasks.
+    pass through. A model over ``max_broadcast_bytes`` goes to the tasks in parts, a scan each.
     """
     rated, name = with_log_likelihoods(docs, model.language, max_broadcast_bytes)
     ordinary, toxic = (F.col(name)[label] for label in CLASSES)

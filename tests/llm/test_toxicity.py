@@ -11,7 +11,7 @@ from stockloom.llm import queries
 from stockloom.llm.bigram_models import BigramLookup
 from stockloom.llm.tokens import tokenize
 from stockloom.llm.toxicity import learn_toxicity_model, score_toxicity
-from tests.helpers import values
+from tests.helpers import shuffled_rows, values
 from tests.llm.corpus import (
     LABELS,
     ODD_ROWS,
@@ -129,6 +129,21 @@ def test_a_model_too_large_to_broadcast_gives_the_same_scores(docs, labels, mode
     assert score_toxicity(docs.limit(0), model, max_broadcast_bytes=0).isEmpty()
 
 
+def test_a_model_too_large_to_broadcast_shuffles_no_row_per_word(spark, labels, as_if_large):
+    def text(n):
+        common = Random(n).choices([f"w{k}" for k in range(40)], k=1000)
+        rare = [f"{(n + k) % 50}x{'long' * 200}" for k in range(3)]
+        return " ".join([*common, *rare, *(["dolt", f"grubwit{n}"] if n % 5 == 0 else [])])
+
+    def figures(**limit):
+        scored = score_toxicity(docs, learn_toxicity_model(docs, labels, **limit), **limit)
+        return values(scored.orderBy("doc_id"), "toxic_log_likelihood", "ordinary_log_likelihood")
+
+    docs, in_parts = frame(spark, numbered(map(text, range(400)))), []
+    assert max(shuffled_rows(spark, lambda: in_parts.extend(figures(max_broadcast_bytes=0)))) < 1e5
+    assert np.array(in_parts) == pytest.approx(np.array(figures()), rel=1e-12)
+
+
 def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     copies = [f"{prose('copied')} grubwit {n}" for n in range(40)]
     docs = frame(spark, numbered([*map(text_of, range(300)), *copies, prose("copied")]))
