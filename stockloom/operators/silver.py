@@ -1,6 +1,6 @@
 """Bronze to silver: validate, clean and derive the row metrics. Nothing here shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, reduce
 from operator import and_
 
@@ -29,19 +29,24 @@ def _requirements(rules: Rules) -> dict[str, Column]:
     }
 
 
-def _cleaned_columns() -> dict[str, Column]:
+@cache
+def _cleaned_texts() -> dict[str, Column]:
     return {
-        "sale_date": F.col("obs_date"),
         "store_id": F.trim("store_id"),
         "product_id": F.trim("product_id"),
         "category": F.initcap(F.trim("category")),
         "region": F.initcap(F.trim("region")),
+        "weather_condition": F.trim("weather_condition"),
+        "seasonality": F.trim("seasonality"),
+    }
+
+
+def _cleaned_numbers() -> dict[str, Column]:
+    return {
         "demand_forecast": to_amount(F.col("demand_forecast")),
         "price": to_amount(F.col("price")),
-        "weather_condition": F.trim("weather_condition"),
         "is_promotion": F.col("holiday_promotion"),
         "competitor_price": to_amount(F.col("competitor_pricing")),
-        "seasonality": F.trim("seasonality"),
     }
 
 
@@ -63,7 +68,7 @@ def _metric_columns(rules: Rules) -> dict[str, Column]:
 @cache
 def _silver_projection(rules: Rules) -> tuple[Column | str, ...]:
     """Cached because it takes hundreds of calls into the JVM and streams ask for it per batch."""
-    derived = _cleaned_columns() | _metric_columns(rules)
+    derived = _cleaned_numbers() | _metric_columns(rules)
     return tuple(derived[name].alias(name) if name in derived else name for name in SILVER_COLUMNS)
 
 
@@ -81,13 +86,20 @@ def rejected_rows(bronze: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def to_silver(
-    bronze: DataFrame, rules: Rules = DEFAULT_RULES, keep: Sequence[str] = ()
+    bronze: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    keep: Sequence[str] = (),
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One cleaned row with its six metrics for each valid bronze row; repeats stay.
 
     ``keep`` names further input columns to carry along, such as a feed's ``record_id``.
+    ``arrange`` may reorder the rows by their date and cleaned texts. It runs before the metrics are
+    derived, so that a shuffle need not carry them.
     """
-    return valid_rows(bronze, rules).select(*keep, *_silver_projection(rules))
+    dated = valid_rows(bronze, rules).withColumnRenamed("obs_date", "sale_date")
+    rows = dated.withColumns(_cleaned_texts())
+    return (arrange(rows) if arrange else rows).select(*keep, *_silver_projection(rules))
 
 
 def identified(silver: DataFrame) -> DataFrame:

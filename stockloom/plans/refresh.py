@@ -115,8 +115,8 @@ def build_silver(
     cluster: bool = False,
 ) -> None:
     """Replace silver from bronze rows. Clustering costs a shuffle and speeds up filtered reads."""
-    rows = to_silver(bronze, rules)
-    replace_silver(warehouse, clustered(rows) if cluster else rows, rules, run_id)
+    rows = to_silver(bronze, rules, arrange=clustered if cluster else None)
+    replace_silver(warehouse, rows, rules, run_id)
 
 
 def quarantine_rows(

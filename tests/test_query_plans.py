@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from stockloom.operators.keyed import in_partitions_of, with_group_figures, with_may_match
 from stockloom.operators.stock import current_positions
+from stockloom.plans import refresh
 from stockloom.queries import common
 from stockloom.queries.index import all_queries
+from stockloom.sources.dataset import read_bronze
 from stockloom.sources.warehouse import Table
-from tests.helpers import observation, rows_scanned, week
+from tests.helpers import assert_same_rows, observation, rows_scanned, week
 from tests.odd_data import write_tables
 
 QUERIES = all_queries()
@@ -54,6 +56,15 @@ def test_gold_shuffles_only_aggregates(plan_of, query, scans, shuffles, windows)
     assert "partial_sum" in plan and "weather_condition" not in columns_read(plan)
 
 
+def test_a_clustered_build_shuffles_no_metrics(spark, odd_dir, warehouse, plan_of, monkeypatch):
+    built = []
+    monkeypatch.setattr(refresh, "replace_silver", lambda _, rows, *rest: built.append(rows))
+    refresh.build_silver(warehouse, read_bronze(spark, odd_dir), cluster=True)
+    (shuffled,) = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(lambda *_: built[0]))
+    assert "sale_date" in shuffled and not re.search("revenue|inventory_status", shuffled)
+    assert_same_rows(built[0], common.silver_of(spark, odd_dir))
+
+
 def test_store_kpi_shuffles_no_figures_per_product(plan_of):
     shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]: (.*)", plan_of(common.kpi_of))
     assert [int(width) for width, columns in shuffled if "product_id" in columns] == [4]
